@@ -30,6 +30,16 @@ def to_utc(value: dt.datetime | str | None) -> dt.datetime | None:
     return value.astimezone(dt.timezone.utc)
 
 
+def from_collected(value: dt.datetime | None) -> dt.datetime | None:
+    """An aware UTC datetime from a collected timestamp (PySpark returns
+    naive datetimes in the local zone of the Python process)."""
+    if value is None:
+        return None
+    if value.tzinfo is None:
+        value = value.astimezone()
+    return value.astimezone(dt.timezone.utc)
+
+
 def hour_start(ts: Column) -> Column:
     """Start of the half-open UTC hour holding ``ts``."""
     return F.date_trunc("hour", ts)
