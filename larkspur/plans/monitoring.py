@@ -75,10 +75,11 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     """
     alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of)
     store = store or TableStore(spark, warehouse_root(spark))
-    run_at = as_of or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
     outbox_rows = to_outbox(alerts.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
-                            kind="metric_alert", channel="monitoring", as_of=run_at,
-                            body="message", subject="subject")
+                            kind="metric_alert", channel="monitoring", as_of=as_of,
+                            body="message", subject="subject",
+                            created_at=None if as_of is not None else hour_end)
     write_outbox(store, outbox_rows)
     return alerts
 

@@ -76,6 +76,11 @@ def reject_counts(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n_items"))
 
 
+def tracker_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined tracker items per rejection reason."""
+    return reject_counts(tr.rejected_items(_items(spark, data_dir)))
+
+
 def poll_cursor(spark: SparkSession, data_dir: str,
                 as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return tr.poll_cursor(_history(spark, data_dir), as_of)

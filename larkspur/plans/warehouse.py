@@ -263,3 +263,8 @@ UNION ALL
 SELECT group_id, entity_id, entity_uuid, created_at, updated_at, tenant_id, lookup_type, lookup_key
 FROM entity_segments WHERE segment = 'c'
 """
+
+SEGMENT_ROW_COUNTS_SQL = """
+SELECT segment, count(*) AS row_count FROM entity_segments WHERE segment IN ('a', 'b', 'c')
+GROUP BY segment
+"""

@@ -27,15 +27,21 @@ def message_key(kind: Column, channel: Column, subject: Column, body: Column) ->
                               F.coalesce(body, F.lit(""))), 256)
 
 
-def to_outbox(messages: DataFrame, kind: str, channel: str, as_of: dt.datetime,
-              body: str = "body", subject: str | None = None) -> DataFrame:
-    """Shape rendered messages as outbox rows; rows without text are skipped."""
+def to_outbox(messages: DataFrame, kind: str, channel: str, as_of: dt.datetime | None,
+              body: str = "body", subject: str | None = None,
+              created_at: Column | None = None) -> DataFrame:
+    """Shape rendered messages as outbox rows; rows without text are skipped.
+
+    ``created_at`` is ``as_of`` unless a column is given (e.g. the end of the
+    hour an alert is about, for runs over past hours).
+    """
     subj = F.col(subject) if subject else F.lit(None).cast("string")
+    stamp = created_at if created_at is not None else ts_literal(as_of)
     rows = (messages
             .where(F.col(body).isNotNull() & (F.col(body) != ""))
             .select(F.lit(kind).alias("kind"), F.lit(channel).alias("channel"),
                     subj.alias("subject"), F.col(body).alias("body"),
-                    ts_literal(as_of).alias("created_at")))
+                    stamp.alias("created_at")))
     return rows.select(message_key(F.col("kind"), F.col("channel"), F.col("subject"),
                                    F.col("body")).alias("message_key"),
                        *[c for c in OUTBOX_COLUMNS if c != "message_key"])

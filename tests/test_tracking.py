@@ -172,3 +172,10 @@ def test_json_export_round_trip(spark, small_dir):
         assert rec["item_id"] == row.item_id and rec["status"] == row.status
         assert rec["updated_at"] == row.updated_at.strftime("%Y-%m-%dT%H:%M:%S.") + \
             f"{row.updated_at.microsecond // 1000:03d}"
+
+
+def test_reject_counts_sum_to_rejects(spark, odd_dir):
+    counts = {r.reason: r.n_items for r in plans.tracker_reject_counts(spark, odd_dir).collect()}
+    rejects = plans.tracker_item_rejects(spark, odd_dir).collect()
+    assert sum(counts.values()) == len(rejects)
+    assert set(counts) <= {"no_id", "no_timestamp", "bad_timestamp", "bad_id"}

@@ -90,3 +90,8 @@ def test_union_segments_by_position(spark):
     b = spark.createDataFrame([("y", 2)], "q string, p long").select("p", "q")
     out = wh.union_segments([a, b, a], ["id", "name"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "x"), (1, "x"), (2, "y")]
+
+
+def test_segment_counts_match_sql(spark, odd_dir):
+    assert_matches_sql(plans.segment_row_counts(spark, odd_dir), duck_for(odd_dir),
+                       plans.SEGMENT_ROW_COUNTS_SQL)
