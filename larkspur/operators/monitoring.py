@@ -224,14 +224,15 @@ def monitor_alerts(events: DataFrame, dictionary: DataFrame, as_of: dt.datetime
                       F.col("cnt_total"))).select(*ALERT_COLUMNS)
 
 
-def approx_hourly_metrics(events: DataFrame, relative_sd: float = 0.01,
+def approx_hourly_metrics(events: DataFrame, relative_sd: float = 0.02,
                           exact_up_to: int = 100) -> DataFrame:
     """Hourly metrics with the distinct-event count estimated by HyperLogLog++.
 
-    One shuffle on (source, hour) carrying fixed-size sketches instead of a
-    shuffle on every event id. Hours whose estimate is at most ``exact_up_to``
-    are counted exactly from a bounded set (at most ``exact_up_to + 1`` ids is
-    enough to decide), so small hours carry no estimation error.
+    One shuffle on (source, hour) carrying fixed-size sketches (4096
+    registers, about 3 KB, at the default 2% relative standard deviation:
+    99% of estimates fall within 5%) instead of a shuffle on every event id.
+    Hours whose estimate is small are counted exactly in a second, filtered
+    pass, so hours with at most ``exact_up_to`` events carry no error.
     """
     cap = exact_up_to + 1
     agg = (events

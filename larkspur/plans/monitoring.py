@@ -64,24 +64,35 @@ def hourly_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.approx_hourly_metrics(_events(spark, data_dir))
 
 
+ALERTS = "monitor_alerts"
+
+
 def hourly_source_monitor(spark: SparkSession, data_dir: str,
                           as_of: dt.datetime | None = None,
                           store: TableStore | None = None) -> DataFrame:
     """Alert on critical, low and silent source-hours and record the messages.
 
     With ``as_of`` only the previous hour is checked (the scheduled run);
-    without it every hour of the log is. Each returned row becomes one outbox
-    message; rerunning with the same ``as_of`` records nothing new.
+    without it every hour of the log is. The alerts are written once to the
+    warehouse's alert log (one partition per run, replaced on a retry); the
+    outbox messages and the returned rows are read from there, so the alerts
+    are computed once. Rerunning with the same ``as_of`` records nothing new.
     """
     alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of)
     store = store or TableStore(spark, warehouse_root(spark))
+    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ") if as_of else "all_hours"
+    store.append_run(alerts.withColumn("monitor_run", F.lit(run)), ALERTS, "monitor_run")
+    logged = store.read(ALERTS)
+    if logged is None:
+        return alerts.limit(0)
+    written = logged.where(F.col("monitor_run") == run).select(*mon.ALERT_COLUMNS)
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-    outbox_rows = to_outbox(alerts.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
+    outbox_rows = to_outbox(written.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
                             kind="metric_alert", channel="monitoring", as_of=as_of,
                             body="message", subject="subject",
                             created_at=None if as_of is not None else hour_end)
     write_outbox(store, outbox_rows)
-    return alerts
+    return written
 
 
 # Reference SQL (DuckDB) stating what the jobs above return, over the tables

@@ -15,6 +15,7 @@ from larkspur.operators import tracking as tr
 from larkspur.plans import tracking as tracking_jobs
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
+from larkspur.functions.dates import ts_literal
 from larkspur.sinks.outbox import OUTBOX, to_outbox, write_outbox
 from larkspur.sinks.tables import TableStore
 from larkspur.sources.tables import read_table
@@ -41,8 +42,10 @@ def run_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> Data
 def outbox_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     store: TableStore | None = None) -> DataFrame:
     """Record the run's messages (empty ones skipped, recorded ones not
-    recorded again) and return the run's messages as outbox rows."""
+    recorded again) and return the outbox rows stamped with this run."""
     store = store or TableStore(spark, warehouse_root(spark))
     write_outbox(store, run_messages(spark, data_dir, as_of))
-    keys = run_messages(spark, data_dir, as_of).select("message_key")
-    return store.read(OUTBOX).join(keys.distinct(), "message_key", "left_semi")
+    recorded = store.read(OUTBOX)
+    if recorded is None:
+        return run_messages(spark, data_dir, as_of).limit(0)
+    return recorded.where(F.col("created_at") == ts_literal(as_of))

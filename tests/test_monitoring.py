@@ -69,3 +69,37 @@ def test_monitor_rerun_adds_no_outbox_rows(spark, small_dir, scratch):
     n1 = store.read("outbox").count()
     plans.hourly_source_monitor(spark, small_dir, as_of, store=store)
     assert store.read("outbox").count() == n1 == first
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_approx_metrics_within_stated_error(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = {(r.source_id, r.hour_start): (r.cnt_total, r.cnt_success)
+             for r in plans.hourly_source_metrics(spark, data_dir).collect()}
+    approx = {(r.source_id, r.hour_start): r for r in
+              plans.hourly_metrics_approx(spark, data_dir).collect()}
+    assert set(approx) == set(exact)
+    errors = []
+    for k, (total, success) in exact.items():
+        a = approx[k]
+        assert a.cnt_success == success
+        if total <= 100:
+            assert a.approx_total == total
+        err = abs(a.approx_total - total) / total
+        assert err <= 0.15
+        errors.append(err)
+    assert sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def test_approx_metrics_on_large_hours(spark):
+    # One made-up hour with 50,000 distinct events (and repeats), one with 80.
+    ev = spark.range(0, 120000).select(
+        (F.col("id") % 50000).alias("event_id"), F.lit(7).cast("long").alias("source_id"),
+        F.lit(1).alias("status_code"), F.lit(dt.datetime(2025, 1, 1, 10, 30)).alias("created_at"))
+    small = spark.range(0, 80).select(
+        F.col("id").alias("event_id"), F.lit(8).cast("long").alias("source_id"),
+        F.lit(2).alias("status_code"), F.lit(dt.datetime(2025, 1, 1, 11, 0)).alias("created_at"))
+    got = {r.source_id: r for r in mon.approx_hourly_metrics(ev.unionByName(small)).collect()}
+    assert abs(got[7].approx_total - 50000) / 50000 <= 0.05
+    assert got[7].cnt_success == 120000
+    assert got[8].approx_total == 80
