@@ -23,6 +23,9 @@ STAGE2_COLUMNS = ["event_id", "source_id", "source_name", "category_id", "catego
 STAGE3_COLUMNS = STAGE2_COLUMNS + ["snapshot_loaded_at"]
 WATERMARK_COLUMNS = ["table_name", "row_count", "max_created_at", "max_updated_at", "loaded_at"]
 LOOKBACK = dt.timedelta(hours=2)
+# Schedules longer than this (about eleven years of hourly runs) are joined
+# without broadcasting the run table.
+MAX_BROADCAST_RUNS = 100_000
 
 
 def seen_at(events: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -175,7 +178,10 @@ def replay_staged_refresh(events: DataFrame, sources: DataFrame, categories: Dat
 
     windows = F.when(first_k <= last_k, F.sequence(first_k, last_k))
     candidates = dated.withColumn("run_no", F.explode(windows))
-    appended = candidates.join(broadcast_if_small(gated), "run_no")
+    # One row per scheduled run: the bound is known here, so no size check
+    # (which would scan the log once more) is needed before broadcasting.
+    runs_side = F.broadcast(gated) if n_runs <= MAX_BROADCAST_RUNS else gated
+    appended = candidates.join(runs_side, "run_no")
     return enrich_dimensions(appended, sources, categories).select(*STAGE3_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,10 +26,12 @@ def export_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read an export back with the same conventions, every column as text."""
+    """Read an export back with the same conventions, every column as text;
+    empty fields and empty quoted strings both read as NULL."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-            .csv(folder))
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
+          .csv(folder))
+    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
 def export_json_records(df: DataFrame, folder: str) -> None:
