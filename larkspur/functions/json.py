@@ -17,42 +17,6 @@ def is_object(v: Column) -> Column:
     return v.isNotNull() & (variant_type(v) == "OBJECT")
 
 
-def is_truthy(v: Column, t: Column | None = None) -> Column:
-    """Python truthiness of a parsed JSON value: not null, false, 0, '', {} or [].
-
-    ``t`` is the value's ``variant_type`` when already computed.
-    """
-    t = variant_type(v) if t is None else t
-    text = F.to_json(v)
-    return (v.isNotNull() & (t != "NULL")
-            & ~((t == "BOOLEAN") & (text == "false"))
-            & ~(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-                & (F.try_variant_get(v, "$", "double") == 0))
-            & ~((t == "STRING") & (text == '""'))
-            & ~((t == "OBJECT") & (text == "{}"))
-            & ~((t == "ARRAY") & (text == "[]")))
-
-
-def first_truthy(*values: Column) -> Column:
-    """The first truthy value, as Python's ``a or b`` would pick it."""
-    out = F.lit(None).cast("variant")
-    for v in reversed(values):
-        out = F.when(is_truthy(v), v).otherwise(out)
-    return out
-
-
-def with_first_truthy(df, name: str, fields: list[str]):
-    """Add column ``name``: the first truthy of the VARIANT columns ``fields``,
-    and ``name + '_t'``: its type. Computed in steps so that each value's type
-    is worked out once."""
-    typed = df.select("*", *[variant_type(F.col(f)).alias(f"{f}__t") for f in fields])
-    pick = F.lit(None).cast("variant")
-    for f in reversed(fields):
-        pick = F.when(is_truthy(F.col(f), F.col(f"{f}__t")), F.col(f)).otherwise(pick)
-    out = typed.select("*", pick.alias(name)).drop(*[f"{f}__t" for f in fields])
-    return out.select("*", variant_type(F.col(name)).alias(f"{name}_t"))
-
-
 def field(obj: Column, name: str) -> Column:
     """A field of a VARIANT object, as VARIANT (NULL when absent)."""
     return F.try_variant_get(obj, f"$.{name}", "variant")

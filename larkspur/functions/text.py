@@ -74,8 +74,3 @@ def html_escape(c: Column) -> Column:
     s = F.replace(s, F.lit("<"), F.lit("&lt;"))
     s = F.replace(s, F.lit(">"), F.lit("&gt;"))
     return F.replace(s, F.lit('"'), F.lit("&quot;"))
-
-
-def plain_digits(c: Column) -> Column:
-    """An integer column as text with thousands separators, e.g. ``12,345``."""
-    return F.format_number(c, 0)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import iso_utc_text, to_utc, ts_literal
-from larkspur.functions.text import normalize_status
+from larkspur.functions.text import normalize_flag, normalize_status
 from larkspur.operators.tracker_pages import parse_page_batches
 from larkspur.operators.sequence import number_rows
 from larkspur.operators.warehouse import latest_per_key
@@ -68,7 +68,7 @@ def normalize_items(items: DataFrame) -> DataFrame:
             .select(F.col("id_number").alias("item_id"), "item_name",
                     F.col("topic_raw").alias("topic"),
                     normalize_status(F.col("status_raw")).alias("status"),
-                    F.lower("flag_raw").alias("rollout_flag"), "item_url",
+                    normalize_flag(F.col("flag_raw")).alias("rollout_flag"), "item_url",
                     F.col("parsed_updated").alias("updated_at"),
                     F.col("fetched_at").alias("captured_at"), "response_id", "item_pos",
                     "page_no"))

@@ -12,7 +12,7 @@ from larkspur.operators import tracking as tr
 from larkspur.operators import warehouse as wh
 from larkspur.plans import streams as plans
 from larkspur.sources.tables import read_table
-from larkspur.streaming import monitor, staged_load, status
+from larkspur.streaming import monitor, staged_load
 from larkspur.streaming.runner import StreamTarget, read_sink, run_available
 from tests.conftest import rows_of_spark
 

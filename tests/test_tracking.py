@@ -1,6 +1,5 @@
 """Tracker jobs against a plain-Python statement of the rules and DuckDB."""
 
-import collections
 import datetime as dt
 import json
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from larkspur.operators import warehouse as wh
 from larkspur.plans import warehouse as plans
