@@ -168,6 +168,15 @@ def conform_rows(headers: DataFrame, verdicts: DataFrame, as_of: dt.datetime) ->
     return out.where(F.col(REQUIRED).isNotNull())
 
 
+def union_files(frames: list[DataFrame]) -> DataFrame:
+    """Union separately read batches by column name, keeping repeats; columns
+    one batch lacks are NULL in its rows."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def keep_last(rows: DataFrame) -> DataFrame:
     """The last row per ``record_id`` by file and row order (NULL ids are one
     key); grouped, so a hot key is reduced before it is shuffled."""

@@ -258,3 +258,44 @@ SELECT request_day, count(*) FILTER (WHERE outcome = 'success') AS successful,
        100 * count(*) FILTER (WHERE outcome = 'success') <= 85 * count(*) AS alert
 FROM o JOIN d USING (request_id) GROUP BY request_day
 """
+
+
+def collect_live(spark: SparkSession, data_dir: str, transport, as_of: dt.datetime = DEFAULT_AS_OF,
+                 key_hex: str | None = None, iv_hex: str | None = None,
+                 client_id: str = CLIENT_ID, secret: str = CLIENT_SECRET,
+                 store: TableStore | None = None, pause: float = 0.5,
+                 parallelism: int = 8) -> DataFrame:
+    """The collector against the live service: chunk the pending keys, sign and
+    send every chunk through ``transport``, store the exchanges (so retried
+    tasks do not change what is used), then attach and encrypt the records.
+
+    Returns the detail rows; the exchanges land in ``lookup_exchanges`` under
+    this run's partition and the outage alert goes to the outbox.
+    """
+    from larkspur.operators.transport import api_lookup
+
+    key_hex, iv_hex = _key_iv(spark, key_hex, iv_hex)
+    store = store or TableStore(spark, warehouse_root(spark))
+    pending = _pending(spark, data_dir)
+    chunks = lk.chunk_keys(pending)
+    run = _run_key(as_of)
+    requests = chunks.select(
+        F.sha2(F.concat_ws("|", F.lit(run), F.coalesce(F.col("tenant_id").cast("string"),
+                                                         F.lit("")),
+                           F.coalesce("lookup_type", F.lit("")), F.col("chunk_no").cast("string")),
+               256).substr(1, 24).alias("request_id"),
+        "tenant_id", "lookup_type",
+        lk.request_body(F.col("tenant_id"), F.col("lookup_type"), F.col("ids")).alias("request_body"))
+    signed = lk.sign_requests(requests, client_id, secret, BASE_URL, ENDPOINT)
+    replies = api_lookup(signed, transport, as_of, pause=pause, parallelism=parallelism)
+    store.append_run(replies.withColumn(RUN_COLUMN, F.lit(run)), "lookup_exchanges", RUN_COLUMN)
+    landed = store.read("lookup_exchanges").where(F.col(RUN_COLUMN) == run).drop(RUN_COLUMN)
+    rows = lk.collect_details(pending, lk.reply_records(landed, as_of), key_hex, iv_hex)
+    store.append_run(rows.withColumn(RUN_COLUMN, F.lit(run)), DETAILS, RUN_COLUMN)
+    health = lk.request_health(lk.chunk_outcomes(landed))
+    write_outbox(store, to_outbox(health.where("alert"), kind="outage_alert",
+                                  channel="integrations", as_of=as_of, body="message"))
+    stored = store.read(DETAILS)
+    if stored is None:
+        return rows.limit(0)
+    return stored.where(F.col(RUN_COLUMN) == run).select(*lk.DETAIL_COLUMNS)
