@@ -270,14 +270,17 @@ def _health_columns(threshold: float) -> list[Column]:
             F.when(alert, message).alias("message")]
 
 
-def daily_health(outcomes: DataFrame, threshold: float = OUTAGE_THRESHOLD) -> DataFrame:
-    """Successful, lost and total requests per UTC day of the first attempt."""
+def daily_health(outcomes: DataFrame, threshold: float = OUTAGE_THRESHOLD,
+                 by: list[str] | None = None) -> DataFrame:
+    """Successful, lost and total requests per UTC day of the first attempt
+    (and per the extra ``by`` columns of ``outcomes``)."""
     k = int(round(threshold * 100))
-    per_day = (outcomes.groupBy(F.to_date("first_received_at").alias("request_day"))
+    keys = [*(by or []), F.to_date("first_received_at").alias("request_day")]
+    per_day = (outcomes.groupBy(*keys)
                .agg(F.count_if(F.col("outcome") == "success").alias("successful"),
                     F.count_if(F.col("outcome") == "lost").alias("lost"),
                     F.count(F.lit(1)).alias("total")))
-    return per_day.select("request_day", "successful", "lost", "total",
+    return per_day.select(*(by or []), "request_day", "successful", "lost", "total",
                           (F.col("successful") / F.col("total") * 100).alias("success_pct"),
                           (F.col("successful") * 100 <= F.col("total") * k).alias("alert"))
 

@@ -88,6 +88,14 @@ def daily_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.daily_health(lk.chunk_outcomes(_replies(spark, data_dir)))
 
 
+def tenant_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request health per tenant and UTC day: which tenants an outage hits."""
+    replies = _replies(spark, data_dir)
+    outcomes = lk.chunk_outcomes(replies).join(
+        lk.requests_of(replies).select("request_id", "tenant_id"), "request_id")
+    return lk.daily_health(outcomes, by=["tenant_id"])
+
+
 def attached_lookup_results(spark: SparkSession, data_dir: str,
                             as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Returned records attached to the pending entities they answer."""
@@ -204,6 +212,17 @@ def paged_detail_collection(spark: SparkSession, data_dir: str,
 
 # Reference SQL (DuckDB) -------------------------------------------------------
 
+TENANT_LOOKUP_HEALTH_SQL = """
+WITH f AS (SELECT request_id, min(tenant_id) AS tenant_id, CAST(min(received_at) AS DATE) AS request_day,
+                  bool_or(status_code = 200 AND attempt BETWEEN 1 AND 3) AS ok
+           FROM lookup_replies GROUP BY 1)
+SELECT tenant_id, request_day, count(*) FILTER (WHERE ok) AS successful,
+       count(*) FILTER (WHERE NOT ok) AS lost, count(*) AS total,
+       count(*) FILTER (WHERE ok) / count(*) * 100 AS success_pct,
+       100 * count(*) FILTER (WHERE ok) <= 85 * count(*) AS alert
+FROM f GROUP BY 1, 2
+"""
+
 PENDING_ENTITIES_SQL = """
 SELECT group_id, entity_id, entity_uuid, created_at, updated_at, tenant_id, lookup_type, lookup_key
 FROM entity_segments s

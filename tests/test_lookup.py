@@ -27,6 +27,7 @@ IV = plans.TEST_IV_HEX
     (plans.chunk_outcomes, plans.CHUNK_OUTCOMES_SQL),
     (plans.lookup_request_health, plans.LOOKUP_REQUEST_HEALTH_SQL),
     (plans.daily_lookup_health, plans.DAILY_LOOKUP_HEALTH_SQL),
+    (plans.tenant_lookup_health, plans.TENANT_LOOKUP_HEALTH_SQL),
 ])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_jobs_match_sql(spark, request, folder, job, sql):
