@@ -186,19 +186,24 @@ def alert_message(kind: Column, source_id: Column, source_name: Column, start: C
 
 
 def monitor_alerts(events: DataFrame, dictionary: DataFrame, as_of: dt.datetime | None = None,
-                   threshold: float = 0.1) -> DataFrame:
+                   threshold: float = 0.1, sources: DataFrame | None = None) -> DataFrame:
     """Critical, alerting and silent source-hours with their chat messages.
 
     With ``as_of``: the hour before the one holding ``as_of``, for every source
     of the log. Without: every hour between each source's first and last
     active hour. Quiet hours give no row; silent hours have zero counts and no
     rate. ``success_rate`` is rounded half-even to four places.
+
+    ``sources`` (one ``source_id`` column) lists the sources to check in a
+    scheduled run; by default every source of the log, which reads the whole
+    ``source_id`` column. On a large log pass a maintained source table.
     """
     if as_of is not None:
         current = to_utc(as_of).replace(minute=0, second=0, microsecond=0)
         previous = current - dt.timedelta(hours=1)
         metrics = hourly_metrics(previous_hour(events, as_of))
-        sources = events.select("source_id").distinct()
+        if sources is None:
+            sources = events.select("source_id").distinct()
         silent = (sources.join(metrics.select("source_id"), "source_id", "left_anti")
                   .withColumn("hour_start", ts_literal(previous)))
     else:

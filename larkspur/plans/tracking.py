@@ -114,7 +114,13 @@ def status_alert_message(spark: SparkSession, data_dir: str,
 
 def history_new_rows(spark: SparkSession, data_dir: str,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return tr.new_history_rows(_new_rows(spark, data_dir, as_of), _history(spark, data_dir))
+    """Rows the poll appends to the history. Every candidate changed at or
+    after the cursor, so only history rows from the cursor on can already
+    hold its key; that bound reaches the history scan."""
+    history = _history(spark, data_dir)
+    cur = ts_literal(cursor_at(history, as_of))
+    candidates = tr.modified_since(_normalized(spark, data_dir), cur, as_of)
+    return tr.new_history_rows(candidates, history.where(F.col("updated_at") >= cur))
 
 
 def status_changes_json_export(spark: SparkSession, data_dir: str,
@@ -139,8 +145,10 @@ def work_item_status_alerts(spark: SparkSession, data_dir: str,
     message = tr.alert_message(lines, as_of)
     write_outbox(store, to_outbox(message, kind="status_alert", channel="work_items",
                                   as_of=as_of, body="message"))
-    store.append_new(history_new_rows(spark, data_dir, as_of), HISTORY,
-                     ["item_id", "updated_at"])
+    fresh = history_new_rows(spark, data_dir, as_of)
+    cur = ts_literal(cursor_at(_history(spark, data_dir), as_of))
+    store.append_new(fresh, HISTORY, ["item_id", "updated_at"],
+                     existing_filter=F.col("updated_at") >= cur)
     return lines.select("line_no", "item_id", "item_name", "topic", "status", "rollout_flag",
                         "item_url", "updated_at", "line")
 

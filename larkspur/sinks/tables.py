@@ -58,11 +58,17 @@ class TableStore:
          .partitionBy(run_column).parquet(self.path(name)))
 
     def append_new(self, df: DataFrame, name: str, key: list[str],
-                   partition_by: list[str] | None = None) -> None:
-        """Append the rows of ``df`` whose ``key`` is not in the table yet."""
+                   partition_by: list[str] | None = None, existing_filter=None) -> None:
+        """Append the rows of ``df`` whose ``key`` is not in the table yet.
+
+        ``existing_filter`` narrows the rows of the table that can hold a new
+        row's key (e.g. a time bound), so the check reads less of it.
+        """
         existing = self.read(name)
         fresh = df
         if existing is not None:
+            if existing_filter is not None:
+                existing = existing.where(existing_filter)
             fresh = df.join(existing.select(*key).distinct(), key, "left_anti")
         self.append(fresh, name, partition_by)
 
