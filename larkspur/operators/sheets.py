@@ -46,20 +46,18 @@ def choose_worksheets(grids: DataFrame, sheet_name: str | None = "Data",
 
     With ``sheet_name`` the worksheet titled exactly so is chosen (the first
     by index if several are); otherwise the one at ``sheet_index``. ``found``
-    is false for files lacking it.
+    is false for files lacking it. One aggregation per file: worksheets that
+    do not match carry no ordering value, so ``min_by`` skips them.
     """
-    files = grids.groupBy("file_id").agg(F.min("file_name").alias("file_name"),
-                                         F.min("file_seq").alias("file_seq"))
     cond = (F.col("sheet_title") == sheet_name) if sheet_name is not None \
         else (F.col("sheet_index") == sheet_index)
-    chosen = (grids.where(cond).groupBy("file_id")
-              .agg(F.min_by(F.struct("sheet_title", "sheet_index", "cells"), "sheet_index")
-                   .alias("w"))
-              .select("file_id", "w.*"))
-    return (files.join(chosen, "file_id", "left")
-            .withColumn("found", F.col("sheet_index").isNotNull())
-            .select("file_id", "file_name", "file_seq", "found", "sheet_title", "sheet_index",
-                    "cells"))
+    chosen = F.min_by(F.when(cond, F.struct("sheet_title", "sheet_index", "cells")),
+                      F.when(cond, F.col("sheet_index")))
+    return (grids.groupBy("file_id")
+            .agg(F.min("file_name").alias("file_name"), F.min("file_seq").alias("file_seq"),
+                 chosen.alias("w"))
+            .select("file_id", "file_name", "file_seq", F.col("w").isNotNull().alias("found"),
+                    "w.sheet_title", "w.sheet_index", "w.cells"))
 
 
 def _rename_map() -> Column:
@@ -67,11 +65,13 @@ def _rename_map() -> Column:
 
 
 def detect_headers(sheets: DataFrame) -> DataFrame:
-    """Header positions, raw names and standardized names of each chosen sheet.
+    """Add header positions, raw names and standardized names to every file.
 
-    Cells are read left to right; an empty or all-white-space cell is blank
-    and the third blank in a row ends the header. Names are stripped and
-    renamed by ``RENAME``; other names pass through stripped.
+    ``has_header`` is false for files without a chosen worksheet or with an
+    empty grid; their header columns are NULL. Cells are read left to right;
+    an empty or all-white-space cell is blank and the third blank in a row
+    ends the header. Names are stripped and renamed by ``RENAME``; other
+    names pass through stripped.
     """
     header = F.get(F.col("cells"), 0)
     n = F.size(header)
@@ -79,25 +79,29 @@ def detect_headers(sheets: DataFrame) -> DataFrame:
     blank = lambda p: is_blank(F.get(header, p))
     ends = F.filter(idx, lambda p: (p >= 2) & blank(p) & blank(p - 1) & blank(p - 2))
     stop = F.coalesce(F.get(ends, 0), n)
-    positions = F.filter(idx, lambda p: (p < stop) & ~blank(p))
-    with_pos = (sheets.where(F.col("found") & (F.size("cells") >= 1))
-                .withColumn("positions", positions))
+    has_header = F.col("found") & (F.coalesce(F.size("cells"), F.lit(0)) >= 1)
+    positions = F.when(has_header, F.filter(idx, lambda p: (p < stop) & ~blank(p)))
+    with_pos = sheets.withColumn("has_header", has_header).withColumn("positions", positions)
     raw = F.transform("positions", lambda p: F.get(header, p))
     renamed = F.transform(raw, lambda x: F.coalesce(F.try_element_at(_rename_map(), strip_ws(x)),
                                                     strip_ws(x)))
     return with_pos.withColumn("raw_names", raw).withColumn("column_names", renamed)
 
 
+def _data_rows(headers: DataFrame, *keep: str) -> DataFrame:
+    """One row per grid row after the header (``row_seq`` from 1)."""
+    rows = F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(1)))
+    return headers.select(*keep, F.posexplode(rows).alias("r", "row")) \
+        .withColumn("row_seq", (F.col("r") + 1).cast("int")).drop("r")
+
+
 def sheet_rows(headers: DataFrame) -> DataFrame:
     """Every data row of every sheet at every kept header position."""
-    rows = headers.select("file_id", "positions", "column_names",
-                          F.posexplode(F.slice("cells", 2, F.greatest(F.size("cells") - 1,
-                                                                      F.lit(1))))
-                          .alias("r", "row"))
-    cells = rows.select("file_id", (F.col("r") + 1).cast("int").alias("row_seq"), "row",
-                        F.posexplode(F.arrays_zip(F.col("positions").alias("col_pos"),
-                                                  F.col("column_names").alias("column_name")))
-                        .alias("k", "c"))
+    rows = _data_rows(headers.where("has_header"), "file_id", "positions", "column_names")
+    cells = rows.select("file_id", "row_seq", "row",
+                        F.explode(F.arrays_zip(F.col("positions").alias("col_pos"),
+                                               F.col("column_names").alias("column_name")))
+                        .alias("c"))
     return cells.select("file_id", "row_seq", F.col("c.col_pos").cast("int").alias("col_pos"),
                         F.col("c.column_name").alias("column_name"),
                         blank_to_null(F.get(F.col("row"), F.col("c.col_pos"))).alias("cell_value"))
@@ -107,60 +111,62 @@ def _sorted_distinct(arr: Column) -> Column:
     return F.array_sort(F.array_distinct(arr))
 
 
-def file_verdicts(sheets: DataFrame, headers: DataFrame) -> DataFrame:
-    """One verdict per file: bad, warning or good, first matching check wins."""
-    h = headers.select("file_id", "positions", "column_names", "cells")
-    v = sheets.select("file_id", "file_name", "file_seq", "found").join(h, "file_id", "left")
+def with_verdicts(headers: DataFrame) -> DataFrame:
+    """Add each file's verdict (bad, warning or good; first matching check
+    wins), its reason and the names behind it. A verdict depends only on the
+    file's own header row, so this is a projection, not a join."""
     names = F.concat(F.coalesce(F.col("column_names"), F.array().cast("array<string>")),
                      F.array(*[F.lit(c) for c in PROVENANCE]))
     expected = F.array(*[F.lit(c) for c in EXPECTED])
     dups = _sorted_distinct(F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1))
     unexpected = _sorted_distinct(F.array_except(names, expected))
     missing = _sorted_distinct(F.array_except(expected, names))
-    empty = F.coalesce(F.size("positions") == 0, F.lit(True)) | \
-        F.coalesce(F.size("cells") <= 1, F.lit(True))
+    empty = ~F.col("has_header") | (F.size("positions") == 0) | (F.size("cells") <= 1)
     no_required = ~F.array_contains(names, REQUIRED)
-    bad_structure = (F.size(dups) > 0) | (F.size(unexpected) > 0)
     reason = (F.when(~F.col("found"), F.lit(WORKSHEET_NOT_FOUND))
               .when(empty, F.lit(EMPTY_SHEET))
               .when(no_required, F.lit(MISSING_REQUIRED))
-              .when(bad_structure, F.lit(UNEXPECTED))
-              .when(F.size(missing) > 0, F.lit(MISSING_OPTIONAL)))
-    verdict = (F.when(reason.isNull(), F.lit("good"))
-               .when(reason == MISSING_OPTIONAL, F.lit("warning"))
-               .otherwise(F.lit("bad")))
+              .when((F.size(F.col("d")) > 0) | (F.size(F.col("u")) > 0), F.lit(UNEXPECTED))
+              .when(F.size(F.col("m")) > 0, F.lit(MISSING_OPTIONAL)))
     none = F.array().cast("array<string>")
-    staged = v.withColumns({"reason": reason, "d": dups, "u": unexpected, "m": missing})
-    return staged.select(
-        "file_id", "file_name", "file_seq", verdict.alias("verdict"),
-        F.col("reason"),
-        F.when(F.col("reason") == UNEXPECTED, F.col("d")).otherwise(none).alias("duplicates"),
-        F.when(F.col("reason") == UNEXPECTED, F.col("u")).otherwise(none).alias("unexpected"),
-        F.when(F.col("reason") == MISSING_OPTIONAL, F.col("m")).otherwise(none).alias("missing"))
+    staged = headers.withColumns({"d": dups, "u": unexpected, "m": missing})
+    staged = staged.withColumn("reason", reason)
+    return staged.withColumns({
+        "verdict": F.when(F.col("reason").isNull(), F.lit("good"))
+        .when(F.col("reason") == MISSING_OPTIONAL, F.lit("warning")).otherwise(F.lit("bad")),
+        "duplicates": F.when(F.col("reason") == UNEXPECTED, F.col("d")).otherwise(none),
+        "unexpected": F.when(F.col("reason") == UNEXPECTED, F.col("u")).otherwise(none),
+        "missing": F.when(F.col("reason") == MISSING_OPTIONAL, F.col("m")).otherwise(none),
+    }).drop("d", "u", "m")
+
+
+VERDICT_COLUMNS = ["file_id", "file_name", "file_seq", "verdict", "reason", "duplicates",
+                   "unexpected", "missing"]
+
+
+def file_verdicts(headers: DataFrame) -> DataFrame:
+    """One verdict per file."""
+    return with_verdicts(headers).select(*VERDICT_COLUMNS)
 
 
 def snapshot_time(as_of: dt.datetime) -> dt.datetime:
     return to_utc(as_of).replace(microsecond=0)
 
 
-def conform_rows(headers: DataFrame, verdicts: DataFrame, as_of: dt.datetime) -> DataFrame:
+def conform_rows(verdicted: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows of good and warned files in the target columns, with provenance.
 
-    Each grid row becomes a map from standardized name to cell; the map is
-    built only for admitted files, whose names are unique (a guarding
-    ``when``, so no reordering can build it for a file with repeated names).
+    ``verdicted`` is the output of ``with_verdicts``. Each grid row becomes a
+    map from standardized name to cell; the map is built only for admitted
+    files, whose names are unique (a guarding ``when``, so no reordering can
+    build it for a file with repeated names).
     """
-    admitted = verdicts.where(F.col("verdict").isin("good", "warning")).select(
-        "file_id", F.lit(True).alias("admitted"))
-    h = headers.join(admitted, "file_id", "left")
-    rows = h.select("file_id", "file_name", "file_seq", "positions", "column_names", "admitted",
-                    F.posexplode(F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(1))))
-                    .alias("r", "row"))
+    admitted = F.col("verdict").isin("good", "warning")
+    rows = _data_rows(verdicted.where(admitted).withColumn("admitted", admitted),
+                      "file_name", "file_seq", "positions", "column_names", "admitted")
     values = F.transform("positions", lambda p: blank_to_null(F.get(F.col("row"), p)))
     record = F.when(F.col("admitted"), F.map_from_arrays(F.col("column_names"), values))
-    wide = rows.where(F.col("admitted")).select(
-        "file_name", "file_seq", (F.col("r") + 1).cast("int").alias("row_seq"),
-        record.alias("record"))
+    wide = rows.select("file_name", "file_seq", "row_seq", record.alias("record"))
     out = wide.select(*[F.try_element_at("record", F.lit(c)).alias(c) for c in TARGET_COLUMNS],
                       F.col("file_name").alias("source_file"),
                       ts_literal(snapshot_time(as_of)).alias("snapshot_dt"),

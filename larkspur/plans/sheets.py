@@ -23,17 +23,16 @@ class NoLoadableFiles(RuntimeError):
     """No spreadsheet passed validation; the issue report was written."""
 
 
-def _stages(spark: SparkSession, data_dir: str, sheet_name: str | None = "Data",
-            sheet_index: int = 0):
+def _verdicted(spark: SparkSession, data_dir: str, sheet_name: str | None = "Data",
+               sheet_index: int = 0) -> DataFrame:
+    """One row per file: chosen worksheet, header and verdict, from one scan."""
     sheets = sh.choose_worksheets(read_table(spark, data_dir, "sheet_grids"), sheet_name,
                                   sheet_index)
-    headers = sh.detect_headers(sheets)
-    return sheets, headers, sh.file_verdicts(sheets, headers)
+    return sh.with_verdicts(sh.detect_headers(sheets))
 
 
 def _conformed(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
-    _, headers, verdicts = _stages(spark, data_dir)
-    return sh.conform_rows(headers, verdicts, as_of)
+    return sh.conform_rows(_verdicted(spark, data_dir), as_of)
 
 
 def sheet_worksheets(spark: SparkSession, data_dir: str, sheet_name: str | None = "Data",
@@ -44,17 +43,18 @@ def sheet_worksheets(spark: SparkSession, data_dir: str, sheet_name: str | None
 
 
 def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, headers, _ = _stages(spark, data_dir)
-    return headers.select("file_id", "positions", "raw_names", "column_names")
+    headers = sh.detect_headers(sh.choose_worksheets(read_table(spark, data_dir, "sheet_grids")))
+    return headers.where("has_header").select("file_id", "positions", "raw_names",
+                                              "column_names")
 
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, headers, _ = _stages(spark, data_dir)
-    return sh.sheet_rows(headers)
+    return sh.sheet_rows(sh.detect_headers(
+        sh.choose_worksheets(read_table(spark, data_dir, "sheet_grids"))))
 
 
 def sheet_file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stages(spark, data_dir)[2]
+    return _verdicted(spark, data_dir).select(*sh.VERDICT_COLUMNS)
 
 
 def conformed_sheet_rows(spark: SparkSession, data_dir: str,
@@ -85,8 +85,9 @@ def repaired_key_collisions(spark: SparkSession, data_dir: str,
 
 def sheet_issue_report(spark: SparkSession, data_dir: str,
                        as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    _, headers, verdicts = _stages(spark, data_dir)
-    return sh.issue_report(verdicts, sh.duplicate_rows(sh.conform_rows(headers, verdicts, as_of)))
+    verdicted = _verdicted(spark, data_dir)
+    return sh.issue_report(verdicted.select(*sh.VERDICT_COLUMNS),
+                           sh.duplicate_rows(sh.conform_rows(verdicted, as_of)))
 
 
 def snapshot_rows(conformed: DataFrame, repair_first: bool = False) -> DataFrame:
@@ -109,8 +110,9 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     fails after writing the report.
     """
     store = store or TableStore(spark, warehouse_root(spark))
-    _, headers, verdicts = _stages(spark, data_dir)
-    conformed = sh.conform_rows(headers, verdicts, as_of)
+    verdicted = _verdicted(spark, data_dir)
+    verdicts = verdicted.select(*sh.VERDICT_COLUMNS)
+    conformed = sh.conform_rows(verdicted, as_of)
     report = sh.issue_report(verdicts, sh.duplicate_rows(conformed))
     report.write.mode("overwrite").partitionBy("kind").parquet(store.path(ISSUES))
     if verdicts.where(F.col("verdict").isin("good", "warning")).limit(1).count() == 0:

@@ -100,7 +100,7 @@ def test_edge_cases(spark):
     sheets = sh.choose_worksheets(grids)
     headers = sh.detect_headers(sheets)
     v = {r.file_id: (r.verdict, r.reason, list(r.duplicates), list(r.unexpected))
-         for r in sh.file_verdicts(sheets, headers).collect()}
+         for r in sh.file_verdicts(headers).collect()}
     assert v["f0"][0] == "warning"
     assert v["f1"][:2] == ("bad", "Empty sheet")
     assert v["f2"][:2] == ("bad", "Empty sheet")
@@ -108,7 +108,7 @@ def test_edge_cases(spark):
     assert v["f4"] == ("bad", "Unexpected structure", ["type"], [])
     assert v["f5"] == ("bad", "Unexpected structure", [], ["Foo"])
     assert v["f6"][:2] == ("bad", "Worksheet not found")
-    h = {r.file_id: list(r.column_names) for r in headers.collect()}
+    h = {r.file_id: list(r.column_names) for r in headers.where("has_header").collect()}
     assert h["f0"] == ["record_id", "record_name"] and h["f1"] == []
     cells = {(r.file_id, r.col_pos): r.cell_value for r in sh.sheet_rows(headers).collect()}
     assert cells[("f7", 0)] == " a " and cells[("f7", 1)] is None
