@@ -222,8 +222,8 @@ def py_list(arr: Column) -> Column:
 def issue_report(verdicts: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Bad files, warned files and duplicate rows, only when a file is bad.
 
-    The gate is a semi-join with at most one row (a bad file's marker), so
-    the report stays one lazy plan.
+    Whether some file is bad is decided first with one small job over the
+    per-file verdicts; without a bad file the report is empty.
     """
     detail = (F.when(F.col("reason") == UNEXPECTED,
                      F.concat(F.col("reason"), F.lit(": duplicates="), py_list(F.col("duplicates")),
@@ -238,6 +238,6 @@ def issue_report(verdicts: DataFrame, duplicates: DataFrame) -> DataFrame:
     dups = duplicates.select(F.lit("duplicate").alias("kind"), F.col("source_file")
                              .alias("file_name"), "file_seq", KEY, "row_seq",
                              F.lit(None).cast("string").alias("detail"))
-    gate = verdicts.where(F.col("verdict") == "bad").select(F.lit(1).alias("gate")).limit(1)
-    return (files.unionByName(dups).withColumn("gate", F.lit(1))
-            .join(gate, "gate", "left_semi").drop("gate"))
+    report = files.unionByName(dups)
+    has_bad = verdicts.where(F.col("verdict") == "bad").limit(1).count() > 0
+    return report if has_bad else report.limit(0)
