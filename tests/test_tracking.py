@@ -178,3 +178,17 @@ def test_reject_counts_sum_to_rejects(spark, odd_dir):
     rejects = plans.tracker_item_rejects(spark, odd_dir).collect()
     assert sum(counts.values()) == len(rejects)
     assert set(counts) <= {"no_id", "no_timestamp", "bad_timestamp", "bad_id"}
+
+
+def test_json_records_file_export(spark, small_dir, scratch):
+    import glob
+
+    from larkspur.sinks.exports import export_json_records
+    changes = plans.status_changes(spark, small_dir)
+    folder = f"{scratch}/changes-json"
+    export_json_records(changes, folder)
+    lines = [json.loads(line) for f in glob.glob(f"{folder}/part-*") for line in open(f)]
+    assert len(lines) == changes.count()
+    assert all(set(rec) == set(changes.columns) for rec in lines)
+    stamped = [rec["updated_at"] for rec in lines if rec["updated_at"]]
+    assert all(len(t) == 23 and t[10] == "T" for t in stamped)
