@@ -262,3 +262,17 @@ def approx_hourly_metrics(events: DataFrame, relative_sd: float = 0.02,
             .select("source_id", "hour_start", "approx_total", "cnt_success",
                     F.try_divide(F.col("cnt_success").cast("double"), F.col("approx_total"))
                     .alias("approx_success_rate")))
+
+
+def hour_of_day_profile(metrics: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Per source and UTC hour of day: active hours, events, success rows,
+    the pooled success rate and how many of those hours were critical or
+    alerting, to tell a chronic bad hour from a one-off."""
+    classified = metrics.withColumn("rate_class", classify_rate(F.col("cnt_success"),
+                                                                F.col("cnt_total"), threshold))
+    return (classified.groupBy("source_id", F.hour("hour_start").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("n_hours"),
+                 F.sum("cnt_total").alias("cnt_total"),
+                 F.sum("cnt_success").alias("cnt_success"),
+                 F.count_if(F.col("rate_class") != "quiet").alias("n_bad_hours"))
+            .withColumn("success_rate", F.col("cnt_success") / F.col("cnt_total")))

@@ -167,3 +167,17 @@ def json_records(df: DataFrame, keys: list[str]) -> DataFrame:
     record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false",
                                                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
     return df.select(*keys, record.alias("record"))
+
+
+CLOSED_STATUSES = ["Completed", "Rejected"]
+
+
+def stale_items(latest: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
+    """Items still open (latest status neither Completed nor Rejected, NULL
+    included) whose latest change is more than ``days`` days before ``as_of``."""
+    bound = ts_literal(to_utc(as_of) - dt.timedelta(days=days))
+    still_open = F.col("status").isNull() | ~F.col("status").isin(*CLOSED_STATUSES)
+    return (latest.where(still_open & (F.col("updated_at") < bound))
+            .select("item_id", "item_name", "status", "item_url", "updated_at",
+                    F.datediff(F.lit(to_utc(as_of).date()), F.to_date("updated_at"))
+                    .alias("days_since")))

@@ -64,6 +64,11 @@ def hourly_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.approx_hourly_metrics(_events(spark, data_dir))
 
 
+def source_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success per source and UTC hour of day over the whole log."""
+    return mon.hour_of_day_profile(mon.hourly_metrics(_events(spark, data_dir)))
+
+
 ALERTS = "monitor_alerts"
 
 
@@ -185,3 +190,12 @@ SELECT source_id, hour_start, kind,
        END AS message
 FROM named
 """
+
+SOURCE_HOUR_HEATMAP_SQL = f"""
+WITH {_METRICS_CTE}
+SELECT source_id, CAST(hour(hour_start) AS INTEGER) AS hour_of_day, count(*) AS n_hours,
+       sum(cnt_total) AS cnt_total, sum(cnt_success) AS cnt_success,
+       count(*) FILTER (WHERE {_CLASS_CASE} <> 'quiet') AS n_bad_hours,
+       sum(cnt_success) / sum(cnt_total) AS success_rate
+FROM m GROUP BY 1, 2
+"""

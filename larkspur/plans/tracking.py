@@ -153,6 +153,12 @@ def work_item_status_alerts(spark: SparkSession, data_dir: str,
                         "item_url", "updated_at", "line")
 
 
+def stale_work_items(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     days: int = 7) -> DataFrame:
+    """Open items whose latest history change is older than ``days`` days."""
+    return tr.stale_items(tr.latest_status(_history(spark, data_dir)), as_of, days)
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 POLL_CURSOR_SQL = """
@@ -173,3 +179,11 @@ SELECT item_id, item_name, topic, status, rollout_flag, item_url, updated_at, ca
                                ORDER BY updated_at DESC NULLS LAST, captured_at DESC NULLS LAST) rn
   FROM work_item_status_history) WHERE rn = 1
 """
+
+STALE_WORK_ITEMS_SQL = f"""
+SELECT item_id, item_name, status, item_url, updated_at,
+       CAST(DATE '2025-02-24' - CAST(updated_at AS DATE) AS INTEGER) AS days_since
+FROM ({LATEST_ITEM_STATUS_SQL})
+WHERE (status IS NULL OR status NOT IN ('Completed', 'Rejected'))
+  AND updated_at < TIMESTAMPTZ '2025-02-17 09:04:00+00'
+"""

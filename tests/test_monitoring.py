@@ -18,6 +18,7 @@ from tests.conftest import assert_matches_sql, duck_for
     (plans.silent_source_hours, plans.SILENT_SOURCE_HOURS_SQL),
     (plans.previous_hour_metrics, plans.PREVIOUS_HOUR_METRICS_SQL),
     (plans.metric_alert_texts, plans.METRIC_ALERT_TEXTS_SQL),
+    (plans.source_hour_heatmap, plans.SOURCE_HOUR_HEATMAP_SQL),
 ])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_jobs_match_sql(spark, request, folder, job, sql):

@@ -19,6 +19,7 @@ AS_OF = dt.datetime(2025, 2, 24, 9, 4, tzinfo=UTC)
 @pytest.mark.parametrize("job,sql", [
     (plans.poll_cursor, plans.POLL_CURSOR_SQL),
     (plans.latest_item_status, plans.LATEST_ITEM_STATUS_SQL),
+    (plans.stale_work_items, plans.STALE_WORK_ITEMS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_jobs_match_sql(spark, request, folder, job, sql):
