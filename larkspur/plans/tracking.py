@@ -129,6 +129,9 @@ def status_changes_json_export(spark: SparkSession, data_dir: str,
     return tr.json_records(changes, ["response_id", "item_pos"])
 
 
+POLL_ROWS = "tracker_poll_rows"
+
+
 def work_item_status_alerts(spark: SparkSession, data_dir: str,
                             as_of: dt.datetime = DEFAULT_AS_OF,
                             store: TableStore | None = None) -> DataFrame:
@@ -139,14 +142,24 @@ def work_item_status_alerts(spark: SparkSession, data_dir: str,
     message with all numbered lines (none without lines), and appends every
     new (item_id, updated_at) pair to the warehouse's history table. Running
     it again for the same ``as_of`` records and appends nothing new.
+
+    The poll's rows are parsed once and stored under this run's partition;
+    the changes, the message and the history appends all read that table.
     """
     store = store or TableStore(spark, warehouse_root(spark))
-    lines = tr.alert_lines(_changes(spark, data_dir, as_of))
+    history = _history(spark, data_dir)
+    cur = ts_literal(cursor_at(history, as_of))
+    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    polled = tr.modified_since(_normalized(spark, data_dir), cur, as_of)
+    store.append_run(polled.withColumn("poll_run", F.lit(run)), POLL_ROWS, "poll_run")
+    stored = store.read(POLL_ROWS)
+    new = (stored.where(F.col("poll_run") == run).drop("poll_run") if stored is not None
+           else polled.limit(0))
+    lines = tr.alert_lines(tr.status_changes(new, tr.latest_status(history)))
     message = tr.alert_message(lines, as_of)
     write_outbox(store, to_outbox(message, kind="status_alert", channel="work_items",
                                   as_of=as_of, body="message"))
-    fresh = history_new_rows(spark, data_dir, as_of)
-    cur = ts_literal(cursor_at(_history(spark, data_dir), as_of))
+    fresh = tr.new_history_rows(new, history.where(F.col("updated_at") >= cur))
     store.append_new(fresh, HISTORY, ["item_id", "updated_at"],
                      existing_filter=F.col("updated_at") >= cur)
     return lines.select("line_no", "item_id", "item_name", "topic", "status", "rollout_flag",
