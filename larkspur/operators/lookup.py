@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex
 from larkspur.functions.dates import ts_literal
 from larkspur.functions.json import ascii_json, field, is_object, variant_text
+from larkspur.operators.sequence import number_rows
 
 SNAPSHOT_COLUMNS = ["group_id", "entity_id", "entity_uuid", "created_at", "updated_at",
                     "tenant_id", "lookup_type", "lookup_key"]
@@ -286,5 +287,11 @@ def daily_health(outcomes: DataFrame, threshold: float = OUTAGE_THRESHOLD,
 
 
 def take_page(df: DataFrame, order_by: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows in the given order (a top-k, not a full sort)."""
-    return df.orderBy(*order_by).limit(n)
+    """The first ``n`` rows in the given order.
+
+    Rows are numbered by a range-partitioned sort (``number_rows``) and those
+    numbered up to ``n`` are kept. A top-k (``orderBy().limit(n)``) would merge
+    up to ``n`` rows from every partition in one task.
+    """
+    return number_rows(df, order_by, "_page_pos").where(F.col("_page_pos") <= n) \
+        .drop("_page_pos")
