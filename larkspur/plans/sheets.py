@@ -125,9 +125,10 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         name: str = "reference_snapshot") -> DataFrame:
-    """Export the loaded snapshot as CSV files and return them read back."""
+    """Export the snapshot a load at ``as_of`` produces as CSV files (replacing
+    an earlier export of the same name) and return them read back."""
     root = warehouse_root(spark)
-    snapshot = sheet_snapshot_load(spark, data_dir, as_of)
+    snapshot = snapshot_rows(_conformed(spark, data_dir, as_of))
     folder = f"{root}/exports/{name}"
     export_csv(snapshot, folder)
     return read_csv_export(spark, folder, SNAPSHOT_COLUMNS)
