@@ -15,8 +15,7 @@ from larkspur.operators import tracking as tr
 from larkspur.plans import tracking as tracking_jobs
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
-from larkspur.functions.dates import ts_literal
-from larkspur.sinks.outbox import OUTBOX, to_outbox, write_outbox
+from larkspur.sinks.outbox import to_outbox, write_outbox
 from larkspur.sinks.tables import TableStore
 from larkspur.sources.tables import read_table
 
@@ -39,13 +38,21 @@ def run_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> Data
     return monitor.unionByName(status).unionByName(digest).unionByName(outage)
 
 
+RUN_MESSAGES = "run_messages"
+
+
 def outbox_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     store: TableStore | None = None) -> DataFrame:
-    """Record the run's messages (empty ones skipped, recorded ones not
-    recorded again) and return the outbox rows stamped with this run."""
+    """Render the run's messages once, keep them under this run's partition,
+    record in the outbox those whose key it lacks (empty ones never get
+    there), and return the run's messages."""
     store = store or TableStore(spark, warehouse_root(spark))
-    write_outbox(store, run_messages(spark, data_dir, as_of))
-    recorded = store.read(OUTBOX)
-    if recorded is None:
-        return run_messages(spark, data_dir, as_of).limit(0)
-    return recorded.where(F.col("created_at") == ts_literal(as_of))
+    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    messages = run_messages(spark, data_dir, as_of)
+    store.append_run(messages.withColumn("outbox_run", F.lit(run)), RUN_MESSAGES, "outbox_run")
+    stored = store.read(RUN_MESSAGES)
+    if stored is None:
+        return messages.limit(0)
+    rendered = stored.where(F.col("outbox_run") == run).drop("outbox_run")
+    write_outbox(store, rendered)
+    return rendered
