@@ -134,3 +134,33 @@ def test_restart_neither_loses_nor_repeats(spark, small_dir, kind):
     a = rows_of_spark(read_sink(spark, whole, schema_out))
     b = rows_of_spark(read_sink(spark, target, schema_out))
     assert a == b and len(a) > 0
+
+
+def test_late_version_is_dropped_after_restart(spark, small_dir):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="larkspur-late-")
+    schema = read_table(spark, small_dir, "source_events").schema
+    t = dt.datetime(2025, 2, 20, 12, 0)
+
+    def event(eid, updated):
+        return (eid, 1001, 1, 7, 1.0, "ms", 1, updated - dt.timedelta(minutes=5), updated)
+
+    batches = [[event(1, t), event(2, t + dt.timedelta(minutes=30))],
+               [event(3, t - dt.timedelta(hours=3)), event(4, t + dt.timedelta(hours=1)),
+                event(2, t + dt.timedelta(minutes=30))]]
+    watched = f"{work}/in"
+    os.makedirs(watched)
+    target = StreamTarget(f"{work}/sink", f"{work}/ck")
+    sources = read_table(spark, small_dir, "dim_source")
+    cats = read_table(spark, small_dir, "dim_category")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/tmp-{i}")
+        part = [f for f in os.listdir(f"{work}/tmp-{i}") if f.endswith(".parquet")][0]
+        os.replace(f"{work}/tmp-{i}/{part}", f"{watched}/part-{i:03d}.parquet")
+        stream = staged_load.staged_load_stream(_stream_of(spark, schema, watched), sources, cats)
+        run_available(stream, target)
+    got = sorted(r.event_id for r in read_sink(spark, target, staged_load.OUTPUT_SCHEMA).collect())
+    # Event 3 is three hours behind the newest change of the first batch and
+    # is dropped; the repeat of event 2 is kept once.
+    assert got == [1, 2, 4]
