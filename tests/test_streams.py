@@ -164,3 +164,62 @@ def test_late_version_is_dropped_after_restart(spark, small_dir):
     # Event 3 is three hours behind the newest change of the first batch and
     # is dropped; the repeat of event 2 is kept once.
     assert got == [1, 2, 4]
+
+
+def _feed(spark, schema, work, batches, build):
+    """Write each batch as a new file of a watched folder and run the stream
+    after each one, restarting from the same checkpoint."""
+    watched = f"{work}/in"
+    os.makedirs(watched)
+    target = StreamTarget(f"{work}/sink", f"{work}/ck")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{work}/tmp-{i}")
+        part = [f for f in os.listdir(f"{work}/tmp-{i}") if f.endswith(".parquet")][0]
+        os.replace(f"{work}/tmp-{i}/{part}", f"{watched}/part-{i:03d}.parquet")
+        run_available(build(_stream_of(spark, schema, watched)), target)
+    return target
+
+
+def test_monitor_ignores_rows_for_emitted_hours(spark, small_dir):
+    import datetime as dt
+
+    schema = read_table(spark, small_dir, "source_events").schema
+    day = dt.datetime(2025, 2, 20)
+
+    def event(eid, hh, mm, status=1):
+        t = day.replace(hour=hh, minute=mm)
+        return (eid, 1001, 1, 7, 1.0, "ms", status, t, t)
+
+    batches = [[event(1, 10, 10), event(2, 11, 30)],
+               [event(3, 10, 20), event(4, 12, 10, status=2)]]
+    dictionary = read_table(spark, small_dir, "source_dictionary")
+    target = _feed(spark, schema, tempfile.mkdtemp(prefix="larkspur-mon-"), batches,
+                   lambda s: monitor.hourly_monitor_stream(s, dictionary))
+    got = {r.hour_start.hour: (r.cnt_total, r.cnt_success)
+           for r in read_sink(spark, target, monitor.OUTPUT_SCHEMA).collect()}
+    # Hour 10 closed with the first batch (watermark 11:26), so event 3 is
+    # ignored; hour 11 closes once the second batch moves the watermark to 12:06.
+    assert got == {10: (1, 1), 11: (1, 1)}
+
+
+def test_status_state_survives_restart(spark, small_dir):
+    import datetime as dt
+
+    from larkspur.streaming import status
+
+    obs_schema = ("item_id bigint, updated_at timestamp, status string, captured_at timestamp, "
+                  "page_no int, item_pos int")
+    t = dt.datetime(2025, 2, 20, 9)
+    h = dt.timedelta(hours=1)
+    latest = spark.createDataFrame([(1, "Ready", t - 5 * h)],
+                                   "item_id bigint, status string, updated_at timestamp")
+    batches = [[(1, t, "Ready", t, 1, 0), (2, t, "Blocked", t, 1, 1)],
+               [(1, t + h, "In Progress", t + h, 1, 0), (1, t - h, "Blocked", t + h, 1, 1),
+                (2, t + h, "Blocked", t + h, 1, 2), (2, t + 2 * h, None, t + h, 1, 3)]]
+    target = _feed(spark, obs_schema, tempfile.mkdtemp(prefix="larkspur-state-"), batches,
+                   lambda s: status.status_change_stream(s, latest))
+    got = sorted((r.item_id, r.updated_at, r.status, r.previous_status)
+                 for r in read_sink(spark, target, status.OUTPUT_SCHEMA).collect())
+    assert got == [(1, t + h, "In Progress", "Ready"),
+                   (2, t, "Blocked", None),
+                   (2, t + 2 * h, None, "Blocked")]
