@@ -104,8 +104,8 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                         store: TableStore | None = None) -> DataFrame:
     """Validate, admit, deduplicate, repair and append one stamped snapshot.
 
-    The issue report is written first (one part per kind, replacing the
-    previous report); the snapshot is appended under its ``snapshot_dt``, so
+    The issue report is written first (one part per kind, published as the
+    report's new version); the snapshot is appended under its ``snapshot_dt``, so
     a retry of the same run replaces it. When no file can be loaded the job
     fails after writing the report.
     """
@@ -114,7 +114,8 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
     verdicts = verdicted.select(*sh.VERDICT_COLUMNS)
     conformed = sh.conform_rows(verdicted, as_of)
     report = sh.issue_report(verdicts, sh.duplicate_rows(conformed))
-    report.write.mode("overwrite").partitionBy("kind").parquet(store.path(ISSUES))
+    store.publish(report, ISSUES,
+                  write=lambda df, folder: df.write.partitionBy("kind").parquet(folder))
     if verdicts.where(F.col("verdict").isin("good", "warning")).limit(1).count() == 0:
         raise NoLoadableFiles("no spreadsheet passed validation; see the issue report")
     run = sh.snapshot_time(as_of).strftime("%Y%m%dT%H%M%SZ")
@@ -125,10 +126,14 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         name: str = "reference_snapshot") -> DataFrame:
-    """Export the snapshot a load at ``as_of`` produces as CSV files (replacing
-    an earlier export of the same name) and return them read back."""
-    root = warehouse_root(spark)
+    """Export the snapshot a load at ``as_of`` produces as CSV files and
+    return them read back.
+
+    Each export is a new version of ``exports/<name>`` recorded in its version
+    log, so it replaces the earlier export for every reader without deleting
+    it while someone may still be copying it.
+    """
+    exports = TableStore(spark, f"{warehouse_root(spark)}/exports")
     snapshot = snapshot_rows(_conformed(spark, data_dir, as_of))
-    folder = f"{root}/exports/{name}"
-    export_csv(snapshot, folder)
-    return read_csv_export(spark, folder, SNAPSHOT_COLUMNS)
+    version = exports.publish(snapshot, name, write=export_csv)
+    return read_csv_export(spark, exports.version_path(name, version), SNAPSHOT_COLUMNS)

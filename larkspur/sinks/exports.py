@@ -21,8 +21,8 @@ CSV_OPTIONS = {
 def export_csv(df: DataFrame, folder: str) -> None:
     """UTF-8 CSV with one header line, fields quoted only when they hold a
     comma, quote or line break (inner quotes doubled), values untrimmed and
-    NULL as an empty field. Replaces an earlier export in ``folder``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    NULL as an empty field, written to a new folder."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def read_csv_export(spark: SparkSession, folder: str, columns: list[str]) -> Dat
 
 
 def export_json_records(df: DataFrame, folder: str) -> None:
-    """One JSON object per line: NULLs kept, ISO timestamps without zone at
-    millisecond precision."""
-    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+    """One JSON object per line, written to a new folder: NULLs kept, ISO
+    timestamps without zone at millisecond precision."""
+    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSS").json(folder))

@@ -72,14 +72,25 @@ class TableStore:
             fresh = df.join(existing.select(*key).distinct(), key, "left_anti")
         self.append(fresh, name, partition_by)
 
-    def publish(self, df: DataFrame, name: str) -> str:
-        """Replace the table in one step: write a new version, then record it."""
+    def publish(self, df: DataFrame, name: str, write=None) -> str:
+        """Replace the table in one step: write a new version, then record it.
+
+        ``write(df, folder)`` writes the version (Parquet by default; exports
+        pass their own format). Earlier versions are left in place.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{VERSION_COLUMN}={version}")
+        folder = self.version_path(name, version)
+        if write is None:
+            df.write.mode("errorifexists").parquet(folder)
+        else:
+            write(df, folder)
         log = self.spark.createDataFrame([(version,)], f"{VERSION_COLUMN} string")
         log.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{VERSION_LOG}")
         return version
 
+    def version_path(self, name: str, version: str) -> str:
+        return f"{self.path(name)}/{VERSION_COLUMN}={version}"
+
     def current_version(self, name: str) -> str | None:
         try:
             log = self.spark.read.parquet(f"{self.path(name)}/{VERSION_LOG}")
@@ -93,16 +104,17 @@ class TableStore:
         version = self.current_version(name)
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.path(name)}/{VERSION_COLUMN}={version}")
+        return self.spark.read.parquet(self.version_path(name, version))
+
 
+def write_table(df: DataFrame, path: str, batch_size: int = 1_000_000) -> bool:
+    """Append ``df`` in files of at most ``batch_size`` rows. Empty input
+    writes nothing. Returns whether anything was written.
 
-def write_table(df: DataFrame, path: str, batch_size: int = 1_000_000,
-                truncate: bool = False) -> bool:
-    """Append ``df`` in files of at most ``batch_size`` rows, optionally
-    replacing the table's rows first. Empty input does nothing, not even the
-    truncate. Returns whether anything was written."""
+    To replace a table's rows use ``TableStore.publish``, which writes a new
+    version instead of deleting the old files first.
+    """
     if df.isEmpty():
         return False
-    (df.write.mode("overwrite" if truncate else "append")
-     .option("maxRecordsPerFile", batch_size).parquet(path))
+    df.write.mode("append").option("maxRecordsPerFile", batch_size).parquet(path)
     return True

@@ -69,7 +69,7 @@ def test_one_row_per_key_after_dedup_and_it_is_the_last(spark, rows):
 def test_empty_write_leaves_target_untouched(spark, scratch):
     path = f"{scratch}/k1-target"
     spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(path)
-    assert write_table(spark.createDataFrame([], "x int"), path, truncate=True) is False
+    assert write_table(spark.createDataFrame([], "x int"), path) is False
     assert spark.read.parquet(path).count() == 1
     assert write_table(spark.createDataFrame([(2,), (3,)], "x int"), path, batch_size=1)
     assert spark.read.parquet(path).count() == 3

@@ -152,4 +152,4 @@ def test_no_loadable_file_fails_after_report(spark, scratch):
     store = TableStore(spark, f"{scratch}/bad-load")
     with pytest.raises(plans.NoLoadableFiles):
         plans.sheet_snapshot_load(spark, folder, AS_OF, store=store)
-    assert store.read(plans.ISSUES).count() == 1
+    assert store.read_current(plans.ISSUES).count() == 1
