@@ -74,7 +74,8 @@ ALERTS = "monitor_alerts"
 
 def hourly_source_monitor(spark: SparkSession, data_dir: str,
                           as_of: dt.datetime | None = None,
-                          store: TableStore | None = None) -> DataFrame:
+                          store: TableStore | None = None,
+                          sources: DataFrame | None = None) -> DataFrame:
     """Alert on critical, low and silent source-hours and record the messages.
 
     With ``as_of`` only the previous hour is checked (the scheduled run);
@@ -82,8 +83,12 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     warehouse's alert log (one partition per run, replaced on a retry); the
     outbox messages and the returned rows are read from there, so the alerts
     are computed once. Rerunning with the same ``as_of`` records nothing new.
+
+    ``sources`` (a ``source_id`` column) is the list of sources a scheduled run
+    checks for silence; by default it is every source of the log.
     """
-    alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of)
+    alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of,
+                                sources=sources)
     store = store or TableStore(spark, warehouse_root(spark))
     run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ") if as_of else "all_hours"
     store.append_run(alerts.withColumn("monitor_run", F.lit(run)), ALERTS, "monitor_run")

@@ -104,3 +104,15 @@ def test_approx_metrics_on_large_hours(spark):
     assert abs(got[7].approx_total - 50000) / 50000 <= 0.05
     assert got[7].cnt_success == 120000
     assert got[8].approx_total == 80
+
+
+def test_scheduled_monitor_with_given_sources(spark, small_dir, scratch):
+    from larkspur.sinks.tables import TableStore
+    as_of = dt.datetime(2025, 2, 24, 9, 4, tzinfo=dt.timezone.utc)
+    default = plans.hourly_source_monitor(spark, small_dir, as_of,
+                                          store=TableStore(spark, f"{scratch}/mon-default"))
+    listed = spark.read.parquet(f"{small_dir}/source_events.parquet").select("source_id").distinct()
+    given = plans.hourly_source_monitor(spark, small_dir, as_of,
+                                        store=TableStore(spark, f"{scratch}/mon-given"),
+                                        sources=listed)
+    assert sorted(map(tuple, default.collect())) == sorted(map(tuple, given.collect()))
