@@ -39,3 +39,16 @@ def test_tracker_parsing_is_one_map_in_pandas(spark, small_dir):
     plan = plan_of(tracking.normalized_tracker_items(spark, small_dir))
     assert plan.count("MapInPandas") == 1
     assert "Exchange" not in plan
+
+
+def test_page_has_no_single_task_top_k(spark, small_dir):
+    plan = plan_of(lookup.pending_page(spark, small_dir))
+    assert "TakeOrdered" not in plan and "rangepartitioning" in plan
+
+
+def test_sheet_jobs_have_no_nested_loop_joins(spark, small_dir):
+    from larkspur.plans import sheets
+    for job in (sheets.sheet_issue_report, sheets.conformed_sheet_rows,
+                sheets.sheet_file_verdicts):
+        plan = plan_of(job(spark, small_dir))
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
