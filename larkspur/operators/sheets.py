@@ -18,7 +18,7 @@ from larkspur.functions.text import blank_to_null, is_blank, key_is_broken, repa
 from larkspur.operators.warehouse import latest_per_key
 
 # Header rename map, applied to stripped header text (case-sensitive); in the
-# order of the reference table's columns.
+# order of the snapshot table's columns.
 RENAME = {
     "ID": "record_id", "Name": "record_name", "Category": "category", "Type": "type",
     "Group": "group_name", "Segment": "segment", "Region": "region", "Channel": "channel",

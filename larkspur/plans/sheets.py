@@ -92,7 +92,7 @@ def sheet_issue_report(spark: SparkSession, data_dir: str,
 
 def snapshot_rows(conformed: DataFrame, repair_first: bool = False) -> DataFrame:
     """Deduplicate, then repair keys (or the other way round when
-    ``repair_first``), in the reference table's columns."""
+    ``repair_first``), in the snapshot table's columns."""
     if repair_first:
         fixed = sh.repair_keys(conformed).withColumn(sh.KEY, F.col("new_record_id"))
         return sh.keep_last(fixed.select(*conformed.columns)).select(*SNAPSHOT_COLUMNS)
