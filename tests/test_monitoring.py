@@ -116,3 +116,16 @@ def test_scheduled_monitor_with_given_sources(spark, small_dir, scratch):
                                         store=TableStore(spark, f"{scratch}/mon-given"),
                                         sources=listed)
     assert sorted(map(tuple, default.collect())) == sorted(map(tuple, given.collect()))
+
+
+def test_all_hours_alerts_are_stamped_with_their_hour_end(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from larkspur.sinks.tables import TableStore
+    store = TableStore(spark, f"{scratch}/mon-all-hours")
+    alerts = plans.hourly_source_monitor(spark, small_dir, store=store)
+    n = alerts.count()
+    outbox = store.read("outbox")
+    assert outbox.count() == n
+    ends = {r[0] for r in alerts.select(F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).collect()}
+    assert {r.created_at for r in outbox.select("created_at").collect()} <= ends
