@@ -31,7 +31,7 @@ from larkspur.sources import read_table
 WORDS = 5
 PERCENT = 75
 BLOCK_DOCUMENTS = 1_000
-SLICE_CHARACTERS = 8_000_000
+SLICE_CHARACTERS = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,61 +54,74 @@ def least_shared(size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return -(-size * percent // 100)
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The lower six bytes of each number."""
+    return hashes.astype("<u8").view("uint8").reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 6, 8), "uint8")
+    whole[:, :6] = np.frombuffer(data, "uint8").reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
 def _fragments(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
-    """Cut each slice of documents by hash range: its shingles, and the documents they are of."""
+    """Cut each slice of documents by hash range: its shingles, and the documents they are of.
+
+    A first row with a negative fragment lists the slice's documents. Within a
+    fragment, shingles are told apart by the 48 bits after those that name it.
+    """
     task, serial = TaskContext.get().partitionId(), 0
     for batch in batches:
         ends = np.cumsum([len(t or "") for t in batch["text"]]) // SLICE_CHARACTERS
         for _, own in batch.groupby(ends, sort=True):
             sets = [shingles(text) for text in own["text"]]
             sizes = np.array([len(s) for s in sets])
+            head = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], "uint64")
             every = np.concatenate(sets)
+            del sets
             order = np.argsort(every, kind="stable")
-            every, owner = every[order], np.repeat(np.arange(len(sets), dtype="uint16"), sizes)[order]
+            every, owner = every[order], np.repeat(np.arange(len(sizes), dtype="uint16"), sizes)[order]
             cuts = np.searchsorted(every >> np.uint64(64 - bits), np.arange(1, 2 ** bits))
+            every = (every << np.uint64(bits)) >> np.uint64(16)
             name = (task << 32) + serial
             serial += 1
-            head = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], "uint64")
-            yield pd.DataFrame({"fragment": [-1], "slice": [name], "hashes": [head.tobytes()],
-                                "owners": [own["id"].to_numpy("int64").tobytes()],
-                                "shared_by": [sizes.astype("int64").tobytes()]})
-            parts = [(n, h.tobytes(), o.tobytes()) for n, (h, o) in
-                     enumerate(zip(np.split(every, cuts), np.split(owner, cuts))) if len(h)]
-            yield pd.DataFrame({"fragment": [p[0] for p in parts], "slice": name, "hashes": [p[1] for p in parts],
-                                "owners": [p[2] for p in parts], "shared_by": None})
+            parts = [(-1 - name, head.tobytes(), own["id"].to_numpy("int64").tobytes(),
+                      sizes.astype("int64").tobytes())]
+            parts += [(n, _pack(h), o.tobytes(), None) for n, (h, o) in
+                      enumerate(zip(np.split(every, cuts), np.split(owner, cuts))) if len(h)]
+            yield pd.DataFrame(parts, columns=["fragment", "hashes", "owners", "shared_by"]).assign(slice=name)
 
 
 def _count_fragment(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one hash range, the shingles that several documents have, with their number."""
-    every = np.concatenate([np.frombuffer(h, "uint64") for h in rows["hashes"]])
-    _, place, count = np.unique(every, return_inverse=True, return_counts=True)
-    count, start, kept = count[place].astype("uint32"), 0, []
-    for h, o in zip(rows["hashes"], rows["owners"]):
-        own = count[start:start + len(h) // 8]
-        start += len(own)
-        kept.append([np.frombuffer(h, "uint64")[own > 1].tobytes(),
-                     np.frombuffer(o, "uint16")[own > 1].tobytes(), own[own > 1].tobytes()])
+    if rows["fragment"].iloc[0] < 0:
+        return rows
+    each = [_unpack(h) for h in rows["hashes"]]
+    _, place, count = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
+    count = np.split(np.minimum(count, 65_535).astype("uint16")[place], np.cumsum([len(h) for h in each])[:-1])
+    kept = [(_pack(h[n > 1]), np.frombuffer(o, "uint16")[n > 1].tobytes(), n[n > 1].tobytes())
+            for h, o, n in zip(each, rows["owners"], count)]
     rows[["hashes", "owners", "shared_by"]] = pd.DataFrame(kept, index=rows.index)
     return rows
 
 
 def _gather_slice(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """A row for each document of a slice; those with enough shared shingles keep them."""
-    head = rows[rows["fragment"] == -1].iloc[0]
+    """A row for each document of a slice. Those with enough shared shingles keep them,
+    rarest first, and ``reach`` tells how many of them a partner must share one of."""
+    listed = rows["fragment"] < 0
+    head, rest = rows[listed].iloc[0], rows[~listed]
     ids, sizes = np.frombuffer(head["owners"], "int64"), np.frombuffer(head["shared_by"], "int64")
-    rest = rows[rows["fragment"] >= 0]
-    every, owner, count = (np.frombuffer(b"".join(rest[c]), t) for c, t in
-                           (("hashes", "uint64"), ("owners", "uint16"), ("shared_by", "uint32")))
-    order = np.lexsort((every, count, owner))
+    every = _unpack(b"".join(rest["hashes"])).view("int64") | (
+        np.repeat(rest["fragment"].to_numpy("int64"), rest["owners"].map(len) // 2) << 48)
+    owner, count = (np.frombuffer(b"".join(rest[c]), "uint16") for c in ("owners", "shared_by"))
     shared = np.bincount(owner, minlength=len(ids))
-    own = np.split(every[order].view("int64"), np.cumsum(shared)[:-1])
-    # Of a set's rarest-first order, the part that a partner must reach into.
-    reach = shared - least_shared(sizes, percent) + 1
-    stays = (reach > 0) & (sizes > 0)
+    reach = np.where(sizes > 0, shared - least_shared(sizes, percent) + 1, 0)
+    order = np.lexsort((every, count, owner))
+    own = np.split(every[order], np.cumsum(shared)[:-1])
     return pd.DataFrame({
         "id": ids, "size": sizes, "same": np.frombuffer(head["hashes"], "int64"),
-        "shared": [s if k else None for s, k in zip(own, stays)],
-        "rarest": [s[:r] if k else None for s, r, k in zip(own, reach, stays)]})
+        "reach": np.maximum(reach, 0), "shared": [s if r > 0 else None for s, r in zip(own, reach)]})
 
 
 def _links_in_block(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -143,26 +156,30 @@ def near_duplicates(df: DataFrame, *, key: str = "doc_id", text: str = "text",
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(4, (4 * parts - 1).bit_length())
-    layout = "fragment int, slice long, hashes binary, owners binary, shared_by binary"
-    cut = stored(df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-                 .mapInPandas(lambda b: _fragments(b, bits), layout), "fragments")
-    counted = cut.where("fragment >= 0").groupBy("fragment").applyInPandas(_count_fragment, layout)
-    sets = stored(cut.where("fragment = -1").union(counted).groupBy("slice").applyInPandas(
-        lambda rows: _gather_slice(rows, percent),
-        "id long, size long, same long, shared array<long>, rarest array<long>"), "shingle-sets")
-
-    classes = sets.where("size > 0").groupBy("same", "size").agg(F.min("id").alias("first"))
-    lone = sets.where("shared IS NOT NULL").join(
-        classes.select(F.col("first").alias("id"), "same", "size"), ["id", "same", "size"], "left_semi") \
-        .dropDuplicates(["id", "same"])
-    rare = lone.select("id", F.explode("rarest").alias("shingle"))
+    layout = "fragment long, slice long, hashes binary, owners binary, shared_by binary"
+    sets = stored(
+        df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+        .mapInPandas(lambda batches: _fragments(batches, bits), layout)
+        .groupBy("fragment").applyInPandas(_count_fragment, layout)
+        .groupBy("slice").applyInPandas(lambda rows: _gather_slice(rows, percent),
+                                        "id long, size long, same long, reach int, shared array<long>"),
+        "shingle-sets")
+
+    classes = sets.where("size > 0").groupBy("same", "size").agg(
+        F.min("id").alias("first"), F.max("reach").alias("reach"))
+    compared = classes.where("reach > 0").select(F.col("first").alias("id"), "same", "size")
+    rare = sets.select("id", "same", "size", F.slice("shared", 1, F.col("reach")).alias("rarest")).where(
+        "reach > 0").join(compared, ["id", "same", "size"], "left_semi").select(
+        "id", F.explode("rarest").alias("shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     cells = stored(components(rare.join(hubs, "shingle").select(F.col("id").alias("a"), F.col("hub").alias("b"))),
                    "cells")
     sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = (lone.join(cells.withColumnRenamed("node", "id"), "id").join(sizes, "component")
-           .withColumn("block", block)
+    places = (compared.join(cells.withColumnRenamed("node", "id"), "id").join(sizes, "component")
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .select("id", "same", "size", "component", "block", "blocks"))
+    met = (sets.where("reach > 0").drop("reach").join(places, ["id", "same", "size"])
+           .dropDuplicates(["id", "same"])
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("id", "size", "shared", "component", F.least("block", "other").alias("one"),
                    F.greatest("block", "other").alias("two"))

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 LONGEST_REMEMBERED = 100
 
 
@@ -43,8 +43,8 @@ class PieceMemory:
         if len(self.known) + len(missing) > REMEMBERED_PIECES:
             self.known.clear()
             missing = list(set(pieces))
-        for start in range(0, len(missing), 10_000):
-            some = missing[start:start + 10_000]
+        for start in range(0, len(missing), 2_000):
+            some = missing[start:start + 2_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.known.update(zip(some, (self.of_ids(e.ids) for e in encoded)))
         known = self.known
@@ -53,7 +53,7 @@ class PieceMemory:
         return known
 
 
-def in_portions(texts: Iterable[str], characters: int = 2_000_000) -> Iterable[list[str]]:
+def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about so many characters, at least one text each."""
     portion, size = [], 0
     for text in texts:

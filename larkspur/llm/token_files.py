@@ -75,11 +75,10 @@ def write_tokens(df: DataFrame, model: str, folder: str, *, key: str = "doc_id",
         compress = _codec(dictionary)[0].compress
         end = np.array([end_id], IDS).tobytes()
         for batch in batches:
-            ids = [own + end for own in encode_texts(model, batch["text"])]
+            packed = [(len(ids) // 4 + 1, compress(ids + end)) for ids in encode_texts(model, batch["text"])]
             yield pd.DataFrame({
                 "part": np.searchsorted(bounds, batch["key"].to_numpy("int64")).astype("int32"),
-                "key": batch["key"], "tokens": [len(own) // 4 for own in ids],
-                "data": [compress(own) for own in ids]})
+                "key": batch["key"], "tokens": [n for n, _ in packed], "data": [data for _, data in packed]})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, rows, size = None, 0, [], 0
