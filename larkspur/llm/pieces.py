@@ -1,25 +1,30 @@
 """Cut texts where a tokenizer always starts a new word, and remember each piece's tokens.
 
-Byte-level and word-level BPE split a text into words before they merge anything,
-and always between visible text and white space that follows it. Texts cut there
-can be encoded piece by piece, and most pieces come again and again.
+Byte-level and word-level BPE split a text into words before they merge anything, and
+always between visible text and white space after it, and between letters and marks
+after them. Texts cut there can be encoded piece by piece, and most pieces come again
+and again.
 """
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 import re
 from collections.abc import Callable, Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# Unicode characters with the White_Space property.
+# Unicode characters with the White_Space property, and the letters of Latin scripts.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+# Words end before white space, and a run of letters before ASCII marks and digits;
+# not before "|", so that added tokens like <|endoftext|> stay whole.
+cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}{LATIN}]*[{LATIN}]+(?=[!-@\\[-`{{}}~{WHITE_SPACE}]|\\Z)"
+                 f"|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 400_000
 LONGEST_REMEMBERED = 100
 
 
@@ -30,27 +35,36 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class PieceMemory:
-    """What the tokenizer makes of each piece, kept for a bounded number of pieces."""
+    """What the tokenizer makes of each piece, kept for a bounded number of pieces.
+
+    Pieces seen lately stay: when the newer half is full, it replaces the older half.
+    """
 
     def __init__(self, model: str, of_ids: Callable):
         self.tokenizer = Tokenizer.from_str(model)
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            if cut(token.content) != [token.content]:
+                raise ValueError(f"texts can't be cut safely around the added token {token.content!r}")
         self.of_ids = of_ids
-        self.known: dict[str, object] = {}
+        self.newer: dict[str, object] = {}
+        self.older: dict[str, object] = {}
 
     def learn(self, pieces: Iterable[str]) -> dict[str, object]:
         """A mapping that holds all ``pieces``; valid until the next call."""
-        missing = list(set(pieces).difference(self.known))
-        if len(self.known) + len(missing) > REMEMBERED_PIECES:
-            self.known.clear()
-            missing = list(set(pieces))
+        if len(self.newer) > REMEMBERED_PIECES // 2:
+            self.older = {p: v for p, v in self.newer.items() if len(p) <= LONGEST_REMEMBERED}
+            self.newer = {}
+        missing = []
+        for piece in set(pieces).difference(self.newer):
+            if piece in self.older:
+                self.newer[piece] = self.older[piece]
+            else:
+                missing.append(piece)
         for start in range(0, len(missing), 2_000):
             some = missing[start:start + 2_000]
             encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (self.of_ids(e.ids) for e in encoded)))
-        known = self.known
-        if any(len(piece) > LONGEST_REMEMBERED for piece in missing):
-            self.known = {p: v for p, v in known.items() if len(p) <= LONGEST_REMEMBERED}
-        return known
+            self.newer.update(zip(some, (self.of_ids(e.ids) for e in encoded)))
+        return self.newer
 
 
 def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[list[str]]:
@@ -68,11 +82,11 @@ def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[l
 
 @functools.cache
 def id_memory(model: str) -> PieceMemory:
-    return PieceMemory(model, lambda ids: np.array(ids, "<u4").tobytes())
+    return PieceMemory(model, lambda ids: array.array("I", ids).tobytes())
 
 
 def encode_texts(model: str, texts: Iterable[str]) -> Iterable[bytes]:
-    """The token ids of each text as little-endian unsigned 32-bit integers."""
+    """The token ids of each text as unsigned 32-bit integers."""
     memory = id_memory(model)
     for portion in in_portions(texts):
         pieces = [cut(text) for text in portion]

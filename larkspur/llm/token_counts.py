@@ -1,7 +1,7 @@
 """Count the tokens of texts with a transducer that is compiled from a tokenizer.
 
 The transducer reads a text character by character. Its state is the word read so
-far (white space, then visible text). The transition that ends a word is annotated
+far (white space, then letters or marks). The transition that ends a word is annotated
 with the number of tokens that the word gives; it is compiled from the tokenizer
 when it is first taken, and a bounded number of them is kept.
 

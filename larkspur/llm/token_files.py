@@ -27,15 +27,15 @@ from larkspur.sources import read_table
 
 END_ID = 2
 IDS = "<u4"
-DICTIONARY_BYTES = 64 * 1024
-TRAINING_DOCUMENTS = 2_000
+DICTIONARY_BYTES = 32 * 1024
+TRAINING_DOCUMENTS = 500
 BLOCK_BYTES = 4 * 1024 * 1024
 BLOCK = ("part int, block int, keys array<long>, offsets array<long>, tokens long, "
          "dictionary string, payload binary")
 
 
 def train_dictionary(df: DataFrame, model: str, text: str = "text") -> bytes:
-    """A zstandard dictionary from the ids of at most 2,000 documents.
+    """A zstandard dictionary from the ids of at most 500 documents.
 
     It only affects the size of the files. Too few or too plain documents give no
     dictionary (no bytes), and blocks are then compressed without one.
@@ -112,7 +112,7 @@ def _block(part: int, block: int, rows: list, dictionary: str) -> pd.DataFrame:
 
 
 def _dictionaries(spark: SparkSession, folder: str) -> dict[str, bytes]:
-    """The table's dictionaries: one for each write, 64 KiB at most."""
+    """The table's dictionaries: one for each write, 32 KiB at most."""
     return {row.dictionary: bytes(row.content)
             for row in spark.read.parquet(f"{folder}/dictionaries").collect()}
 
