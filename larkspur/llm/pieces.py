@@ -24,7 +24,7 @@ LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}{LATIN}]*[{LATIN}]+(?=[!-@\\[-`{{}}~{WHITE_SPACE}]|\\Z)"
                  f"|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 LONGEST_REMEMBERED = 100
 
 
@@ -41,6 +41,8 @@ class PieceMemory:
     """
 
     def __init__(self, model: str, of_ids: Callable):
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(model)
         for token in self.tokenizer.get_added_tokens_decoder().values():
             if cut(token.content) != [token.content]:
