@@ -66,7 +66,8 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     ``changed_values`` counts the item's slot values that the document replaced. Missing
     texts contain nothing. Items of fewer than five words are ordinary phrases and never
     match; repeated items and rows without a key are taken once and not at all. An
-    item's windows are broadcast if there are at most a million, and shuffled otherwise.
+    item's windows are broadcast if there are at most a million, and shuffled otherwise; so
+    are the keys of the documents found.
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("item_text")) \
         .where("item IS NOT NULL").dropDuplicates(["item"])
@@ -80,13 +81,17 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     # Per item, where in the document it would begin, so that slots can be aligned.
     hits = stored(found.groupBy("key", "item", (F.col("place") - F.col("at")).alias("begin")).agg(
         F.collect_set("window").alias("windows")), "benchmark-hits")
-    enough = (hits.groupBy("key", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows"))))
+    enough = stored(hits.groupBy("key", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows"))))
                                               .alias("windows"))
-              .join(sizes, "item").where(F.col("windows") * 100 >= F.col("item_windows") * percent))
+                    .join(sizes, "item").where(F.col("windows") * 100 >= F.col("item_windows") * percent),
+                    "contained-items")
+    # Slots are only read from documents that have the windows.
+    keys = enough.select("key").distinct()
+    holders = rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_WINDOWS else keys, "key", "left_semi")
     began = hits.join(enough.select("key", "item"), ["key", "item"]).select("key", "item", "begin")
     filled = (began.join(_slots(items, "item", "item_text", "at", "was"), "item")
               .withColumn("place", F.col("begin") + F.col("at"))
-              .join(_slots(rows, "key", "text", "place", "became"), ["key", "place"])
+              .join(_slots(holders, "key", "text", "place", "became"), ["key", "place"])
               .where(F.substring("was", 1, 1) == F.substring("became", 1, 1))
               .groupBy("key", "item", "begin", "was").agg(F.collect_set("became").alias("became"))
               .groupBy("key", "item").agg(
