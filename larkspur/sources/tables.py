@@ -6,8 +6,6 @@ reader, so a job that needs two columns of a wide table reads only those.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,15 +30,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan: every new file of the table arrives as new rows.
 
-    The file source watches a folder, so the table's files are picked out of
-    the data folder by name (a table may be one file or a folder of parts).
+    The table may be one file or a folder of parts, in any store: the path is
+    given as a pattern that only it matches, which the file source resolves in
+    the table's own file system.
     """
     ensure_utc(spark)
     schema = table_schema(spark, data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(data_dir, name)
-    if "://" not in path and os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
