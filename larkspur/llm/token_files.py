@@ -158,9 +158,11 @@ def token_index(spark: SparkSession, folder: str, *, key: str = "doc_id") -> Dat
         "part", F.expr("sum(tokens) OVER (ORDER BY part) - tokens").alias("before_part"))
     starts = blocks.join(parts, "part").select("part", "block", (F.col("before_part") + F.expr(
         "sum(tokens) OVER (PARTITION BY part ORDER BY block) - tokens")).alias("before_block"))
-    return read_tokens(spark, folder).join(starts, ["part", "block"]).select(
-        F.col("key").alias(key), (F.col("before_block") + F.col("before")).alias("start"),
+    documents = read_tokens(spark, folder).select(
+        "part", "block", F.col("key").alias(key), "before",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    return documents.join(starts, ["part", "block"]).select(
+        key, (F.col("before_block") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
