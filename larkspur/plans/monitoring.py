@@ -100,6 +100,7 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     outbox_rows = to_outbox(written.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
                             kind="metric_alert", channel="monitoring", as_of=as_of,
                             body="message", subject="subject",
+                            about=F.concat_ws(" ", "kind", "source_id", "hour_start"),
                             created_at=None if as_of is not None else hour_end)
     write_outbox(store, outbox_rows)
     return written

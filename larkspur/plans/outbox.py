@@ -25,7 +25,8 @@ def run_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> Data
     t = lambda name: read_table(spark, data_dir, name)
     alerts = mon.monitor_alerts(t("source_events"), t("source_dictionary"), as_of)
     monitor = to_outbox(alerts.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
-                        "metric_alert", "monitoring", as_of, body="message", subject="subject")
+                        "metric_alert", "monitoring", as_of, body="message", subject="subject",
+                        about=F.concat_ws(" ", "kind", "source_id", "hour_start"))
     lines = tr.alert_lines(tracking_jobs._changes(spark, data_dir, as_of))
     status = to_outbox(tr.alert_message(lines, as_of), "status_alert", "work_items", as_of,
                        body="message")

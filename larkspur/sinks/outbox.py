@@ -1,8 +1,8 @@
 """The message outbox: every rendered alert, digest and report of a run.
 
 Messages are recorded, not sent; a delivery service reads the outbox. Each
-message has a deterministic key (a SHA-256 of its kind, channel, subject and
-body), and a message already recorded is never recorded again, so rerunning a
+message has a deterministic key (a SHA-256 of its kind, channel, subject,
+body and what it is about), and a message already recorded is never recorded again, so rerunning a
 job for the same ``as_of`` adds nothing.
 """
 
@@ -20,20 +20,23 @@ OUTBOX = "outbox"
 OUTBOX_COLUMNS = ["message_key", "kind", "channel", "subject", "body", "created_at"]
 
 
-def message_key(kind: Column, channel: Column, subject: Column, body: Column) -> Column:
+def message_key(kind: Column, channel: Column, subject: Column, body: Column,
+                about: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", F.coalesce(kind, F.lit("")),
                               F.coalesce(channel, F.lit("")),
                               F.coalesce(subject, F.lit("")),
-                              F.coalesce(body, F.lit(""))), 256)
+                              F.coalesce(body, F.lit("")), about), 256)
 
 
 def to_outbox(messages: DataFrame, kind: str, channel: str, as_of: dt.datetime | None,
               body: str = "body", subject: str | None = None,
-              created_at: Column | None = None) -> DataFrame:
+              created_at: Column | None = None,
+              about: Column | None = None) -> DataFrame:
     """Shape rendered messages as outbox rows; rows without text are skipped.
 
     ``created_at`` is ``as_of`` unless a column is given (e.g. the end of the
-    hour an alert is about, for runs over past hours).
+    hour an alert is about, for runs over past hours). ``about`` tells apart
+    messages that may read the same, such as those of two sources with one name.
     """
     subj = F.col(subject) if subject else F.lit(None).cast("string")
     stamp = created_at if created_at is not None else ts_literal(as_of)
@@ -41,9 +44,10 @@ def to_outbox(messages: DataFrame, kind: str, channel: str, as_of: dt.datetime |
             .where(F.col(body).isNotNull() & (F.col(body) != ""))
             .select(F.lit(kind).alias("kind"), F.lit(channel).alias("channel"),
                     subj.alias("subject"), F.col(body).alias("body"),
-                    stamp.alias("created_at")))
+                    stamp.alias("created_at"),
+                    (about if about is not None else F.lit("")).alias("_about")))
     return rows.select(message_key(F.col("kind"), F.col("channel"), F.col("subject"),
-                                   F.col("body")).alias("message_key"),
+                                   F.col("body"), F.col("_about")).alias("message_key"),
                        *[c for c in OUTBOX_COLUMNS if c != "message_key"])
 
 
