@@ -1,4 +1,4 @@
-"""JSON helpers: truthiness of parsed values, text of values, compact bodies."""
+"""JSON helpers: values as they were written, values with content, ASCII bodies."""
 
 from __future__ import annotations
 
@@ -6,31 +6,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def variant_type(v: Column) -> Column:
-    """Upper-case type name of a VARIANT value: OBJECT, ARRAY, STRING, ...;
-    ``NULL`` for a JSON null (which Spark reports as VOID)."""
-    name = F.regexp_extract(F.schema_of_variant(v), "^([A-Z]+)", 1)
-    return F.when(name == "VOID", F.lit("NULL")).otherwise(name)
+# A noncharacter, put before numbers, true and false when they are turned into strings.
+MARK = "\uffff"
+# From the end of the last match: anything but literals, with whole strings, then a literal.
+NEXT_LITERAL = (r'\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?\d[\d.eE+-]*+|true|false)')
+EMPTY_VALUE = rf"^({MARK}(false|-?0+(\.0*)?([eE].*)?)|\{{\s*\}}|\[\s*\]|)$"
 
 
-def is_object(v: Column) -> Column:
-    return v.isNotNull() & (variant_type(v) == "OBJECT")
+def mark_literals(text: Column) -> Column:
+    """JSON text with numbers, true and false as marked strings, so that parsing
+    into text columns keeps their digits and tells them from strings."""
+    return F.regexp_replace(text, NEXT_LITERAL, f'$1"{MARK}$2"')
 
 
-def field(obj: Column, name: str) -> Column:
-    """A field of a VARIANT object, as VARIANT (NULL when absent)."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
+def unmark(text: Column) -> Column:
+    """Undo ``mark_literals``, in whole JSON texts and in single parsed values."""
+    return F.replace(F.regexp_replace(text, f'"{MARK}([^"]*+)"', "$1"), F.lit(MARK), F.lit(""))
 
 
-def variant_text(v: Column, t: Column | None = None) -> Column:
-    """Text of a scalar as Python's ``str`` shows it: strings by content,
-    booleans as ``True``/``False``, numbers as written; other values as JSON."""
-    t = variant_type(v) if t is None else t
-    return (F.when(v.isNull() | (t == "NULL"), F.lit(None).cast("string"))
-            .when(t == "STRING", F.try_variant_get(v, "$", "string"))
-            .when(t == "BOOLEAN", F.when(F.to_json(v) == "true", F.lit("True"))
-                  .otherwise(F.lit("False")))
-            .otherwise(F.to_json(v)))
+def value_text(value: Column) -> Column:
+    """Text of a value parsed from marked JSON: strings by content, numbers as
+    written, ``True`` and ``False``, containers as JSON."""
+    return (F.when(value == MARK + "true", "True").when(value == MARK + "false", "False")
+            .otherwise(unmark(value)))
+
+
+def has_content(value: Column) -> Column:
+    """Whether a value parsed from marked JSON is neither null, false, zero nor
+    empty. The strings ``{}`` and ``[]`` count as empty too."""
+    return value.isNotNull() & ~value.rlike(EMPTY_VALUE)
+
+
+def first_with_content(*values: Column) -> Column:
+    return F.get(F.filter(F.array(*values), has_content), 0)
+
+
+def object_elements(marked: Column) -> Column:
+    """Elements of a parsed array of marked JSON texts, with NULL in place of
+    those that are not objects. A string holding the JSON of an object counts as one."""
+    return F.transform(marked, lambda e: F.when(e.startswith("{"), unmark(e)))
 
 
 def ascii_json(text: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex
 from larkspur.functions.dates import ts_literal
-from larkspur.functions.json import ascii_json, field, is_object, variant_text
+from larkspur.functions.json import ascii_json, mark_literals, object_elements, value_text
 from larkspur.operators.sequence import number_rows
 
 SNAPSHOT_COLUMNS = ["group_id", "entity_id", "entity_uuid", "created_at", "updated_at",
@@ -165,16 +165,14 @@ def reply_records(replies: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per record of an answer: every object element of a JSON-array
     body that has a ``requested_id`` key. Carries the request's tenant and
     lookup type, the element position, the key as text and the element as
-    compact JSON."""
-    parsed = answers(replies).withColumn(
-        "elems", F.try_variant_get(F.try_parse_json("response_body"), "$", "array<variant>"))
-    exploded = parsed.select("request_id", "tenant_id", "lookup_type",
-                             F.posexplode("elems").alias("elem_pos", "elem"))
-    rid = field(F.col("elem"), "requested_id")
-    return (exploded.where(is_object(F.col("elem")) & rid.isNotNull())
+    compact JSON. Of a key that an element repeats, the last value counts."""
+    elements = object_elements(F.from_json(mark_literals(F.col("response_body")), "array<string>"))
+    records = answers(replies).select("request_id", "tenant_id", "lookup_type",
+                                      F.posexplode(elements).alias("elem_pos", "payload"))
+    key = F.from_json(mark_literals(F.col("payload")), "requested_id string")["requested_id"]
+    return (records.where(F.array_contains(F.json_object_keys("payload"), "requested_id"))
             .select("request_id", "tenant_id", "lookup_type", "elem_pos",
-                    variant_text(rid).alias("requested_id"),
-                    F.to_json("elem").alias("payload"),
+                    value_text(key).alias("requested_id"), "payload",
                     ts_literal(as_of).alias("ingested_at")))
 
 

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import iso_utc_text, to_utc, ts_literal
-from larkspur.functions.text import normalize_flag, normalize_status
-from larkspur.operators.tracker_pages import parse_page_batches
+from larkspur.functions.json import (first_with_content, has_content, mark_literals,
+                                     object_elements, value_text)
+from larkspur.functions.text import (empty_to_null, normalize_flag, normalize_status,
+                                     strip_ws)
 from larkspur.operators.sequence import number_rows
 from larkspur.operators.warehouse import latest_per_key
 
@@ -38,33 +40,114 @@ COMPLETED_WITHOUT_ROLLOUT = "completed without rollout enabled"
 FOLLOWED_STATUSES = ["In Progress", "Completed", "Ready", "Blocked", "Rejected"]
 
 
-ITEM_FIELDS_SCHEMA = (
-    "response_id bigint, fetched_at timestamp, page_no int, item_pos int, item string, "
-    "raw_id string, raw_updated string, id_number bigint, parsed_updated timestamp, "
-    "item_name string, item_url string, topic_raw string, status_raw string, flag_raw string")
+ATTRIBUTE_NAMES = {
+    "topic_raw": ["topic", "stream", "category", "method"],
+    "status_raw": ["status", "workflow_status", "state"],
+    "flag_raw": ["rollout_enabled", "feature_flag"],
+}
+ITEM_ALIASES = ["id", "gid", "updated_at", "modified_at", "title", "name", "url",
+                "permalink_url", "attributes", "custom_fields"]
+ISO_TIME = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?([.,]\d+)?"
+            r"(Z|[+-]\d{2}(:?\d{2})?)$")
 
 
 def tracker_items(pages: DataFrame) -> DataFrame:
-    """Every work-item object of every page answered with HTTP 200, with its
-    raw and typed fields (see ``larkspur.operators.tracker_pages``).
-
-    Pages are parsed where they lie, one Arrow batch at a time; nothing is
-    shuffled. ``item_pos`` is the item's index in the page's list.
-    """
-    ok = pages.where(F.col("http_status") == 200).select("response_id", "fetched_at",
-                                                         "page_no", "body")
-    return ok.mapInPandas(parse_page_batches, ITEM_FIELDS_SCHEMA)
+    """Every work-item object of every page answered with HTTP 200, as JSON text;
+    ``item_pos`` is the item's index in the page's list."""
+    body = mark_literals(F.col("body"))
+    envelope = F.from_json(body, "items array<string>, data array<string>, results array<string>")
+    lists = F.coalesce(F.from_json(body, "array<string>"), envelope["items"], envelope["data"],
+                       envelope["results"])
+    return (pages.where(F.col("http_status") == 200)
+            .select("response_id", "fetched_at", "page_no",
+                    F.posexplode(object_elements(lists)).alias("item_pos", "item"))
+            .where(F.col("item").isNotNull()))
+
+
+def named_attributes(attributes: Column) -> Column:
+    """Custom attributes, an object or a list of named fields, as one array of
+    (name, value) with lower-case names."""
+    def field(text: Column) -> Column:
+        f = F.from_json(text, "name string, display_value string, text_value string, "
+                              "enum_value string")
+        value = F.coalesce(f["display_value"],
+                           F.when(has_content(f["text_value"]), f["text_value"]),
+                           F.get_json_object(f["enum_value"], "$.name"))
+        return F.struct(F.lower(strip_ws(f["name"])).alias("name"), value.alias("value"))
+
+    pairs = F.transform(F.map_entries(F.from_json(attributes, "map<string,string>")),
+                        lambda e: F.struct(F.lower(e["key"]).alias("name"),
+                                           e["value"].alias("value")))
+    return F.when(attributes.startswith("["),
+                  F.transform(F.from_json(attributes, "array<string>"), field)).otherwise(pairs)
+
+
+def attribute_text(names: list[str]) -> Column:
+    """The value that decides an attribute: in a list, that of the first field with
+    one of the names; in an object, that of the first name that has a value."""
+    def last_named(name: str) -> Column:
+        return F.try_element_at(F.filter("named", lambda f: f["name"] == name), F.lit(-1))["value"]
+
+    listed = F.get(F.filter("named", lambda f: f["name"].isin(names)), 0)["value"]
+    keyed = F.coalesce(*[last_named(name) for name in names])
+    text = strip_ws(value_text(F.when(F.col("attributes").startswith("["), listed)
+                               .otherwise(keyed)))
+    return empty_to_null(text)
+
+
+def whole_number(text: Column) -> Column:
+    """A number in text, truncated toward zero; NULL for other text and beyond BIGINT."""
+    number = strip_ws(text)
+    plain = F.regexp_extract(number, r"^([+-]?\d+)(\.\d*)?$", 1).try_cast("bigint")
+    other = F.when(number.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"),
+                   number.try_cast("double").try_cast("bigint"))
+    return F.coalesce(plain, other)
+
+
+def iso_time(text: Column) -> Column:
+    """ISO-8601 text with ``Z`` or an offset as a timestamp; finer fractions than
+    microseconds are cut."""
+    parts = [F.regexp_extract(text, ISO_TIME, i) for i in range(1, 6)]
+    day, minute, second, fraction, zone = parts
+    second = F.when(second == "", ":00").otherwise(second)
+    fraction = F.rpad(F.substring(fraction, 2, 6), 6, "0")
+    zone = F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2")
+    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(
+        F.concat(day, F.lit("T"), minute, second, F.lit("."), fraction, zone)))
+
+
+def item_fields(items: DataFrame) -> DataFrame:
+    """Fields of each item under one name each: key, time, name and link, and the
+    texts of its custom attributes."""
+    parsed = items.withColumn("f", F.from_json(mark_literals(F.col("item")), ", ".join(
+        f"{name} string" for name in ITEM_ALIASES)))
+    chosen = parsed.select(
+        "response_id", "fetched_at", "page_no", "item_pos",
+        *[value_text(first_with_content(F.col(f"f.{a}"), F.col(f"f.{b}"))).alias(name)
+          for name, a, b in [("raw_id", "id", "gid"), ("raw_updated", "updated_at", "modified_at"),
+                             ("item_name", "title", "name"), ("item_url", "url", "permalink_url")]],
+        first_with_content(F.col("f.attributes"), F.col("f.custom_fields")).alias("attributes"))
+    named = chosen.withColumn("named", named_attributes(F.col("attributes")))
+    fields = F.struct(
+        "raw_id", "raw_updated", whole_number(F.col("raw_id")).alias("id_number"),
+        iso_time(F.col("raw_updated")).alias("parsed_updated"),
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("item_name", "item_url")],
+        *[attribute_text(names).alias(c) for c, names in ATTRIBUTE_NAMES.items()])
+    # Generated rows: later filters on the fields do not repeat the parsing.
+    return named.select("response_id", "fetched_at", "page_no", "item_pos",
+                        F.inline(F.array(fields)))
 
 
 def attribute_values(items: DataFrame) -> DataFrame:
     """Topic, status and rollout-flag text of each item's custom attributes."""
-    return items.select("response_id", "item_pos", "topic_raw", "status_raw", "flag_raw")
+    return item_fields(items).select("response_id", "item_pos", *ATTRIBUTE_NAMES)
 
 
 def normalize_items(items: DataFrame) -> DataFrame:
     """Typed history rows; items without a numeric id or a parsable
     timestamp are dropped (see ``rejected_items``)."""
-    return (items.where(F.col("id_number").isNotNull() & F.col("parsed_updated").isNotNull())
+    return (item_fields(items)
+            .where(F.col("id_number").isNotNull() & F.col("parsed_updated").isNotNull())
             .select(F.col("id_number").alias("item_id"), "item_name",
                     F.col("topic_raw").alias("topic"),
                     normalize_status(F.col("status_raw")).alias("status"),
@@ -80,7 +163,7 @@ def rejected_items(items: DataFrame) -> DataFrame:
               .when(F.col("raw_updated").isNull(), F.lit("no_timestamp"))
               .when(F.col("parsed_updated").isNull(), F.lit("bad_timestamp"))
               .when(F.col("id_number").isNull(), F.lit("bad_id")))
-    return (items.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (item_fields(items).withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("response_id", "item_pos", "reason", "raw_id", "raw_updated"))
 
 

@@ -50,7 +50,7 @@ def _changes(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFram
 
 def tracker_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every work-item object of every landed page."""
-    return _items(spark, data_dir).drop("item_value")
+    return _items(spark, data_dir)
 
 
 def item_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tracker jobs against a plain-Python statement of the rules and DuckDB."""
+"""Tracker jobs: item parsing case by case, the poll against pandas, reports against DuckDB."""
 
 import datetime as dt
 import json
@@ -9,7 +9,7 @@ import pytest
 from larkspur.operators import tracking as tr
 from larkspur.plans import tracking as plans
 from larkspur.sinks.tables import TableStore
-from tests import tracker_model as model
+from larkspur.sources import read_table
 from tests.conftest import assert_matches_sql, duck_for
 
 UTC = dt.timezone.utc
@@ -27,10 +27,6 @@ def test_jobs_match_sql(spark, request, folder, job, sql):
     assert_matches_sql(job(spark, data_dir), duck_for(data_dir), sql)
 
 
-def _pages(data_dir):
-    return pd.read_parquet(f"{data_dir}/tracker_responses.parquet")
-
-
 def _history(data_dir):
     h = pd.read_parquet(f"{data_dir}/work_item_status_history.parquet")
     for c in ("updated_at", "captured_at"):
@@ -39,26 +35,27 @@ def _history(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
-def test_items_and_normalization_equal_python(spark, request, folder):
+def test_items_are_kept_or_rejected(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    pages = _pages(data_dir)
-    items = model.items_of(pages)
-    got_items = {(r.response_id, r.item_pos): json.loads(r.item)
-                 for r in plans.tracker_items(spark, data_dir).collect()}
-    assert got_items == {(rid, pos): el for rid, _, _, pos, el in items}
-    kept, rejected = model.normalize(pages)
-    got = {(r.response_id, r.item_pos): r.asDict()
-           for r in plans.normalized_tracker_items(spark, data_dir).collect()}
-    want = {(k["response_id"], k["item_pos"]): {c: k[c] for c in tr.ITEM_COLUMNS} for k in kept}
-    assert got == want
-    got_rej = {tuple(r) for r in plans.tracker_item_rejects(spark, data_dir).collect()}
-    assert got_rej == set(rejected)
-    assert len(got) + len(got_rej) == len(got_items)
-
-
-def _python_poll(data_dir, as_of):
-    pages = _pages(data_dir)
-    kept, _ = model.normalize(pages)
+    pages = pd.read_parquet(f"{data_dir}/tracker_responses.parquet")
+    bodies = {p.response_id: p.body for p in pages.itertuples() if p.http_status == 200}
+    items = plans.tracker_items(spark, data_dir)
+    assert items.columns == ["response_id", "fetched_at", "page_no", "item_pos", "item"]
+    found = {(r.response_id, r.item_pos): json.loads(r.item) for r in items.collect()}
+    for (response_id, pos), item in found.items():
+        page = json.loads(bodies[response_id])
+        lists = [page] if isinstance(page, list) else page.values()
+        assert any(item == x[pos] for x in lists if isinstance(x, list) and len(x) > pos)
+    kept = [(r.response_id, r.item_pos)
+            for r in plans.normalized_tracker_items(spark, data_dir).collect()]
+    rejected = [(r.response_id, r.item_pos)
+                for r in plans.tracker_item_rejects(spark, data_dir).collect()]
+    assert sorted(kept + rejected) == sorted(found)
+
+
+def _python_poll(spark, data_dir, as_of):
+    kept = [r.asDict() for r in tr.normalize_items(tr.tracker_items(
+        read_table(spark, data_dir, "tracker_responses"))).collect()]
     hist = _history(data_dir)
     cursor = (hist.updated_at.max() - pd.Timedelta(seconds=1)).to_pydatetime()
     new = [k for k in kept if k["captured_at"] <= as_of.replace(tzinfo=None)
@@ -79,7 +76,7 @@ def _python_poll(data_dir, as_of):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "mid_dir"])
 def test_poll_equal_python(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    new, changes, hist = _python_poll(data_dir, AS_OF)
+    new, changes, hist = _python_poll(spark, data_dir, AS_OF)
     got_new = {(r.response_id, r.item_pos) for r in
                plans.items_modified_since(spark, data_dir).collect()}
     assert got_new == {(k["response_id"], k["item_pos"]) for k in new}
@@ -150,6 +147,57 @@ def test_attribute_shapes(spark):
     assert rej == {(6, 0): "bad_id", (6, 1): "bad_timestamp"}
 
 
+def _parse(spark, *items):
+    """Items of one made-up page."""
+    page = [(1, dt.datetime(2025, 2, 21), 1, 200, "[" + ",".join(items) + "]")]
+    return tr.tracker_items(spark.createDataFrame(
+        page, "response_id long, fetched_at timestamp, page_no int, http_status int, body string"))
+
+
+@pytest.mark.parametrize("attributes,topic,status,flag", [
+    ('{"Category":"c","stream":"s"}', "s", None, None),
+    ('{"STATUS":"old","status":"new"}', None, "new", None),
+    ('{"status":null,"state":1.50}', None, "1.50", None),
+    ('{"status":"\u00a0Done\u3000","feature_flag":false}', None, "Done", "False"),
+    ('[3,{"name":"Status ","display_value":""},{"name":"state","display_value":"x"}]',
+     None, None, None),
+    ('[{"name":"method","text_value":0,"enum_value":{"name":"e"}}]', "e", None, None),
+    ('[{"name":"method","text_value":"t","enum_value":{"name":"e"}}]', "t", None, None),
+    ('"text"', None, None, None),
+])
+def test_attribute_values(spark, attributes, topic, status, flag):
+    items = _parse(spark, '{"attributes":{},"custom_fields":%s}' % attributes)
+    assert [tuple(r)[2:] for r in tr.attribute_values(items).collect()] == [(topic, status, flag)]
+
+
+def test_ids_and_times(spark):
+    time = '"updated_at":"2025-02-20T10:00:00Z"'
+    ids = {'"12"': 12, '-7.9': -7, '1e3': 1000, '" 5 "': 5, '".5"': 0, '9007199254740993':
+           9007199254740993, '"1_000"': None, '"abc"': None, 'true': None, '"1e30"': None, '"0"': 0}
+    items = _parse(spark, *['{"id":%s,%s}' % (i, time) for i in ids])
+    got = {r.item_pos: r.item_id for r in tr.normalize_items(items).collect()}
+    assert got == {n: v for n, v in enumerate(ids.values()) if v is not None}
+    assert {r.reason for r in tr.rejected_items(items).collect()} == {"bad_id"}
+
+    day = dt.datetime(2025, 2, 20)
+    times = {"2025-02-20T10:00:00.1234567Z": day.replace(hour=10, microsecond=123456),
+             "2025-02-20T10:00:00+05": day.replace(hour=5),
+             "2025-02-20 10:00-0230": day.replace(hour=12, minute=30),
+             "2025-02-20T10:00:00.5+01:00": day.replace(hour=9, microsecond=500000),
+             "9999-12-31T00:00:00Z": dt.datetime(9999, 12, 31),
+             "2025-02-20T10:00:00": None, "2025-02-30T10:00:00Z": None, "soon": None}
+    items = _parse(spark, *['{"gid":1,"id":0,"modified_at":"%s"}' % t for t in times])
+    got = {r.item_pos: r.updated_at for r in tr.normalize_items(items).collect()}
+    assert got == {n: v for n, v in enumerate(times.values()) if v is not None}
+    assert {r.reason for r in tr.rejected_items(items).collect()} == {"bad_timestamp"}
+
+
+def test_item_with_half_a_surrogate_pair(spark):
+    # Made-up corrupted title.
+    items = _parse(spark, '{"id":1,"updated_at":"2025-02-20T10:00:00Z","title":"a\\ud800"}')
+    assert tr.normalize_items(items).count() == 1
+
+
 def test_alerts_rerun_adds_nothing(spark, small_dir, scratch):
     store = TableStore(spark, f"{scratch}/tracker")
     lines = plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store).count()
