@@ -18,6 +18,7 @@ from larkspur.sources.tables import read_table
 
 HISTORY = "work_item_status_history"
 QUARANTINE = "tracker_item_rejects"
+REJECT_COUNTS = "tracker_reject_counts"
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +64,12 @@ def normalized_tracker_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracker_item_rejects(spark: SparkSession, data_dir: str,
                          store: TableStore | None = None) -> DataFrame:
-    """Items normalization drops, with the reason; written to a quarantine
-    table (replaced as a whole) next to the per-reason counts."""
-    rejects = tr.rejected_items(_items(spark, data_dir))
-    if store is not None:
-        store.publish(rejects, QUARANTINE)
-        return store.read_current(QUARANTINE)
+    """Items normalization drops, with the reason. They replace the quarantine
+    table; their counts per reason replace the table of counts beside it."""
+    store = store or TableStore(spark, warehouse_root(spark))
+    store.publish(tr.rejected_items(_items(spark, data_dir)), QUARANTINE)
+    rejects = store.read_current(QUARANTINE)
+    store.publish(reject_counts(rejects), REJECT_COUNTS)
     return rejects
 
 

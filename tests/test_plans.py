@@ -29,21 +29,22 @@ def test_metrics_read_four_columns_and_aggregate_partially(spark, small_dir):
 
 @pytest.mark.parametrize("job", [monitoring.hourly_source_metrics, warehouse.enriched_events,
                                  warehouse.hourly_refresh_replay, lookup.attached_lookup_results,
-                                 lookup.lookup_chunks, tracking.latest_item_status])
-def test_no_python_outside_tracker_parsing(spark, small_dir, job):
+                                 lookup.lookup_chunks, lookup.lookup_reply_rows,
+                                 tracking.latest_item_status,
+                                 tracking.normalized_tracker_items])
+def test_no_python(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
 
 
-def test_tracker_parsing_is_one_map_in_pandas(spark, small_dir):
-    plan = plan_of(tracking.normalized_tracker_items(spark, small_dir))
-    assert plan.count("MapInPandas") == 1
-    assert "Exchange" not in plan
+def test_tracker_parsing_does_not_shuffle(spark, small_dir):
+    assert "Exchange" not in plan_of(tracking.normalized_tracker_items(spark, small_dir))
 
 
 def test_page_has_no_single_task_top_k(spark, small_dir):
     plan = plan_of(lookup.pending_page(spark, small_dir))
-    assert "TakeOrdered" not in plan and "rangepartitioning" in plan
+    # The range-partitioned sort ran before, into the table that the plan reads.
+    assert "TakeOrdered" not in plan and "numbered-rows" in plan
 
 
 def test_sheet_jobs_have_no_nested_loop_joins(spark, small_dir):

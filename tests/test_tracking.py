@@ -222,9 +222,12 @@ def test_json_export_round_trip(spark, small_dir):
             f"{row.updated_at.microsecond // 1000:03d}"
 
 
-def test_reject_counts_sum_to_rejects(spark, odd_dir):
+def test_rejects_are_quarantined_and_counted(spark, odd_dir, scratch):
+    store = TableStore(spark, f"{scratch}/quarantine")
+    rejects = plans.tracker_item_rejects(spark, odd_dir, store).collect()
+    assert sorted(store.read_current(plans.QUARANTINE).collect()) == sorted(rejects)
     counts = {r.reason: r.n_items for r in plans.tracker_reject_counts(spark, odd_dir).collect()}
-    rejects = plans.tracker_item_rejects(spark, odd_dir).collect()
+    assert {r.reason: r.n_items for r in store.read_current(plans.REJECT_COUNTS).collect()} == counts
     assert sum(counts.values()) == len(rejects)
     assert set(counts) <= {"no_id", "no_timestamp", "bad_timestamp", "bad_id"}
 
