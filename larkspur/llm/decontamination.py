@@ -2,8 +2,9 @@
 
 Both sides are turned into templates: numbers, units after them and names inside
 sentences become typed slots. Five-word windows of the templates are joined by hash. A
-document contains an item if it has at least three quarters of the item's windows and
-fills the slots consistently: one value of the item always became the same value.
+document contains an item if it has at least three quarters of the item's windows in
+places that fill the slots consistently: one value of the item always became the same
+value there. Other places, such as a second copy with a slip, don't count against it.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
                     item: str = "item_id", item_text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``key, item, windows, item_windows, changed_values`` for every item a document contains.
 
-    ``changed_values`` counts the item's slot values that the document replaced. Missing
+    ``changed_values`` counts the item's slot values that the document nowhere kept. Missing
     texts contain nothing. Items of fewer than five words are ordinary phrases and never
     match; repeated items and rows without a key are taken once and not at all. An
     item's windows are broadcast if there are at most a million, and shuffled otherwise; so
@@ -78,28 +79,37 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
     found = rows.select("key", F.posexplode(window_hashes(F.col("text"))).alias("place", "window")).join(
         F.broadcast(known) if small else known, "window")
-    # Per item, where in the document it would begin, so that slots can be aligned.
+    # Per item, where in the document it would begin: each such alignment is judged by itself.
     hits = stored(found.groupBy("key", "item", (F.col("place") - F.col("at")).alias("begin")).agg(
-        F.collect_set("window").alias("windows")), "benchmark-hits")
-    enough = stored(hits.groupBy("key", "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows"))))
-                                              .alias("windows"))
-                    .join(sizes, "item").where(F.col("windows") * 100 >= F.col("item_windows") * percent),
-                    "contained-items")
+        F.collect_set(F.struct("at", "window")).alias("matched")), "benchmark-hits")
+
+    def with_enough(alignments: DataFrame, *more: Column) -> DataFrame:
+        windows = F.size(F.array_distinct(F.flatten(F.collect_list("matched.window"))))
+        return (alignments.groupBy("key", "item").agg(windows.alias("windows"), *more).join(sizes, "item")
+                .where(F.col("windows") * 100 >= F.col("item_windows") * percent))
+
+    enough = stored(with_enough(hits).select("key", "item"), "contained-items")
     # Slots are only read from documents that have the windows.
     keys = enough.select("key").distinct()
     holders = rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_WINDOWS else keys, "key", "left_semi")
-    began = hits.join(enough.select("key", "item"), ["key", "item"]).select("key", "item", "begin")
-    filled = (began.join(_slots(items, "item", "item_text", "at", "was"), "item")
-              .withColumn("place", F.col("begin") + F.col("at"))
+    began = hits.join(enough, ["key", "item"])
+    slots = _slots(items, "item", "item_text", "at", "was").groupBy("item").agg(
+        F.collect_list(F.struct("at", "was")).alias("slots"))
+    inside = F.filter("slots", lambda s: F.exists("matched", lambda m: s["at"].between(
+        m["at"], m["at"] + WORDS - 1)))
+    filled = (began.join(slots, "item").select("key", "item", "begin", F.explode(inside).alias("s"))
+              .select("key", "item", "begin", "s.was", (F.col("begin") + F.col("s.at")).alias("place"))
               .join(_slots(holders, "key", "text", "place", "became"), ["key", "place"])
-              .where(F.substring("was", 1, 1) == F.substring("became", 1, 1))
               .groupBy("key", "item", "begin", "was").agg(F.collect_set("became").alias("became"))
-              .groupBy("key", "item").agg(
+              .withColumn("same", F.array_contains("became", F.col("was")))
+              .groupBy("key", "item", "begin").agg(
                   F.max(F.size("became")).alias("values"),
-                  F.sum((~F.array_contains("became", F.col("was"))).cast("int")).alias("changed_values")))
-    return (enough.join(filled, ["key", "item"], "left").where("coalesce(values, 1) = 1")
-            .select(F.col("key").alias(key), F.col("item").alias(item), "windows", "item_windows",
-                    F.coalesce("changed_values", F.lit(0)).alias("changed_values")))
+                  F.collect_list(F.when(F.col("same"), F.col("was"))).alias("unchanged"),
+                  F.collect_list(F.when(~F.col("same"), F.col("was"))).alias("changed")))
+    consistent = began.join(filled, ["key", "item", "begin"], "left").where("coalesce(values, 1) = 1")
+    changed = F.size(F.array_except(F.flatten(F.collect_list("changed")), F.flatten(F.collect_list("unchanged"))))
+    return with_enough(consistent, changed.alias("changed_values")).select(
+        F.col("key").alias(key), F.col("item").alias(item), "windows", "item_windows", "changed_values")
 
 
 def without_benchmark(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", **names) -> DataFrame:

@@ -20,6 +20,13 @@ def test_exact_and_reparameterised_questions(spark, docs_of):
     assert got == {(0, 0): 0, (1, 0): 4}
 
 
+def test_other_places_do_not_hide_a_copy(spark, docs_of):
+    # Made-up texts: windows that recur inside the item, and a second copy with one number changed.
+    sums = "What is 3 plus 3 plus 3 plus 4"
+    docs = docs_of([sums, f"{QUESTION}. Once more: {QUESTION.replace('12', '15', 1)}", sums.replace("3", "5", 1)])
+    assert leaks(spark, docs, [QUESTION, sums]) == {(0, 1): 0, (1, 0): 0}
+
+
 def test_finds_what_a_plain_search_finds(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     items = spark.read.parquet(f"{mid_dir}/benchmark.parquet").collect()
