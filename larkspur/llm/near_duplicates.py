@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.components import components
@@ -68,7 +68,8 @@ def _unpack(data: bytes) -> np.ndarray:
 def _fragments(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
     """Cut each slice of documents by hash range: its shingles, and the documents they are of.
 
-    A first row with a negative fragment lists the slice's documents. Within a
+    A first row with a negative fragment lists the slice's documents: the hash of each
+    one's set, and its size, key, whether the key is missing, and digest. Within a
     fragment, shingles are told apart by the 48 bits after those that name it.
     """
     task, serial = TaskContext.get().partitionId(), 0
@@ -84,10 +85,10 @@ def _fragments(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFr
             every, owner = every[order], np.repeat(np.arange(len(sizes), dtype="uint16"), sizes)[order]
             cuts = np.searchsorted(every >> np.uint64(64 - bits), np.arange(1, 2 ** bits))
             every = (every << np.uint64(bits)) >> np.uint64(16)
-            name = (task << 32) + serial
+            name = (task << 24) + serial
             serial += 1
-            parts = [(-1 - name, head.tobytes(), own["id"].to_numpy("int64").tobytes(),
-                      sizes.astype("int64").tobytes())]
+            about = np.stack([sizes, *(own[c].to_numpy("int64") for c in ("key", "nameless", "digest"))])
+            parts = [(-1 - name, head.tobytes(), about.astype("int64").tobytes(), None)]
             parts += [(n, _pack(h), o.tobytes(), None) for n, (h, o) in
                       enumerate(zip(np.split(every, cuts), np.split(owner, cuts))) if len(h)]
             yield pd.DataFrame(parts, columns=["fragment", "hashes", "owners", "shared_by"]).assign(slice=name)
@@ -111,7 +112,9 @@ def _gather_slice(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     rarest first, and ``reach`` tells how many of them a partner must share one of."""
     listed = rows["fragment"] < 0
     head, rest = rows[listed].iloc[0], rows[~listed]
-    ids, sizes = np.frombuffer(head["owners"], "int64"), np.frombuffer(head["shared_by"], "int64")
+    sizes, keys, nameless, digests = np.frombuffer(head["owners"], "int64").reshape(4, -1)
+    # Rows are numbered here, since keys may be missing or repeat; a slice has fewer than 65,536.
+    ids = (head["slice"] << 16) + np.arange(len(sizes))
     every = _unpack(b"".join(rest["hashes"])).view("int64") | (
         np.repeat(rest["fragment"].to_numpy("int64"), rest["owners"].map(len) // 2) << 48)
     owner, count = (np.frombuffer(b"".join(rest[c]), "uint16") for c in ("owners", "shared_by"))
@@ -120,7 +123,7 @@ def _gather_slice(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     order = np.lexsort((every, count, owner))
     own = np.split(every[order], np.cumsum(shared)[:-1])
     return pd.DataFrame({
-        "id": ids, "size": sizes, "same": np.frombuffer(head["hashes"], "int64"),
+        "id": ids, "key": keys, "nameless": nameless > 0, "digest": digests, "size": sizes, "same": np.frombuffer(head["hashes"], "int64"),
         "reach": np.maximum(reach, 0), "shared": [s if r > 0 else None for s, r in zip(own, reach)]})
 
 
@@ -146,27 +149,30 @@ def _links_in_block(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return forest
 
 
-def near_duplicates(df: DataFrame, *, key: str = "doc_id", text: str = "text",
-                    percent: int = PERCENT) -> DataFrame:
-    """``key, n_shingles, component_id`` for every row.
+def _identified(key: str, text: str) -> list[Column]:
+    """What tells rows apart: whether the key is missing, the key without NULLs, and a digest of the text."""
+    missing = F.col(key).isNull()
+    return [missing.alias("nameless"), F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("key"),
+            F.xxhash64(F.col(text), F.col(text).isNull()).alias("digest")]
 
-    ``component_id`` is the smallest key that a chain of links reaches, the row's own
-    included. Texts without words are linked with nothing. Keys must be integers; rows
-    that repeat a key give one row each, and are one document if their texts differ.
-    """
+
+def _groups(df: DataFrame, key: str, text: str, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All rows, and all distinct sets with the ``best`` row of their group: the one with the smallest key."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = max(4, (4 * parts - 1).bit_length())
     layout = "fragment long, slice long, hashes binary, owners binary, shared_by binary"
     sets = stored(
-        df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+        df.select(*_identified(key, text), F.col(text).alias("text"))
         .mapInPandas(lambda batches: _fragments(batches, bits), layout)
         .groupBy("fragment").applyInPandas(_count_fragment, layout)
         .groupBy("slice").applyInPandas(lambda rows: _gather_slice(rows, percent),
-                                        "id long, size long, same long, reach int, shared array<long>"),
+                                        "id long, key long, nameless boolean, digest long, size long, same long, "
+                                        "reach int, shared array<long>"),
         "shingle-sets")
 
     classes = sets.where("size > 0").groupBy("same", "size").agg(
-        F.min("id").alias("first"), F.max("reach").alias("reach"))
+        F.min("id").alias("first"), F.max("reach").alias("reach"),
+        F.min(F.struct("nameless", "key", "digest")).alias("best"))
     compared = classes.where("reach > 0").select(F.col("first").alias("id"), "same", "size")
     rare = sets.select("id", "same", "size", F.slice("shared", 1, F.col("reach")).alias("rarest")).where(
         "reach > 0").join(compared, ["id", "same", "size"], "left_semi").select(
@@ -190,20 +196,43 @@ def near_duplicates(df: DataFrame, *, key: str = "doc_id", text: str = "text",
                   for pair in _links_in_block(own, percent)]
         return pd.DataFrame(forest, columns=["a", "b"], dtype="int64")
 
-    groups = components(met.groupBy("bin").applyInPandas(link, "a long, b long"))
-    of_class = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "same", "size", F.coalesce("component", "first").alias("component_id"))
-    return sets.select("id", "same", "size").join(of_class, ["same", "size"], "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+    linked = components(met.groupBy("bin").applyInPandas(link, "a long, b long"))
+    classes = stored(classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
+        "same", "size", "best", F.coalesce("component", "first").alias("group")), "equal-sets")
+    best = classes.groupBy("group").agg(F.min("best").alias("best"))
+    return (sets.select("key", "nameless", "digest", "same", "size"),
+            classes.drop("best").join(best, "group").select("same", "size", "best"))
+
+
+def near_duplicates(df: DataFrame, *, key: str = "doc_id", text: str = "text",
+                    percent: int = PERCENT) -> DataFrame:
+    """``key, n_shingles, component_id`` for every row.
+
+    ``component_id`` is the smallest key that a chain of links reaches, the row's own
+    included; it is missing if all of them are. Texts without words are linked with
+    nothing. Keys must be integers or missing; every row is a document of its own.
+    """
+    rows, sets = _groups(df, key, text, percent)
+    own = F.when(~F.col("nameless"), F.col("key"))
+    return rows.join(sets, ["same", "size"], "left").select(
+        own.alias(key), F.col("size").alias("n_shingles"),
+        F.when(F.col("best").isNull(), own).when(~F.col("best.nameless"), F.col("best.key")).alias("component_id"))
 
 
 def keep_one_of_each(df: DataFrame, *, key: str = "doc_id", text: str = "text",
                      percent: int = PERCENT) -> DataFrame:
-    """The rows of ``df`` whose key is the smallest of its group of near-duplicates."""
-    first = near_duplicates(df, key=key, text=text, percent=percent).where(
-        F.col("component_id").eqNullSafe(F.col(key)))
-    return df.join(first.select(key).distinct(), key, "left_semi")
+    """One row of ``df`` for each group of near-duplicates: one with the group's smallest key.
+
+    Rows without words stay; those that repeat a key stay once.
+    """
+    rows, sets = _groups(df, key, text, percent)
+    identity = ["nameless", "key", "digest"]
+    first = sets.select("best.*", F.lit(False).alias("wordless")).union(
+        rows.where("size = 0").select(*identity, F.lit(True))).distinct().select(
+        F.struct(*identity).alias("_row"), (F.col("wordless") & F.col("nameless")).alias("_every"))
+    copies = Window.partitionBy("_row").orderBy("_row")
+    return (df.withColumn("_row", F.struct(*_identified(key, text))).join(first, "_row")
+            .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1 OR _every").select(df.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
