@@ -112,9 +112,11 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
         F.col("key").alias(key), F.col("item").alias(item), "windows", "item_windows", "changed_values")
 
 
-def without_benchmark(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", **names) -> DataFrame:
-    """The rows of ``df``, all columns, that contain no benchmark item."""
-    return df.join(contained_items(df, benchmark, key=key, **names).select(key).distinct(), key, "left_anti")
+def without_benchmark(df: DataFrame, benchmark: DataFrame, *, text: str = "text", **names) -> DataFrame:
+    """The rows of ``df``, all columns, that contain no benchmark item, also if they lack a key."""
+    named = df.withColumn("_text", F.md5(text))
+    found = contained_items(named, benchmark, key="_text", text=text, **names).select("_text").distinct()
+    return named.join(found, "_text", "left_anti").select(df.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,9 +193,13 @@ def personal_spans(df: DataFrame, *, key: str = "doc_id", text: str = "text") ->
         F.coalesce("learned", F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("learned"))
 
 
-def redact(df: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``df`` with every personal span replaced by its kind in brackets; keys must be unique."""
-    spans = personal_spans(df, key=key, text=text).select(key, F.array_sort(F.transform(
+def redact(df: DataFrame, *, text: str = "text") -> DataFrame:
+    """``df`` with every personal span replaced by its kind in brackets.
+
+    Spans belong to a text, not to a key, so rows may repeat or lack a key.
+    """
+    named = df.withColumn("_text", F.md5(text))
+    spans = personal_spans(named, key="_text", text=text).select("_text", F.array_sort(F.transform(
         F.concat("exact", "learned"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                          s["kind"].alias("kind")))).alias("_spans"))
 
@@ -208,7 +212,8 @@ def redact(df: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFra
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cleaned = F.aggregate("_spans", start, replace, lambda s: F.concat(
         s["out"], F.substring(F.col(text), s["at"] + 1, F.char_length(text))))
-    return df.join(spans.where(F.size("_spans") > 0), key, "left").withColumn(
+    found = spans.where(F.size("_spans") > 0).dropDuplicates(["_text"])
+    return named.join(found, "_text", "left").withColumn(
         text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cleaned)).select(df.columns)
 
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from larkspur.llm.decontamination import benchmark_leaks, contained_items, without_benchmark
 
 # Questions made up for these tests.
@@ -42,4 +44,5 @@ def test_remaining_documents_and_empty_tables(spark, docs_of):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 1, 2, 2]
     assert set(kept.columns) == set(docs.columns)
     assert without_benchmark(docs, bench.limit(0)).count() == 4
+    assert without_benchmark(docs.withColumn("doc_id", F.lit(None).cast("long")), bench).count() == 2
     assert contained_items(docs.limit(0), bench).count() == 0

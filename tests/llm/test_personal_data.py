@@ -60,6 +60,13 @@ def test_learned_spans_and_redaction(spark, docs_of):
     assert redact(docs.limit(0)).count() == 0 and redact(docs).columns == docs.columns
 
 
+def test_repeated_rows_and_missing_keys_are_redacted_once(spark):
+    # Made-up addresses.
+    rows = [(1, "mail a@b.example now")] * 3 + [(1, "or c@d.example"), (None, "to e@f.example")]
+    got = redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in got) == ["mail [email] now"] * 3 + ["or [email]", "to [email]"]
+
+
 def test_reliability_follows_agreement():
     likely = estimate_reliability({"111": 40, "110": 5, "000": 50, "001": 25, "-1-": 2, "---": 3})
     assert likely["111"] > 0.95 and likely["000"] < 0.05 and likely["001"] < 0.5 < likely["-1-"]
