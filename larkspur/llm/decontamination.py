@@ -1,7 +1,9 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
-Both sides are turned into templates: numbers, units after them and names inside
-sentences become typed slots. Five-word windows of the templates are joined by hash. A
+Both sides are turned into templates: numbers, units after them and capitalised words
+become typed slots. Five-word windows are joined by hash, once with slots for capitalised
+words, so that other names match, and once with these words in lower case, so that other
+cases match. Only words that the benchmark never has in lower case count as names. A
 document contains an item if it has at least three quarters of the item's windows in
 places that fill the slots consistently: one value of the item always became the same
 value there. Other places, such as a second copy with a slip, don't count against it.
@@ -28,9 +30,9 @@ UNITS = ["%", "percent", "mm", "cm", "m", "km", "miles", "feet", "inches", "mg",
 def slotted_words(text: Column) -> Column:
     """The words of a text without marks and case; slot values follow their slot's mark."""
     t = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{NUMBER}{UNIT}{NAME}]", " ")
-    t = F.regexp_replace(t, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", f"{NAME}$1")
     t = F.regexp_replace(t, r"([0-9]++(?:[.,][0-9]++)*+)", f" {NUMBER}$1 ")
-    t = F.regexp_replace(t, f"(?<={NUMBER}[0-9.,]{{1,20}} {{1,3}})({'|'.join(UNITS)})(?![\\p{{L}}])", f"{UNIT}$1")
+    t = F.regexp_replace(t, f"(?<={NUMBER}[0-9.,]{{1,20}} {{1,3}})((?i:{'|'.join(UNITS)}))(?![\\p{{L}}])", f"{UNIT}$1")
+    t = F.regexp_replace(t, rf"(?<![\p{{L}}\p{{M}}0-9{UNIT}])(\p{{Lu}}\p{{Ll}}+)", f"{NAME}$1")
     words = F.split(F.lower(t), rf"[^\p{{L}}\p{{M}}0-9%{NUMBER}{UNIT}{NAME}]+")
     return F.filter(words, lambda w: w != "")
 
@@ -45,11 +47,16 @@ def _bound(value: Column, use) -> Column:
 
 
 def window_hashes(text: Column, words: int = WORDS) -> Column:
-    """A hash for every run of ``words`` template words; none for shorter texts."""
+    """Two hashes for every run of ``words`` words, with slots for names and with names in
+    lower case; none for shorter texts."""
     def of(w: Column) -> Column:
         template = F.transform(w, lambda x: F.when(is_slot(x), F.substring(x, 1, 1)).otherwise(x))
-        return _bound(template, lambda t: F.when(F.size(t) >= words, F.transform(
-            F.sequence(F.lit(1), F.size(t) - words + 1), lambda i: F.xxhash64(F.slice(t, i, words)))))
+        literal = F.transform(w, lambda x: F.when(F.startswith(x, F.lit(NAME)), F.ltrim(x, F.lit(NAME)))
+                              .when(is_slot(x), F.substring(x, 1, 1)).otherwise(x))
+        return _bound(F.struct(template.alias("t"), literal.alias("l")), lambda s: F.when(
+            F.size(s["t"]) >= words, F.transform(
+                F.sequence(F.lit(2), 2 * (F.size(s["t"]) - words) + 3), lambda i: F.xxhash64(F.slice(
+                    F.when(i % 2 == 0, s["t"]).otherwise(s["l"]), F.shiftright(i, 1), words)))))
     return _bound(slotted_words(text), of)
 
 
@@ -72,13 +79,17 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     """
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("item_text")) \
         .where("item IS NOT NULL").dropDuplicates(["item"])
-    known = stored(items.select("item", F.posexplode(window_hashes(F.col("item_text"))).alias("at", "window")),
+    # A window is named by its first hash and found by either.
+    known = stored(items.select("item", window_hashes(F.col("item_text")).alias("all"))
+                   .select("item", "all", F.posexplode("all").alias("n", "hash"))
+                   .select("item", F.shiftright("n", 1).alias("at"), "hash",
+                           F.get("all", F.col("n") - F.col("n") % 2).alias("window")).distinct(),
                    "benchmark-windows")
     sizes = known.groupBy("item").agg(F.countDistinct("window").alias("item_windows"))
     small = known.count() <= BROADCAST_WINDOWS
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    found = rows.select("key", F.posexplode(window_hashes(F.col("text"))).alias("place", "window")).join(
-        F.broadcast(known) if small else known, "window")
+    found = rows.select("key", F.posexplode(window_hashes(F.col("text"))).alias("n", "hash")).join(
+        F.broadcast(known) if small else known, "hash").withColumn("place", F.shiftright("n", 1))
     # Per item, where in the document it would begin: each such alignment is judged by itself.
     hits = stored(found.groupBy("key", "item", (F.col("place") - F.col("at")).alias("begin")).agg(
         F.collect_set(F.struct("at", "window")).alias("matched")), "benchmark-hits")
@@ -93,13 +104,17 @@ def contained_items(df: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     keys = enough.select("key").distinct()
     holders = rows.join(F.broadcast(keys) if keys.count() <= BROADCAST_WINDOWS else keys, "key", "left_semi")
     began = hits.join(enough, ["key", "item"])
-    slots = _slots(items, "item", "item_text", "at", "was").groupBy("item").agg(
+    ordinary = items.select(F.explode(slotted_words(F.col("item_text"))).alias("word")).select(
+        F.concat(F.lit(NAME), "word").alias("was")).distinct()
+    slots = _slots(items, "item", "item_text", "at", "was").join(ordinary, "was", "left_anti").groupBy("item").agg(
         F.collect_list(F.struct("at", "was")).alias("slots"))
     inside = F.filter("slots", lambda s: F.exists("matched", lambda m: s["at"].between(
         m["at"], m["at"] + WORDS - 1)))
     filled = (began.join(slots, "item").select("key", "item", "begin", F.explode(inside).alias("s"))
               .select("key", "item", "begin", "s.was", (F.col("begin") + F.col("s.at")).alias("place"))
-              .join(_slots(holders, "key", "text", "place", "became"), ["key", "place"])
+              .join(_slots(holders, "key", "text", "place", "became"), ["key", "place"], "left")
+              # A name in lower case has no slot; its window matched because it is the same.
+              .withColumn("became", F.coalesce("became", "was"))
               .groupBy("key", "item", "begin", "was").agg(F.collect_set("became").alias("became"))
               .withColumn("same", F.array_contains("became", F.col("was")))
               .groupBy("key", "item", "begin").agg(

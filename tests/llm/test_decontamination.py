@@ -29,6 +29,16 @@ def test_other_places_do_not_hide_a_copy(spark, docs_of):
     assert leaks(spark, docs, [QUESTION, sums]) == {(0, 1): 0, (1, 0): 0}
 
 
+def test_other_names_at_sentence_starts_and_other_cases(spark, docs_of):
+    # A made-up question.
+    item = ("Alice has 12 apples and Carol has none. Alice gives 5 kg of them away. Bob then asks her for the rest. "
+            "Bob and Carol share what they got. The two are happy. The apples are gone and the day ends")
+    renamed = item.replace("Alice", "Dora").replace("Bob", "Emil").replace("Carol", "Fay")
+    docs = docs_of([item, renamed, item.lower(), item.upper(), item.title(), item.replace("The two", "These two"),
+                    item.replace("Alice", "Dora", 1)])
+    assert leaks(spark, docs, [item]) == {(0, 0): 0, (1, 0): 3, (2, 0): 0, (3, 0): 0, (4, 0): 0, (5, 0): 0}
+
+
 def test_finds_what_a_plain_search_finds(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     items = spark.read.parquet(f"{mid_dir}/benchmark.parquet").collect()
