@@ -8,8 +8,8 @@ end here, and the others' overlaps depend on the returned shingles alone.
 
 Two linked documents share one of their rarest shingles (each has only a quarter to
 spare), so documents tied by rare shingles form cells that hold every link. Inside a
-cell, blocks of documents meet in pairs; the partial overlaps are summed for each pair of
-documents, and only a forest of the links found leaves the task, since its trees already
+cell, blocks of documents meet in pairs; each pair's overlap is counted in one pass over
+all their shared shingles, and only a forest of the links found leaves the task, since its trees already
 say what is connected. Documents with equal sets are compared once.
 """
 
