@@ -11,18 +11,38 @@ MARK = "\uffff"
 # From the end of the last match: anything but literals, with whole strings, then a literal.
 NEXT_LITERAL = (r'\G((?:[^"\dtf-]++|"(?:[^"\\]++|\\.)*+")*+)'
                 r'(-?\d[\d.eE+-]*+|true|false)')
+# Put at the start of strings that begin with a bracket, plain or escaped, so that they
+# can't be taken for containers once they are parsed.
+STRING_MARK = "\ufffe"
+BRACKET = r"(?:[\[{]|\\u00[57][bB])"
+NEXT_BRACKET_STRING = (rf'\G((?:[^"]++|"(?!{BRACKET})(?:[^"\\]++|\\.)*+")*+)'
+                       rf'"({BRACKET}(?:[^"\\]++|\\.)*+")')
 EMPTY_VALUE = rf"^({MARK}(false|-?0+(\.0*)?([eE].*)?)|\{{\s*\}}|\[\s*\]|)$"
 
 
 def mark_literals(text: Column) -> Column:
     """JSON text with numbers, true and false as marked strings, so that parsing
-    into text columns keeps their digits and tells them from strings."""
-    return F.regexp_replace(text, NEXT_LITERAL, f'$1"{MARK}$2"')
+    into text columns keeps their digits and tells them from strings. Strings that could be
+    taken for objects or arrays are marked as well."""
+    literals = F.regexp_replace(text, NEXT_LITERAL, f'$1"{MARK}$2"')
+    return F.regexp_replace(literals, NEXT_BRACKET_STRING, f'$1"{STRING_MARK}$2')
 
 
 def unmark(text: Column) -> Column:
     """Undo ``mark_literals``, in whole JSON texts and in single parsed values."""
-    return F.replace(F.regexp_replace(text, f'"{MARK}([^"]*+)"', "$1"), F.lit(MARK), F.lit(""))
+    literals = F.regexp_replace(text, f'"{MARK}([^"]*+)"', "$1")
+    return F.translate(literals, MARK + STRING_MARK, "")
+
+
+# Parse as the JSON standard says, without Spark's single-quoted strings.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value. Parsers stop after the first value, so it
+    is read inside an array and inside an object: text after it breaks one of them."""
+    return ((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1))
 
 
 def value_text(value: Column) -> Column:
@@ -34,7 +54,7 @@ def value_text(value: Column) -> Column:
 
 def has_content(value: Column) -> Column:
     """Whether a value parsed from marked JSON is neither null, false, zero nor
-    empty. The strings ``{}`` and ``[]`` count as empty too."""
+    empty."""
     return value.isNotNull() & ~value.rlike(EMPTY_VALUE)
 
 
@@ -44,7 +64,7 @@ def first_with_content(*values: Column) -> Column:
 
 def object_elements(marked: Column) -> Column:
     """Elements of a parsed array of marked JSON texts, with NULL in place of
-    those that are not objects. A string holding the JSON of an object counts as one."""
+    those that are not objects."""
     return F.transform(marked, lambda e: F.when(e.startswith("{"), unmark(e)))
 
 

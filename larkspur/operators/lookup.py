@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex
 from larkspur.functions.dates import ts_literal
-from larkspur.functions.json import ascii_json, mark_literals, object_elements, value_text
+from larkspur.functions.json import STRICT, ascii_json, is_json, mark_literals, object_elements, value_text
 from larkspur.operators.sequence import number_rows
 
 SNAPSHOT_COLUMNS = ["group_id", "entity_id", "entity_uuid", "created_at", "updated_at",
@@ -166,8 +166,9 @@ def reply_records(replies: DataFrame, as_of: dt.datetime) -> DataFrame:
     body that has a ``requested_id`` key. Carries the request's tenant and
     lookup type, the element position, the key as text and the element as
     compact JSON. Of a key that an element repeats, the last value counts."""
-    elements = object_elements(F.from_json(mark_literals(F.col("response_body")), "array<string>"))
-    records = answers(replies).select("request_id", "tenant_id", "lookup_type",
+    elements = object_elements(F.from_json(mark_literals(F.col("response_body")), "array<string>",
+                                           STRICT))
+    records = answers(replies).where(is_json(F.col("response_body"))).select("request_id", "tenant_id", "lookup_type",
                                       F.posexplode(elements).alias("elem_pos", "payload"))
     key = F.from_json(mark_literals(F.col("payload")), "requested_id string")["requested_id"]
     return (records.where(F.array_contains(F.json_object_keys("payload"), "requested_id"))

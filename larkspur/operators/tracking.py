@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import iso_utc_text, to_utc, ts_literal
-from larkspur.functions.json import (first_with_content, has_content, mark_literals,
+from larkspur.functions.json import (STRICT, first_with_content, has_content, is_json, mark_literals,
                                      object_elements, value_text)
 from larkspur.functions.text import (empty_to_null, normalize_flag, normalize_status,
                                      strip_ws)
@@ -55,10 +55,11 @@ def tracker_items(pages: DataFrame) -> DataFrame:
     """Every work-item object of every page answered with HTTP 200, as JSON text;
     ``item_pos`` is the item's index in the page's list."""
     body = mark_literals(F.col("body"))
-    envelope = F.from_json(body, "items array<string>, data array<string>, results array<string>")
-    lists = F.coalesce(F.from_json(body, "array<string>"), envelope["items"], envelope["data"],
+    envelope = F.from_json(body, "items array<string>, data array<string>, results array<string>",
+                           STRICT)
+    lists = F.coalesce(F.from_json(body, "array<string>", STRICT), envelope["items"], envelope["data"],
                        envelope["results"])
-    return (pages.where(F.col("http_status") == 200)
+    return (pages.where((F.col("http_status") == 200) & is_json(F.col("body")))
             .select("response_id", "fetched_at", "page_no",
                     F.posexplode(object_elements(lists)).alias("item_pos", "item"))
             .where(F.col("item").isNotNull()))

@@ -12,7 +12,7 @@ from larkspur.operators import lookup as lk
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
 # Connection settings of the lookup service used when none are given.
@@ -30,7 +30,7 @@ TEST_IV_HEX = "000102030405060708090a0b0c0d0e0f"
 
 PAGE_SIZE = 100_000
 DETAILS = "entity_details"
-RUN_COLUMN = "run_at"
+EXCHANGES = "lookup_exchanges"
 
 
 def _key_iv(spark: SparkSession, key_hex: str | None, iv_hex: str | None) -> tuple[str, str]:
@@ -130,8 +130,16 @@ def unanswered_pending_entities(spark: SparkSession, data_dir: str) -> DataFrame
                          replies, lk.chunk_outcomes(replies))
 
 
-def _run_key(as_of: dt.datetime) -> str:
-    return as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+def _still_pending(spark: SparkSession, data_dir: str, store: TableStore, run: str) -> DataFrame:
+    """Pending entities without those whose details earlier runs stored."""
+    pending, stored = _pending(spark, data_dir), store.read_runs(DETAILS, before=run)
+    return pending if stored is None else pending.join(stored.select("entity_uuid"), "entity_uuid", "left_anti")
+
+
+def _alert_outage(store: TableStore, replies: DataFrame, as_of: dt.datetime) -> None:
+    health = lk.request_health(lk.chunk_outcomes(replies))
+    write_outbox(store, to_outbox(health.where("alert"), kind="outage_alert",
+                                  channel="integrations", as_of=as_of, body="message"))
 
 
 def entity_detail_collection(spark: SparkSession, data_dir: str,
@@ -141,23 +149,18 @@ def entity_detail_collection(spark: SparkSession, data_dir: str,
     """Store an encrypted payload for every pending entity a record answers,
     and alert when too many requests were lost.
 
-    Rows go to the warehouse's ``entity_details`` under this run's partition
-    (a retry replaces it); the outage alert goes to the outbox once.
+    Rows go to the warehouse's ``entity_details`` under this run (a retry replaces
+    them), and later runs leave their entities out. The outage alert goes to the
+    outbox once.
     """
     key_hex, iv_hex = _key_iv(spark, key_hex, iv_hex)
-    store = store or TableStore(spark, warehouse_root(spark))
+    store, run = store or TableStore(spark, warehouse_root(spark)), run_key(as_of)
     replies = _replies(spark, data_dir)
-    rows = lk.collect_details(_pending(spark, data_dir), lk.reply_records(replies, as_of),
-                              key_hex, iv_hex)
-    run = _run_key(as_of)
-    store.append_run(rows.withColumn(RUN_COLUMN, F.lit(run)), DETAILS, RUN_COLUMN)
-    health = lk.request_health(lk.chunk_outcomes(replies))
-    write_outbox(store, to_outbox(health.where("alert"), kind="outage_alert",
-                                  channel="integrations", as_of=as_of, body="message"))
-    stored = store.read(DETAILS)
-    if stored is None:
-        return rows.limit(0)
-    return stored.where(F.col(RUN_COLUMN) == run).select(*lk.DETAIL_COLUMNS)
+    rows = lk.collect_details(_still_pending(spark, data_dir, store, run),
+                              lk.reply_records(replies, as_of), key_hex, iv_hex)
+    stored = store.write_run(rows, DETAILS, run)
+    _alert_outage(store, replies, as_of)
+    return stored
 
 
 def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFrame,
@@ -289,15 +292,14 @@ def collect_live(spark: SparkSession, data_dir: str, transport, as_of: dt.dateti
     tasks do not change what is used), then attach and encrypt the records.
 
     Returns the detail rows; the exchanges land in ``lookup_exchanges`` under
-    this run's partition and the outage alert goes to the outbox.
+    this run and the outage alert goes to the outbox.
     """
     from larkspur.operators.transport import api_lookup
 
     key_hex, iv_hex = _key_iv(spark, key_hex, iv_hex)
-    store = store or TableStore(spark, warehouse_root(spark))
-    pending = _pending(spark, data_dir)
+    store, run = store or TableStore(spark, warehouse_root(spark)), run_key(as_of)
+    pending = _still_pending(spark, data_dir, store, run)
     chunks = lk.chunk_keys(pending)
-    run = _run_key(as_of)
     requests = chunks.select(
         F.sha2(F.concat_ws("|", F.lit(run), F.coalesce(F.col("tenant_id").cast("string"),
                                                          F.lit("")),
@@ -307,14 +309,8 @@ def collect_live(spark: SparkSession, data_dir: str, transport, as_of: dt.dateti
         lk.request_body(F.col("tenant_id"), F.col("lookup_type"), F.col("ids")).alias("request_body"))
     signed = lk.sign_requests(requests, client_id, secret, BASE_URL, ENDPOINT)
     replies = api_lookup(signed, transport, as_of, pause=pause, parallelism=parallelism)
-    store.append_run(replies.withColumn(RUN_COLUMN, F.lit(run)), "lookup_exchanges", RUN_COLUMN)
-    landed = store.read("lookup_exchanges").where(F.col(RUN_COLUMN) == run).drop(RUN_COLUMN)
+    landed = store.write_run(replies, EXCHANGES, run)
     rows = lk.collect_details(pending, lk.reply_records(landed, as_of), key_hex, iv_hex)
-    store.append_run(rows.withColumn(RUN_COLUMN, F.lit(run)), DETAILS, RUN_COLUMN)
-    health = lk.request_health(lk.chunk_outcomes(landed))
-    write_outbox(store, to_outbox(health.where("alert"), kind="outage_alert",
-                                  channel="integrations", as_of=as_of, body="message"))
-    stored = store.read(DETAILS)
-    if stored is None:
-        return rows.limit(0)
-    return stored.where(F.col(RUN_COLUMN) == run).select(*lk.DETAIL_COLUMNS)
+    stored = store.write_run(rows, DETAILS, run)
+    _alert_outage(store, landed, as_of)
+    return stored

@@ -11,7 +11,7 @@ from larkspur.operators import monitoring as mon
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
 
     With ``as_of`` only the previous hour is checked (the scheduled run);
     without it every hour of the log is. The alerts are written once to the
-    warehouse's alert log (one partition per run, replaced on a retry); the
+    warehouse's alert log, under their run; the
     outbox messages and the returned rows are read from there, so the alerts
     are computed once. Rerunning with the same ``as_of`` records nothing new.
 
@@ -90,12 +90,7 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of,
                                 sources=sources)
     store = store or TableStore(spark, warehouse_root(spark))
-    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ") if as_of else "all_hours"
-    store.append_run(alerts.withColumn("monitor_run", F.lit(run)), ALERTS, "monitor_run")
-    logged = store.read(ALERTS)
-    if logged is None:
-        return alerts.limit(0)
-    written = logged.where(F.col("monitor_run") == run).select(*mon.ALERT_COLUMNS)
+    written = store.write_run(alerts, ALERTS, run_key(as_of) if as_of else "all_hours")
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
     outbox_rows = to_outbox(written.withColumn("subject", F.concat_ws(" ", "kind", "source_name")),
                             kind="metric_alert", channel="monitoring", as_of=as_of,

@@ -16,7 +16,7 @@ from larkspur.plans import tracking as tracking_jobs
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
 
@@ -44,16 +44,9 @@ RUN_MESSAGES = "run_messages"
 
 def outbox_messages(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                     store: TableStore | None = None) -> DataFrame:
-    """Render the run's messages once, keep them under this run's partition,
-    record in the outbox those whose key it lacks (empty ones never get
+    """Render the run's messages once, keep them under this run, record in the outbox those whose key it lacks (empty ones never get
     there), and return the run's messages."""
     store = store or TableStore(spark, warehouse_root(spark))
-    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    messages = run_messages(spark, data_dir, as_of)
-    store.append_run(messages.withColumn("outbox_run", F.lit(run)), RUN_MESSAGES, "outbox_run")
-    stored = store.read(RUN_MESSAGES)
-    if stored is None:
-        return messages.limit(0)
-    rendered = stored.where(F.col("outbox_run") == run).drop("outbox_run")
+    rendered = store.write_run(run_messages(spark, data_dir, as_of), RUN_MESSAGES, run_key(as_of))
     write_outbox(store, rendered)
     return rendered

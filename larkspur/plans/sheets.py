@@ -11,7 +11,7 @@ from larkspur.operators import sheets as sh
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.exports import export_csv, read_csv_export
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
 SNAPSHOT = "reference_snapshot"
@@ -118,10 +118,7 @@ def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime =
                   write=lambda df, folder: df.write.partitionBy("kind").parquet(folder))
     if verdicts.where(F.col("verdict").isin("good", "warning")).limit(1).count() == 0:
         raise NoLoadableFiles("no spreadsheet passed validation; see the issue report")
-    run = sh.snapshot_time(as_of).strftime("%Y%m%dT%H%M%SZ")
-    store.append_run(snapshot_rows(conformed).withColumn("load_run", F.lit(run)), SNAPSHOT,
-                     "load_run")
-    return store.read(SNAPSHOT).where(F.col("load_run") == run).select(*SNAPSHOT_COLUMNS)
+    return store.write_run(snapshot_rows(conformed), SNAPSHOT, run_key(sh.snapshot_time(as_of)))
 
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -13,7 +13,8 @@ from larkspur.operators import tracking as tr
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.scratch import computed_once
+from larkspur.sinks.tables import TableStore, run_key, run_time
 from larkspur.sources.tables import read_table
 
 HISTORY = "work_item_status_history"
@@ -108,20 +109,35 @@ def status_alert_lines(spark: SparkSession, data_dir: str,
         "line_no", "item_id", "status", "line")
 
 
-def status_alert_message(spark: SparkSession, data_dir: str,
-                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return tr.alert_message(tr.alert_lines(_changes(spark, data_dir, as_of)), as_of)
+def _send(store: TableStore, message: DataFrame, as_of: dt.datetime) -> None:
+    write_outbox(store, to_outbox(message, kind="status_alert", channel="work_items",
+                                  as_of=as_of, body="message"))
+
+
+def status_alert_message(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         store: TableStore | None = None) -> DataFrame:
+    """The message with all numbered changes, also recorded in the outbox."""
+    message = computed_once(
+        tr.alert_message(tr.alert_lines(_changes(spark, data_dir, as_of)), as_of), "status-message")
+    _send(store or TableStore(spark, warehouse_root(spark)), message, as_of)
+    return message
 
 
-def history_new_rows(spark: SparkSession, data_dir: str,
-                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rows the poll appends to the history. Every candidate changed at or
-    after the cursor, so only history rows from the cursor on can already
-    hold its key; that bound reaches the history scan."""
+def history_new_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                     store: TableStore | None = None) -> DataFrame:
+    """Rows the poll at ``as_of`` adds to the warehouse's history, under that poll."""
     history = _history(spark, data_dir)
-    cur = ts_literal(cursor_at(history, as_of))
-    candidates = tr.modified_since(_normalized(spark, data_dir), cur, as_of)
-    return tr.new_history_rows(candidates, history.where(F.col("updated_at") >= cur))
+    cur = cursor_at(history, as_of)
+    candidates = tr.modified_since(_normalized(spark, data_dir), ts_literal(cur), as_of)
+    return _record(store or TableStore(spark, warehouse_root(spark)), candidates, history, cur, as_of)
+
+
+def _record(store: TableStore, new: DataFrame, history: DataFrame, cursor: dt.datetime,
+            as_of: dt.datetime) -> DataFrame:
+    """Add a poll's rows to the history. Each changed at or after the cursor, so only history
+    rows from there on can hold its key; that bound reaches the history scan."""
+    recent = history.where(F.col("updated_at") >= ts_literal(cursor))
+    return store.write_run(tr.new_history_rows(new, recent), HISTORY, run_key(as_of))
 
 
 def status_changes_json_export(spark: SparkSession, data_dir: str,
@@ -138,31 +154,29 @@ def work_item_status_alerts(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """One poll: announce status changes and extend the history.
 
-    Reads pages fetched by ``as_of`` that changed since the history cursor,
-    compares each row with the item's latest history row, records one outbox
-    message with all numbered lines (none without lines), and appends every
-    new (item_id, updated_at) pair to the warehouse's history table. Running
-    it again for the same ``as_of`` records and appends nothing new.
+    The history is the landed one with the rows of earlier polls, and a page belongs to
+    the first poll at or after its fetch, so a poll reads only pages fetched since the
+    one before. Each row changed since the history cursor is compared with the item's latest
+    history row. One outbox message holds all numbered lines (none without lines), and every
+    new (item_id, updated_at) pair joins the history. A poll repeated for the same
+    ``as_of`` gives the same rows and records nothing new.
 
-    The poll's rows are parsed once and stored under this run's partition;
-    the changes, the message and the history appends all read that table.
+    The poll's rows are parsed once and stored under this run; the changes, the
+    message and the history rows all read them from there.
     """
-    store = store or TableStore(spark, warehouse_root(spark))
-    history = _history(spark, data_dir)
-    cur = ts_literal(cursor_at(history, as_of))
-    run = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    polled = tr.modified_since(_normalized(spark, data_dir), cur, as_of)
-    store.append_run(polled.withColumn("poll_run", F.lit(run)), POLL_ROWS, "poll_run")
-    stored = store.read(POLL_ROWS)
-    new = (stored.where(F.col("poll_run") == run).drop("poll_run") if stored is not None
-           else polled.limit(0))
+    store, run = store or TableStore(spark, warehouse_root(spark)), run_key(as_of)
+    history, pages = _history(spark, data_dir), read_table(spark, data_dir, "tracker_responses")
+    earlier = store.read_runs(HISTORY, before=run)
+    if earlier is not None:
+        history = history.select(*tr.HISTORY_COLUMNS).unionByName(earlier.select(*tr.HISTORY_COLUMNS))
+        last_poll = run_time(list(store.runs(HISTORY, before=run))[-1])
+        pages = pages.where(F.col("fetched_at") > ts_literal(last_poll))
+    cur = cursor_at(history, as_of)
+    polled = tr.modified_since(tr.normalize_items(tr.tracker_items(pages)), ts_literal(cur), as_of)
+    new = store.write_run(polled, POLL_ROWS, run)
     lines = tr.alert_lines(tr.status_changes(new, tr.latest_status(history)))
-    message = tr.alert_message(lines, as_of)
-    write_outbox(store, to_outbox(message, kind="status_alert", channel="work_items",
-                                  as_of=as_of, body="message"))
-    fresh = tr.new_history_rows(new, history.where(F.col("updated_at") >= cur))
-    store.append_new(fresh, HISTORY, ["item_id", "updated_at"],
-                     existing_filter=F.col("updated_at") >= cur)
+    _send(store, tr.alert_message(lines, as_of), as_of)
+    _record(store, new, history, cur, as_of)
     return lines.select("line_no", "item_id", "item_name", "topic", "status", "rollout_flag",
                         "item_url", "updated_at", "line")
 

@@ -1,28 +1,30 @@
 """Staged warehouse load and entity snapshot refresh jobs.
 
 The staged load reads ``source_events``, ``dim_source`` and ``dim_category``
-and writes ``stage_1`` and ``stage_2`` (replaced on every load), ``stage_3``
-(one partition per run) and ``watermark`` (one partition per run), in that
-order: the watermark is saved only after the stage writes succeeded.
+and writes ``stage_1`` and ``stage_2`` (replaced on every load), ``stage_3``,
+``load_report`` and ``watermark`` (kept for each run), in that order: the watermark
+is saved only after the stage writes succeeded. A load continues from the watermark of
+the load before it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import from_collected, to_utc, ts_literal
 from larkspur.operators import warehouse as wh
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
-from larkspur.sinks.tables import TableStore
+from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
 STAGE_1, STAGE_2, STAGE_3, WATERMARK = "stage_1", "stage_2", "stage_3", "watermark"
-RUN_COLUMN = "run_at"
+LOAD_REPORT = "load_report"
 SNAPSHOT = "entity_snapshot"
+SNAPSHOT_REPORT = "entity_snapshot_report"
 SEGMENT_VIEWS = ("a", "b", "c")
 SNAPSHOT_COLUMNS = ["group_id", "entity_id", "entity_uuid", "created_at", "updated_at",
                     "tenant_id", "lookup_type", "lookup_key"]
@@ -32,10 +34,6 @@ REPLAY_LAST_RUN = dt.datetime(2025, 3, 3, 0, 25, tzinfo=dt.timezone.utc)
 _SAVED = object()
 
 
-def _run_key(as_of: dt.datetime) -> str:
-    return to_utc(as_of).strftime("%Y%m%dT%H%M%S%fZ")
-
-
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "source_events"),
             read_table(spark, data_dir, "dim_source"),
@@ -43,13 +41,12 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def saved_watermark(store: TableStore, as_of: dt.datetime) -> dt.datetime | None:
-    """``max_updated_at`` of the latest load saved at or before ``as_of``."""
-    saved = store.read(WATERMARK)
+    """``max_updated_at`` of the latest load before ``as_of``; a retried load does not
+    see its own."""
+    saved = store.read_runs(WATERMARK, before=run_key(as_of))
     if saved is None:
         return None
-    row = (saved.where(F.col("loaded_at") <= ts_literal(as_of))
-           .orderBy(F.col("loaded_at").desc()).select("max_updated_at").first())
-    return from_collected(row["max_updated_at"]) if row else None
+    return from_collected(saved.agg(F.max_by("max_updated_at", "loaded_at")).first()[0])
 
 
 def run_staged_refresh(events: DataFrame, sources: DataFrame, categories: DataFrame,
@@ -73,29 +70,20 @@ def run_staged_refresh(events: DataFrame, sources: DataFrame, categories: DataFr
         return None
     store.publish(wh.recent_changes(events, as_of), STAGE_1)
     store.publish(wh.enrich_dimensions(store.read_current(STAGE_1), sources, categories), STAGE_2)
-    run = _run_key(as_of)
-    stage3 = (wh.stamp_load(store.read_current(STAGE_2), as_of)
-              .withColumn(RUN_COLUMN, F.lit(run)))
-    store.append_run(stage3, STAGE_3, RUN_COLUMN)
+    run = run_key(as_of)
+    rows = store.write_run(wh.stamp_load(store.read_current(STAGE_2), as_of), STAGE_3, run)
+    store.write_run(stage_counts(store, rows), LOAD_REPORT, run)
     watermark = spark.createDataFrame([tuple(mark)[:len(wh.WATERMARK_COLUMNS)]], stats.schema)
-    store.append_run(watermark.withColumn(RUN_COLUMN, F.lit(run)), WATERMARK, RUN_COLUMN)
-    return _run_rows(store, run)
-
-
-def _run_rows(store: TableStore, run: str) -> DataFrame:
-    """Stage-3 rows of one run (an empty load writes no partition)."""
-    stage3 = store.read(STAGE_3)
-    if stage3 is None:
-        return _empty_stage3(store.spark)
-    return stage3.where(F.col(RUN_COLUMN) == run).select(*wh.STAGE3_COLUMNS)
+    store.write_run(watermark, WATERMARK, run)
+    return rows
 
 
-def stage_counts(store: TableStore, as_of: dt.datetime) -> list[tuple[str, int]]:
-    """Rows in stage 1, stage 2 and this run's part of stage 3."""
-    run = _run_key(as_of)
-    return [("stage_1", store.read_current(STAGE_1).count()),
-            ("stage_2", store.read_current(STAGE_2).count()),
-            ("stage_3", _run_rows(store, run).count())]
+def stage_counts(store: TableStore, stage_3: DataFrame) -> DataFrame:
+    """Rows in stage 1, stage 2 and one run's part of stage 3."""
+    stages = [(STAGE_1, store.read_current(STAGE_1)), (STAGE_2, store.read_current(STAGE_2)),
+              (STAGE_3, stage_3)]
+    return store.spark.createDataFrame([(name, rows.count()) for name, rows in stages],
+                                       "table_name string, row_count bigint")
 
 
 def _empty_stage3(spark: SparkSession) -> DataFrame:
@@ -135,10 +123,10 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                   last_watermark: dt.datetime | None = None,
-                   store: TableStore | None = None) -> DataFrame:
+                   last_watermark=_SAVED, store: TableStore | None = None) -> DataFrame:
     """Gated load into the warehouse's stage tables; returns the stage-3 rows
-    appended by this run (none when the gate is closed)."""
+    appended by this run (none when the gate is closed). The rows in each stage are
+    kept in ``load_report``."""
     store = store or TableStore(spark, f"{warehouse_root(spark)}/staged_load")
     rows = run_staged_refresh(*_inputs(spark, data_dir), store, as_of, last_watermark)
     return rows if rows is not None else _empty_stage3(spark)
@@ -148,8 +136,10 @@ def stage_row_counts(spark: SparkSession, data_dir: str,
                      as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Row counts of the three stage tables after one load into an empty stage 3."""
     store = TableStore(spark, new_run_folder(warehouse_root(spark), "stage_row_counts"))
-    run_staged_refresh(*_inputs(spark, data_dir), store, as_of, None)
-    return spark.createDataFrame(stage_counts(store, as_of), "table_name string, row_count bigint")
+    if run_staged_refresh(*_inputs(spark, data_dir), store, as_of, None) is None:
+        return spark.createDataFrame([(name, 0) for name in (STAGE_1, STAGE_2, STAGE_3)],
+                                     "table_name string, row_count bigint")
+    return store.read_runs(LOAD_REPORT).select("table_name", "row_count")
 
 
 def hourly_refresh_replay(spark: SparkSession, data_dir: str,
@@ -170,12 +160,17 @@ def entity_snapshot_refresh(spark: SparkSession, data_dir: str,
 
     The three views are read in one scan (``segment IN (...)``); the snapshot
     is published as a new version, so readers see the old or the new one,
-    never an empty or partial table. Returns the published snapshot.
+    never an empty or partial table. How many rows each view gave is counted during
+    that write and published beside it. Returns the published snapshot.
     """
     store = store or TableStore(spark, warehouse_root(spark))
     segments = read_table(spark, data_dir, "entity_segments")
     views = segments.where(F.col("segment").isin(*SEGMENT_VIEWS))
-    store.publish(views.select(*SNAPSHOT_COLUMNS), SNAPSHOT)
+    loaded = Observation("loaded rows")
+    counted = views.observe(loaded, *[F.count_if(F.col("segment") == s).alias(s) for s in SEGMENT_VIEWS])
+    store.publish(counted.select(*SNAPSHOT_COLUMNS), SNAPSHOT)
+    store.publish(spark.createDataFrame(list(loaded.get.items()), "segment string, row_count bigint"),
+                  SNAPSHOT_REPORT)
     return store.read_current(SNAPSHOT)
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import ts_literal
+from larkspur.sinks.scratch import computed_once
 from larkspur.sinks.tables import TableStore
 
 OUTBOX = "outbox"
+BUCKET = "key_bucket"
 OUTBOX_COLUMNS = ["message_key", "kind", "channel", "subject", "body", "created_at"]
 
 
@@ -52,6 +54,14 @@ def to_outbox(messages: DataFrame, kind: str, channel: str, as_of: dt.datetime |
 
 
 def write_outbox(store: TableStore, rows: DataFrame) -> None:
-    """Record the outbox rows that are not recorded yet."""
-    store.append_new(rows.dropDuplicates(["message_key"]), OUTBOX, ["message_key"],
-                     partition_by=["kind"])
+    """Record the outbox rows that are not recorded yet.
+
+    The outbox is cut into buckets by the first digit of the key, and only those that
+    a new message can be in are read.
+    """
+    bucket = F.concat(F.lit("k"), F.substring("message_key", 1, 1))
+    fresh = computed_once(rows.dropDuplicates(["message_key"]).withColumn(BUCKET, bucket), OUTBOX)
+    buckets = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+    if buckets:
+        store.append_new(fresh, OUTBOX, ["message_key"], partition_by=[BUCKET],
+                         existing_filter=F.col(BUCKET).isin(*buckets))

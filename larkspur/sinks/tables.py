@@ -2,8 +2,9 @@
 
 Parquet has no transactions, so writes are shaped to be safe under retries:
 
-- ``append_run``: rows of one run go to their own partition, and a retry of
-  the run replaces that partition instead of adding a second copy.
+- ``write_run``: rows of one run are written to a folder of their own and then
+  recorded; of a run that was retried, readers take the attempt recorded last,
+  also if it had no rows.
 - ``publish``: a replaced table is written to a new version folder and only
   then recorded in the table's version log; readers take the newest recorded
   version, so they never see an empty or half-written table.
@@ -12,6 +13,7 @@ Parquet has no transactions, so writes are shaped to be safe under retries:
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -19,8 +21,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.dates import to_utc
+
 VERSION_LOG = "_versions"
 VERSION_COLUMN = "version"
+RUN_COLUMN = "run_at"
+RUN_FORMAT = "%Y%m%dT%H%M%S%fZ"
+
+
+def run_key(as_of: dt.datetime) -> str:
+    """Name of the run at ``as_of``; names sort as their times do."""
+    return to_utc(as_of).strftime(RUN_FORMAT)
+
+
+def run_time(key: str) -> dt.datetime:
+    return dt.datetime.strptime(key, RUN_FORMAT).replace(tzinfo=dt.timezone.utc)
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
@@ -51,11 +70,30 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def append_run(self, df: DataFrame, name: str, run_column: str) -> None:
-        """Write one run's rows under ``run_column=<value>``, replacing only
-        that partition when the run is retried."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(run_column).parquet(self.path(name)))
+    def write_run(self, df: DataFrame, name: str, run: str) -> DataFrame:
+        """Store the rows of one run and return them as stored."""
+        folder = f"{self.path(name)}/{RUN_COLUMN}={run}/{VERSION_COLUMN}={_new_version()}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._record(name, **{RUN_COLUMN: run, VERSION_COLUMN: folder.rpartition("=")[2]})
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def runs(self, name: str, before: str | None = None) -> dict[str, str]:
+        """Each run that wrote the table (before another one) and its last attempt, in order."""
+        log = self._log(name)
+        if log is None:
+            return {}
+        if before is not None:
+            log = log.where(F.col(RUN_COLUMN) < before)
+        latest = log.groupBy(RUN_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+        return dict(sorted(tuple(r) for r in latest.collect()))
+
+    def read_runs(self, name: str, before: str | None = None) -> DataFrame | None:
+        """The rows of all runs (before another one), with their run in ``run_at``; None without runs."""
+        folders = [f"{self.path(name)}/{RUN_COLUMN}={run}/{VERSION_COLUMN}={version}"
+                   for run, version in self.runs(name, before).items()]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.path(name)).parquet(*folders).drop(VERSION_COLUMN)
 
     def append_new(self, df: DataFrame, name: str, key: list[str],
                    partition_by: list[str] | None = None, existing_filter=None) -> None:
@@ -78,23 +116,28 @@ class TableStore:
         ``write(df, folder)`` writes the version (Parquet by default; exports
         pass their own format). Earlier versions are left in place.
         """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = _new_version()
         folder = self.version_path(name, version)
         if write is None:
             df.write.mode("errorifexists").parquet(folder)
         else:
             write(df, folder)
-        log = self.spark.createDataFrame([(version,)], f"{VERSION_COLUMN} string")
-        log.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{VERSION_LOG}")
+        self._record(name, **{VERSION_COLUMN: version})
         return version
 
+    def _record(self, name: str, **entry: str) -> None:
+        log = self.spark.createDataFrame([tuple(entry.values())], ", ".join(f"{c} string" for c in entry))
+        log.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{VERSION_LOG}")
+
+    def _log(self, name: str) -> DataFrame | None:
+        return self.read(f"{name}/{VERSION_LOG}")
+
     def version_path(self, name: str, version: str) -> str:
         return f"{self.path(name)}/{VERSION_COLUMN}={version}"
 
     def current_version(self, name: str) -> str | None:
-        try:
-            log = self.spark.read.parquet(f"{self.path(name)}/{VERSION_LOG}")
-        except AnalysisException:
+        log = self._log(name)
+        if log is None:
             return None
         row = log.agg(F.max(VERSION_COLUMN).alias("v")).first()
         return row["v"] if row else None

@@ -255,7 +255,9 @@ def test_detail_collection_rerun_and_decrypt(spark, small_dir, scratch):
     as_of = dt.datetime(2025, 2, 24, 9, 4, tzinfo=UTC)
     n = plans.entity_detail_collection(spark, small_dir, as_of, store=store).count()
     rows = plans.entity_detail_collection(spark, small_dir, as_of, store=store)
-    assert store.read("entity_details").count() == n == rows.count()
+    assert store.read_runs("entity_details").count() == n == rows.count()
+    later = plans.entity_detail_collection(spark, small_dir, as_of + dt.timedelta(minutes=20), store=store)
+    assert later.count() == 0 and store.read_runs("entity_details").count() == n > 0
     attached = plans.attached_lookup_results(spark, small_dir, as_of)
     plain = rows.select("entity_uuid", aes_cbc_decrypt_hex(F.col("raw_payload"), KEY, IV)
                         .alias("raw_payload"))

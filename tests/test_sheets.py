@@ -136,7 +136,7 @@ def test_snapshot_load_and_csv_round_trip(spark, small_dir, scratch):
     snap = plans.sheet_snapshot_load(spark, small_dir, AS_OF, store=store)
     rows = snap.collect()
     again = plans.sheet_snapshot_load(spark, small_dir, AS_OF, store=store)
-    assert again.count() == len(rows) == store.read(plans.SNAPSHOT).count()
+    assert again.count() == len(rows) == store.read_runs(plans.SNAPSHOT).count()
     assert all(r.snapshot_dt == dt.datetime(2025, 2, 24, 9, 4, 30) for r in rows)
     back = plans.snapshot_csv_export(spark, small_dir, AS_OF).collect()
     norm = lambda v: None if v in (None, "") else v

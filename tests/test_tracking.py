@@ -192,23 +192,54 @@ def test_ids_and_times(spark):
     assert {r.reason for r in tr.rejected_items(items).collect()} == {"bad_timestamp"}
 
 
+@pytest.mark.parametrize("body,positions", [
+    (r'["{\"id\":1}", "{oops", {"id":2}, "\u007b\"id\":3}", 7, null, [{"id":4}]]', [2]),
+    ('[{"id":3}] trailing', []), ('[{"id":3}]] [', []), ('[{"id":3}]} {', []), ('[{"id":3}], "x": 1', []),
+    ("[{'id':3}]", []), ("", []), ("<html>", []), (' [ {"id":3} ] ', [0]),
+    ('{"items":"[{}]","data":[],"results":[{"id":1}]}', []), ('{"items":3,"data":[{"id":1}]}', [0]),
+])
+def test_only_objects_of_whole_json_bodies_are_items(spark, body, positions):
+    # Made-up pages, most of them deliberately broken.
+    page = [(1, dt.datetime(2025, 2, 21), 1, 200, body)]
+    items = tr.tracker_items(spark.createDataFrame(
+        page, "response_id long, fetched_at timestamp, page_no int, http_status int, body string")).collect()
+    assert [i.item_pos for i in items] == positions
+    assert all(json.loads(i.item)["id"] in (1, 2, 3) for i in items)
+
+
 def test_item_with_half_a_surrogate_pair(spark):
     # Made-up corrupted title.
     items = _parse(spark, '{"id":1,"updated_at":"2025-02-20T10:00:00Z","title":"a\\ud800"}')
     assert tr.normalize_items(items).count() == 1
 
 
-def test_alerts_rerun_adds_nothing(spark, small_dir, scratch):
+def _counts(store):
+    return [0 if df is None else df.count() for df in (store.read_runs(plans.HISTORY), store.read("outbox"))]
+
+
+def test_polls_continue_from_each_other(spark, small_dir, scratch):
     store = TableStore(spark, f"{scratch}/tracker")
-    lines = plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store).count()
-    h1 = store.read(plans.HISTORY)
-    n_hist = 0 if h1 is None else h1.count()
-    n_out = 0 if store.read("outbox") is None else store.read("outbox").count()
-    assert n_out == (1 if lines else 0)
-    plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store)
-    h2 = store.read(plans.HISTORY)
-    assert (0 if h2 is None else h2.count()) == n_hist
-    assert (0 if store.read("outbox") is None else store.read("outbox").count()) == n_out
+    lines = sorted(plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store).collect())
+    after = _counts(store)
+    assert lines and after[0] > 0 and after[1] == 1
+    again = plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store)
+    assert sorted(again.collect()) == lines and _counts(store) == after
+    later = AS_OF + dt.timedelta(minutes=1)
+    assert plans.work_item_status_alerts(spark, small_dir, later, store=store).count() == 0
+    assert _counts(store) == after
+    # An earlier poll repeated now still sees only what came before it.
+    again = plans.work_item_status_alerts(spark, small_dir, AS_OF, store=store)
+    assert sorted(again.collect()) == lines and _counts(store) == after
+
+
+def test_single_steps_leave_what_they_report(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/tracker-steps")
+    message = plans.status_alert_message(spark, small_dir, AS_OF, store).collect()
+    assert [r.body for r in store.read("outbox").collect()] == [r.message for r in message]
+    rows = plans.history_new_rows(spark, small_dir, AS_OF, store).collect()
+    assert sorted(store.read_runs(plans.HISTORY).drop("run_at").collect()) == sorted(rows) and rows
+    plans.work_item_status_alerts(spark, small_dir, AS_OF, store)
+    assert _counts(store) == [len(rows), 1]
 
 
 def test_json_export_round_trip(spark, small_dir):

@@ -58,10 +58,10 @@ def test_replay_equals_sequential_loads(spark, small_dir, scratch):
     # The sequential runs start with no saved watermark, as the replay does.
     replay = wh.replay_staged_refresh(events, sources, categories, first, last)
     assert rows_of_spark(replay) == sequential
-    # A second pass over the same runs appends nothing: every gate is closed.
-    n3 = store.read("stage_3").count()
-    assert plans.run_staged_refresh(events, sources, categories, store, last) is None
-    assert store.read("stage_3").count() == n3
+    # The last run repeated takes its own place.
+    n3 = store.read_runs("stage_3").count()
+    plans.run_staged_refresh(events, sources, categories, store, last)
+    assert store.read_runs("stage_3").count() == n3
 
 
 def test_retry_replaces_run_partition(spark, small_dir, scratch):
@@ -70,8 +70,31 @@ def test_retry_replaces_run_partition(spark, small_dir, scratch):
     as_of = dt.datetime(2025, 2, 24, 9, 4, tzinfo=UTC)
     a = plans.run_staged_refresh(events, sources, categories, store, as_of, None).count()
     b = plans.run_staged_refresh(events, sources, categories, store, as_of, None).count()
-    assert a == b == store.read("stage_3").count()
-    assert store.read("watermark").count() == 1
+    assert a == b == store.read_runs("stage_3").count()
+    assert store.read_runs("watermark").count() == 1
+
+
+def test_loads_continue_from_the_saved_watermark(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/continued")
+    as_of = dt.datetime(2025, 4, 1, tzinfo=UTC)
+    events = spark.read.parquet(f"{small_dir}/source_events.parquet")
+    late = events.agg({"updated_at": "max"}).first()[0].replace(tzinfo=UTC) + dt.timedelta(minutes=1)
+    n = plans.staged_refresh(spark, small_dir, late, store=store).count()
+    assert n > 0 and plans.staged_refresh(spark, small_dir, late, store=store).count() == n
+    assert plans.staged_refresh(spark, small_dir, as_of, store=store).count() == 0
+    assert store.read_runs("stage_3").count() == n
+    report = {r.table_name: r.row_count for r in store.read_runs("load_report").collect()}
+    assert report["stage_3"] == report["stage_2"] == n >= report["stage_1"] > 0
+
+
+def test_retry_without_rows_replaces_the_earlier_attempt(spark, scratch):
+    store = TableStore(spark, f"{scratch}/empty-retry")
+    df = spark.createDataFrame([(1,), (2,)], "n long")
+    assert store.write_run(df, "t", "a").count() == 2
+    store.write_run(df, "t", "b")
+    assert store.write_run(df.limit(0), "t", "a").count() == 0
+    assert [r.run_at for r in store.read_runs("t").collect()] == ["b", "b"]
+    assert store.read_runs("t", before="b").count() == 0 and store.read_runs("t", before="a") is None
 
 
 def test_snapshot_publish_keeps_old_version_readable(spark, small_dir, scratch):
@@ -80,6 +103,8 @@ def test_snapshot_publish_keeps_old_version_readable(spark, small_dir, scratch):
     v1 = store.current_version("entity_snapshot")
     second = plans.entity_snapshot_refresh(spark, small_dir, store=store).count()
     assert first == second
+    report = {r.segment: r.row_count for r in store.read_current("entity_snapshot_report").collect()}
+    assert report == {r.segment: r.row_count for r in plans.segment_row_counts(spark, small_dir).collect()}
     assert store.current_version("entity_snapshot") > v1
     assert spark.read.parquet(f"{store.path('entity_snapshot')}/version={v1}").count() == first
 
