@@ -33,5 +33,5 @@ def number_rows(df: DataFrame, order_by: list, name: str = "row_no") -> DataFram
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     numbered = ordered.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
     return (numbered
-            .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
             .drop("_pos", "_part", "_first", "_offset"))

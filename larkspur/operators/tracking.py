@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import iso_utc_text, to_utc, ts_literal
@@ -214,25 +214,31 @@ def alert_lines(changes: DataFrame) -> DataFrame:
     their sentence."""
     followed = changes.where(F.col("status").isin(*FOLLOWED_STATUSES))
     numbered = number_rows(followed, ARRIVAL, "line_no")
-    line = F.concat(F.col("line_no").cast("string"), F.lit(". Item <"), F.col("item_url"),
+    return numbered.withColumn("line_no", F.col("line_no").cast("int")).withColumn("line", alert_line())
+
+
+def alert_line() -> Column:
+    """The numbered sentence of a changed row."""
+    return F.concat(F.col("line_no").cast("string"), F.lit(". Item <"), F.col("item_url"),
                     F.lit("|"), F.col("item_name"), F.lit("> topic *"),
                     F.coalesce(F.col("topic"), F.lit("None")), F.lit("* "),
                     alert_sentence(F.col("status"), F.col("rollout_flag")))
-    return numbered.withColumn("line", line)
 
 
 def alert_message(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One message holding every line in order, or no row without lines."""
-    title = ("#### Work item status changes as of "
-             + to_utc(as_of).strftime("%Y-%m-%d %H:%M:%S") + " UTC:\n")
+    return poll_messages(lines.withColumn("poll_at", ts_literal(as_of))).drop("poll_at")
+
+
+def poll_messages(lines: DataFrame) -> DataFrame:
+    """For each poll with lines, one message that holds them in order."""
+    title = F.concat(F.lit("#### Work item status changes as of "),
+                     F.date_format("poll_at", "yyyy-MM-dd HH:mm:ss"), F.lit(" UTC:\n"))
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    return (lines.agg(ordered.alias("parts"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 0)
-            .select(F.concat(F.lit(title),
-                             F.array_join(F.transform("parts", lambda p: F.concat(p["line"],
-                                                                                   F.lit("\n"))),
-                                          "")).alias("message"),
-                    F.col("n").cast("int").alias("n_lines")))
+    return (lines.groupBy("poll_at").agg(ordered.alias("parts"))
+            .select("poll_at", F.concat(title, F.array_join(F.transform(
+                "parts", lambda p: F.concat(p["line"], F.lit("\n"))), "")).alias("message"),
+                    F.size("parts").alias("n_lines")))
 
 
 def new_history_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
@@ -265,3 +271,22 @@ def stale_items(latest: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFra
             .select("item_id", "item_name", "status", "item_url", "updated_at",
                     F.datediff(F.lit(to_utc(as_of).date()), F.to_date("updated_at"))
                     .alias("days_since")))
+
+
+def status_periods(observations: DataFrame) -> DataFrame:
+    """How long each item kept each status: ``item_id, period_no, status, started_at,
+    ended_at, duration_hours``.
+
+    ``observations`` has ``item_id, updated_at, status`` and ``rank``, which is greatest for
+    the row that counts among those of one item and time. An item's last period is open. The
+    times of one item are sorted together, after its repeated rows are combined.
+    """
+    once = observations.groupBy("item_id", "updated_at").agg(F.max_by("status", "rank").alias("status"))
+    in_time = Window.partitionBy("item_id").orderBy("updated_at")
+    starts = once.withColumn("before", F.lag(F.struct("status")).over(in_time)).where(
+        F.col("before").isNull() | ~F.col("before.status").eqNullSafe(F.col("status")))
+    return (starts.select("item_id", F.row_number().over(in_time).alias("period_no"), "status",
+                          F.col("updated_at").alias("started_at"),
+                          F.lead("updated_at").over(in_time).alias("ended_at"))
+            .withColumn("duration_hours", (F.unix_micros("ended_at") - F.unix_micros("started_at"))
+                        / F.lit(3_600_000_000)))

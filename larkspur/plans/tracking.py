@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import from_collected, ts_literal
+from larkspur.operators import polls
 from larkspur.operators import tracking as tr
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
@@ -181,6 +182,41 @@ def work_item_status_alerts(spark: SparkSession, data_dir: str,
                         "item_url", "updated_at", "line")
 
 
+def tracker_poll_replay(spark: SparkSession, data_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Every alert that the scheduled polls of all landed pages send, in one job.
+
+    What the polls add to the history is kept in the replay's own warehouse folder, and each
+    poll with alerts leaves one outbox message there; a second replay changes neither.
+    """
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/poll_replay")
+    history = _history(spark, data_dir)
+    newest = from_collected(history.agg(F.max("updated_at")).first()[0])
+    new = computed_once(polls.new_rows_of_polls(_normalized(spark, data_dir), newest), "polled-rows")
+    extended = computed_once(polls.extended_history(new, history), "extended-history")
+    store.write_run(extended.where("poll_at IS NOT NULL"), HISTORY, "all_polls")
+    lines = polls.alerts_of_polls(polls.changes_of_polls(new, extended))
+    write_outbox(store, to_outbox(tr.poll_messages(lines), kind="status_alert", channel="work_items",
+                                  as_of=None, body="message", created_at=F.col("poll_at")))
+    return lines.select("poll_at", "line_no", "item_id", "item_name", "topic", "status",
+                        "rollout_flag", "item_url", "updated_at", "old_status")
+
+
+def work_item_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each item stayed in each status, over the history and all landed pages.
+
+    Of rows with one item and time, the one captured last counts, and a landed page
+    before the history.
+    """
+    columns = ["item_id", "updated_at", "status", "captured_at"]
+    landed = _normalized(spark, data_dir).select(*columns, F.lit(True).alias("landed"), "response_id", "item_pos")
+    known = _history(spark, data_dir).select(*columns, F.lit(False).alias("landed"),
+                                             F.lit(None).cast("long").alias("response_id"),
+                                             F.lit(None).cast("int").alias("item_pos"))
+    rank = F.struct("captured_at", "landed", "response_id", "item_pos")
+    return tr.status_periods(landed.unionByName(known).withColumn("rank", rank))
+
+
 def stale_work_items(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                      days: int = 7) -> DataFrame:
     """Open items whose latest history change is older than ``days`` days."""
@@ -215,3 +251,20 @@ FROM ({LATEST_ITEM_STATUS_SQL})
 WHERE (status IS NULL OR status NOT IN ('Completed', 'Rejected'))
   AND updated_at < TIMESTAMPTZ '2025-02-17 09:04:00+00'
 """
+
+# For rows of normalized tracker items registered as ``tracker_rows``.
+WORK_ITEM_STATUS_PERIODS_SQL = """
+WITH o AS (
+  SELECT item_id, updated_at, status, captured_at, 0 AS landed, NULL AS response_id, NULL AS item_pos
+  FROM work_item_status_history
+  UNION ALL SELECT item_id, updated_at, status, captured_at, 1, response_id, item_pos FROM tracker_rows),
+once AS (SELECT * FROM o QUALIFY row_number() OVER (
+  PARTITION BY item_id, updated_at ORDER BY captured_at DESC, landed DESC, response_id DESC, item_pos DESC) = 1),
+marked AS (SELECT *, row_number() OVER w AS n, lag(status) OVER w AS before FROM once
+           WINDOW w AS (PARTITION BY item_id ORDER BY updated_at)),
+starts AS (SELECT * FROM marked WHERE n = 1 OR status IS DISTINCT FROM before)
+SELECT item_id, CAST(row_number() OVER w AS INTEGER) AS period_no, status, updated_at AS started_at,
+       lead(updated_at) OVER w AS ended_at,
+       (epoch_us(lead(updated_at) OVER w) - epoch_us(updated_at)) / 3600000000 AS duration_hours
+FROM starts WINDOW w AS (PARTITION BY item_id ORDER BY updated_at)
+"""
