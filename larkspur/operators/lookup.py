@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex
-from larkspur.functions.dates import ts_literal
+from larkspur.functions.dates import hour_start, ts_literal
 from larkspur.functions.json import STRICT, ascii_json, is_json, mark_literals, object_elements, value_text
 from larkspur.operators.sequence import number_rows
 
@@ -131,12 +131,13 @@ def sign_requests(requests: DataFrame, client_id: str | None, secret: str | None
 def chunk_outcomes(replies: DataFrame) -> DataFrame:
     """Outcome of every request: ``success`` on the first 200 among attempts
     1 to 3, else ``lost``; attempts used, status codes up to that 200, the
-    answer time, and the time of the first attempt."""
+    answer time, and the times of the first and last attempt."""
     counted = F.col("attempt").between(1, MAX_ATTEMPTS)
     per = (replies.groupBy("request_id")
            .agg(F.array_sort(F.collect_list(F.when(counted, F.struct(
                "attempt", "status_code", "received_at")))).alias("atts"),
-               F.min("received_at").alias("first_received_at")))
+               F.min("received_at").alias("first_received_at"),
+               F.max("received_at").alias("last_received_at")))
     ok = F.get(F.filter("atts", lambda a: a["status_code"] == 200), 0)
     upto = F.coalesce(ok["attempt"], F.lit(MAX_ATTEMPTS))
     return per.select(
@@ -146,7 +147,7 @@ def chunk_outcomes(replies: DataFrame) -> DataFrame:
         F.transform(F.filter("atts", lambda a: a["attempt"] <= upto),
                     lambda a: a["status_code"]).alias("status_codes"),
         ok["received_at"].alias("answered_at"),
-        "first_received_at")
+        "first_received_at", "last_received_at")
 
 
 def answers(replies: DataFrame) -> DataFrame:
@@ -157,24 +158,34 @@ def answers(replies: DataFrame) -> DataFrame:
             .agg(F.min("tenant_id").alias("tenant_id"), F.min("lookup_type").alias("lookup_type"),
                  F.min_by(F.when(ok, F.col("response_body")), F.when(ok, F.col("attempt")))
                  .alias("response_body"),
+                 F.min_by(F.when(ok, F.col("received_at")), F.when(ok, F.col("attempt")))
+                 .alias("answered_at"),
                  F.max(ok).alias("answered"))
             .where("answered").drop("answered"))
 
 
-def reply_records(replies: DataFrame, as_of: dt.datetime) -> DataFrame:
+def reply_records(replies: DataFrame, as_of: dt.datetime | None) -> DataFrame:
     """One row per record of an answer: every object element of a JSON-array
     body that has a ``requested_id`` key. Carries the request's tenant and
     lookup type, the element position, the key as text and the element as
-    compact JSON. Of a key that an element repeats, the last value counts."""
+    compact JSON. Of a key that an element repeats, the last value counts.
+    ``ingested_at`` is ``as_of``; without one, the run of the hour in which the answer came."""
+    ingested_at = ts_literal(as_of) if as_of else run_of_hour(F.col("answered_at"))
     elements = object_elements(F.from_json(mark_literals(F.col("response_body")), "array<string>",
                                            STRICT))
-    records = answers(replies).where(is_json(F.col("response_body"))).select("request_id", "tenant_id", "lookup_type",
+    records = answers(replies).where(is_json(F.col("response_body"))).select("request_id", "tenant_id", "lookup_type", "answered_at",
                                       F.posexplode(elements).alias("elem_pos", "payload"))
     key = F.from_json(mark_literals(F.col("payload")), "requested_id string")["requested_id"]
     return (records.where(F.array_contains(F.json_object_keys("payload"), "requested_id"))
             .select("request_id", "tenant_id", "lookup_type", "elem_pos",
                     value_text(key).alias("requested_id"), "payload",
-                    ts_literal(as_of).alias("ingested_at")))
+                    ingested_at.alias("ingested_at")))
+
+
+def run_of_hour(received_at: Column) -> Column:
+    """The hourly run that handles what was received: the first full hour at or after it."""
+    hour = hour_start(received_at)
+    return F.when(hour == received_at, hour).otherwise(hour + F.expr("INTERVAL 1 HOUR"))
 
 
 def attach_records(pending: DataFrame, records: DataFrame, on_key_only: bool = False) -> DataFrame:
@@ -195,6 +206,13 @@ def attached_results(pending: DataFrame, records: DataFrame) -> DataFrame:
     return attach_records(pending, records).select(*DETAIL_COLUMNS)
 
 
+def first_answers(attached: DataFrame) -> DataFrame:
+    """Attached records of each entity's earliest run. What later runs would find is left
+    out, since the entity is no longer pending by then."""
+    earliest = F.min("ingested_at").over(Window.partitionBy("entity_uuid"))
+    return attached.withColumn("earliest", earliest).where("ingested_at = earliest").drop("earliest")
+
+
 def cross_tenant_matches(pending: DataFrame, records: DataFrame) -> DataFrame:
     """Pending rows a key-only join would attach to another tenant's or
     lookup type's record."""
@@ -285,6 +303,45 @@ def daily_health(outcomes: DataFrame, threshold: float = OUTAGE_THRESHOLD,
                           (F.col("successful") * 100 <= F.col("total") * k).alias("alert"))
 
 
+def run_health(outcomes: DataFrame, threshold: float = OUTAGE_THRESHOLD) -> DataFrame:
+    """``request_health`` for each hourly run. A request belongs to the run that learns its
+    outcome: when its answer comes or, if it is lost, its last attempt."""
+    known = F.coalesce("answered_at", "last_received_at")
+    agg = outcomes.groupBy(run_of_hour(known).alias("run_at")).agg(
+        F.count_if(F.col("outcome") == "success").alias("successful"),
+        F.count_if(F.col("outcome") == "lost").alias("lost"), F.count(F.lit(1)).alias("total"))
+    return agg.select("run_at", "successful", "lost", "total", *_health_columns(threshold))
+
+
+def outages(requests: DataFrame) -> DataFrame:
+    """Unbroken runs of lost requests per tenant: ``tenant_id, first_request_id, outage_start,
+    outage_end, lost_requests``.
+
+    ``requests`` has ``request_id, tenant_id, outcome`` and the times of the first and last
+    attempt. A tenant's requests are ordered by the first attempt, then by id. All requests
+    are numbered in one order, and the lost ones once more among themselves: as long as both
+    numbers rise together, no answered request lies between. So no tenant is sorted in one task.
+    """
+    order = [F.col("tenant_id").asc_nulls_first(), "first_received_at", "request_id"]
+    lost = number_rows(requests, order, "place").where("outcome = 'lost'")
+    numbered = number_rows(lost, ["place"], "lost_place")
+    return (numbered.groupBy("tenant_id", (F.col("place") - F.col("lost_place")).alias("answered_before"))
+            .agg(F.min_by("request_id", "place").alias("first_request_id"),
+                 F.min("first_received_at").alias("outage_start"),
+                 F.max("last_received_at").alias("outage_end"),
+                 F.count(F.lit(1)).alias("lost_requests"))
+            .drop("answered_before"))
+
+
+def outage_text() -> Column:
+    """Chat text of one tenant's outage."""
+    time = lambda c: F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    tenant = F.coalesce(F.col("tenant_id").cast("string"), F.lit("unknown"))
+    return F.concat(F.lit("#### Lookup outage for tenant "), tenant, F.lit("\n- From: *"), time("outage_start"),
+                    F.lit("* to *"), time("outage_end"), F.lit("* (UTC)\n- Lost requests: *"),
+                    F.format_number("lost_requests", 0), F.lit("*"))
+
+
 def take_page(df: DataFrame, order_by: list[str], n: int) -> DataFrame:
     """The first ``n`` rows in the given order.
 

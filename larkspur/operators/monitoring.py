@@ -24,6 +24,8 @@ from larkspur.operators.joins import broadcast_if_small
 
 SUCCESS = 1
 ERROR = 2
+# An hour is judged four minutes after its end.
+MONITOR_DELAY = dt.timedelta(minutes=64)
 
 
 def hourly_metrics(events: DataFrame) -> DataFrame:
@@ -276,3 +278,29 @@ def hour_of_day_profile(metrics: DataFrame, threshold: float = 0.1) -> DataFrame
                  F.sum("cnt_success").alias("cnt_success"),
                  F.count_if(F.col("rate_class") != "quiet").alias("n_bad_hours"))
             .withColumn("success_rate", F.col("cnt_success") / F.col("cnt_total")))
+
+
+def revised_hours(events: DataFrame, dictionary: DataFrame, delay: dt.timedelta = MONITOR_DELAY,
+                  threshold: float = 0.1) -> DataFrame:
+    """Source-hours that the monitor would class differently today than it did then.
+
+    The monitor judged an hour ``delay`` after its start, from the rows changed by then; the hour
+    had no rows for it if all came later. Both views are counted in the same aggregation.
+    """
+    hour = hour_start(F.col("created_at"))
+    seen = F.coalesce(F.col("updated_at") <= hour + F.lit(delay), F.lit(False))
+    success = F.col("status_code") == SUCCESS
+    per_event = (events.where(F.col("created_at").isNotNull())
+                 .groupBy("source_id", hour.alias("hour_start"), "event_id")
+                 .agg(F.max(seen).alias("seen"), F.count_if(success & seen).alias("success_then"),
+                      F.count_if(success).alias("success_now")))
+    hours = (per_event.groupBy("source_id", "hour_start")
+             .agg(F.count_if("seen").alias("total_then"), F.sum("success_then").alias("success_then"),
+                  F.count(F.lit(1)).alias("total_now"), F.sum("success_now").alias("success_now")))
+    then = F.when(F.col("total_then") == 0, F.lit("silent")).otherwise(
+        classify_rate(F.col("success_then"), F.col("total_then"), threshold))
+    now = classify_rate(F.col("success_now"), F.col("total_now"), threshold)
+    revised = hours.withColumns({"class_then": then, "class_now": now}).where("class_then <> class_now")
+    return label_sources(revised, dictionary).select(
+        "source_id", "source_name", "hour_start", "class_then", "class_now", "total_then",
+        "success_then", "total_now", "success_now")

@@ -185,6 +185,38 @@ def replay_staged_refresh(events: DataFrame, sources: DataFrame, categories: Dat
     return enrich_dimensions(appended, sources, categories).select(*STAGE3_COLUMNS)
 
 
+def covered_hours(runs: DataFrame, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """``hour_start, covered_from, covered_to``: the times that loads at ``run_at`` brought in,
+    both ends included, without overlaps and cut at full hours.
+
+    There is a row for each load, which a single window can order.
+    """
+    in_time = Window.orderBy("run_at")
+    span = runs.select("run_at", (F.col("run_at") - F.lit(lookback)).alias("since")).distinct()
+    gap = F.col("since") > F.lag("run_at").over(in_time)
+    merged = (span.withColumn("gap", F.coalesce(gap, F.lit(True)).cast("int"))
+              .withColumn("stretch", F.sum("gap").over(in_time))
+              .groupBy("stretch").agg(F.min("since").alias("since"), F.max("run_at").alias("until")))
+    hour = F.expr("INTERVAL 1 HOUR")
+    return merged.select("since", "until", F.explode(F.sequence(
+        F.date_trunc("hour", "since"), F.date_trunc("hour", "until"), hour)).alias("hour_start")).select(
+        "hour_start", F.greatest("since", "hour_start").alias("covered_from"),
+        F.least("until", F.col("hour_start") + hour).alias("covered_to"))
+
+
+def missed_by_loads(events: DataFrame, runs: DataFrame, as_of: dt.datetime,
+                    lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """Rows seen at ``as_of`` that no load at ``run_at`` brought in, however old they are.
+
+    Loads are known by the stretches of time they cover. A row meets only those of its own hour, so the
+    number of loads doesn't matter. Rows without ``updated_at`` are never loaded.
+    """
+    covered = covered_hours(runs, lookback)
+    inside = ((F.date_trunc("hour", events["updated_at"]) == covered["hour_start"])
+              & events["updated_at"].between(covered["covered_from"], covered["covered_to"]))
+    return seen_at(events, as_of).join(broadcast_if_small(covered), inside, "left_anti")
+
+
 def replay_repeat_counts(stage3: DataFrame) -> DataFrame:
     """Event versions appended by two or more runs."""
     return (stage3.groupBy("event_id", "updated_at")

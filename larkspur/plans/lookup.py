@@ -12,6 +12,7 @@ from larkspur.operators import lookup as lk
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
+from larkspur.sinks.scratch import computed_once
 from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def lookup_reply_rows(spark: SparkSession, data_dir: str,
 
 def chunk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success or loss of every request under the retry rule."""
-    return lk.chunk_outcomes(_replies(spark, data_dir)).drop("first_received_at")
+    return lk.chunk_outcomes(_replies(spark, data_dir)).drop("first_received_at", "last_received_at")
 
 
 def lookup_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +164,38 @@ def entity_detail_collection(spark: SparkSession, data_dir: str,
     return stored
 
 
+def hourly_collection_replay(spark: SparkSession, data_dir: str, key_hex: str | None = None,
+                             iv_hex: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """All details that hourly collections store over the landed replies, in one job.
+
+    A run handles the answers of the hour before it and looks up only entities that no
+    earlier run stored, so each entity gets all records of the first run that has any. Details
+    and outage alerts go to the replay's own warehouse folder; a second replay changes neither.
+    """
+    key_hex, iv_hex = _key_iv(spark, key_hex, iv_hex)
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/collection_replay")
+    replies = _replies(spark, data_dir)
+    attached = lk.attached_results(_pending(spark, data_dir), lk.reply_records(replies, None))
+    rows = lk.encrypt_records(lk.first_answers(attached), key_hex, iv_hex, column="raw_payload", into="raw_payload")
+    stored = store.write_run(rows.select(*lk.DETAIL_COLUMNS), DETAILS, "all_hours")
+    health = lk.run_health(lk.chunk_outcomes(replies)).where("alert")
+    write_outbox(store, to_outbox(health, kind="outage_alert", channel="integrations", as_of=None,
+                                  body="message", created_at=F.col("run_at"), about=F.col("run_at").cast("string")))
+    return stored
+
+
+def outage_window_alerts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """When each tenant's lookups began and ceased to get lost, with one outbox message for each outage."""
+    store = store or TableStore(spark, warehouse_root(spark))
+    replies = _replies(spark, data_dir)
+    tenants = replies.groupBy("request_id").agg(F.min_by("tenant_id", "attempt").alias("tenant_id"))
+    outages = lk.outages(lk.chunk_outcomes(replies).join(tenants, "request_id"))
+    rows = computed_once(outages.withColumn("message", lk.outage_text()), "outages")
+    write_outbox(store, to_outbox(rows, kind="tenant_outage", channel="integrations", as_of=None, body="message",
+                                  created_at=F.col("outage_end"), about=F.col("first_request_id")))
+    return rows
+
+
 def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFrame,
                      records: DataFrame, key_hex: str, iv_hex: str, n: int,
                      store: TableStore) -> None:
@@ -252,6 +285,18 @@ SELECT f.request_id,
 FROM f JOIN lookup_replies r USING (request_id) GROUP BY f.request_id, ok
 """
 
+OUTAGE_WINDOW_ALERTS_SQL = """
+WITH r AS (SELECT request_id, arg_min(coalesce(CAST(tenant_id AS VARCHAR), ''), attempt) AS tenant,
+                  min(received_at) AS first_at, max(received_at) AS last_at,
+                  count(*) FILTER (WHERE status_code = 200 AND attempt BETWEEN 1 AND 3) = 0 AS lost
+           FROM lookup_replies GROUP BY 1),
+n AS (SELECT *, sum(CASE WHEN lost THEN 0 ELSE 1 END) OVER (PARTITION BY tenant ORDER BY first_at, request_id)
+             AS answered FROM r)
+SELECT TRY_CAST(tenant AS BIGINT) AS tenant_id, arg_min(request_id, (first_at, request_id)) AS first_request_id,
+       min(first_at) AS outage_start, max(last_at) AS outage_end, count(*) AS lost_requests
+FROM n WHERE lost GROUP BY tenant, answered
+"""
+
 _HEALTH_COUNTS = f"""
 o AS ({CHUNK_OUTCOMES_SQL}),
 c AS (SELECT count(*) FILTER (WHERE outcome = 'success') AS successful,

@@ -69,6 +69,11 @@ def source_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.hour_of_day_profile(mon.hourly_metrics(_events(spark, data_dir)))
 
 
+def revised_hour_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose alert class changed once late and updated events had landed."""
+    return mon.revised_hours(_events(spark, data_dir), _dictionary(spark, data_dir))
+
+
 ALERTS = "monitor_alerts"
 
 
@@ -200,3 +205,19 @@ SELECT source_id, CAST(hour(hour_start) AS INTEGER) AS hour_of_day, count(*) AS
        sum(cnt_success) / sum(cnt_total) AS success_rate
 FROM m GROUP BY 1, 2
 """
+
+REVISED_HOUR_ALERTS_SQL = f"""
+WITH e AS (SELECT *, date_trunc('hour', created_at) AS hour_start,
+                  coalesce(updated_at <= date_trunc('hour', created_at) + INTERVAL 64 MINUTE, false) AS seen
+           FROM source_events WHERE created_at IS NOT NULL),
+h AS (SELECT source_id, hour_start, count(DISTINCT event_id) FILTER (WHERE seen) AS total_then,
+             count(*) FILTER (WHERE seen AND status_code = 1) AS success_then,
+             count(DISTINCT event_id) AS total_now, count(*) FILTER (WHERE status_code = 1) AS success_now
+      FROM e GROUP BY 1, 2),
+c AS (SELECT *, CASE WHEN total_then = 0 THEN 'silent' WHEN 20000 * success_then <= total_then THEN 'critical'
+                     WHEN 20000 * success_then < 1999 * total_then THEN 'alert' ELSE 'quiet' END AS class_then,
+             CASE WHEN 20000 * success_now <= total_now THEN 'critical'
+                  WHEN 20000 * success_now < 1999 * total_now THEN 'alert' ELSE 'quiet' END AS class_now FROM h)
+SELECT c.* EXCLUDE (source_id), c.source_id, l.source_name
+FROM c JOIN ({SOURCE_LABELS_SQL}) l USING (source_id) WHERE class_then <> class_now
+"""

@@ -18,7 +18,7 @@ from larkspur.functions.dates import from_collected, to_utc, ts_literal
 from larkspur.operators import warehouse as wh
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
-from larkspur.sinks.tables import TableStore, run_key
+from larkspur.sinks.tables import TableStore, run_key, run_time
 from larkspur.sources.tables import read_table
 
 STAGE_1, STAGE_2, STAGE_3, WATERMARK = "stage_1", "stage_2", "stage_3", "watermark"
@@ -30,6 +30,11 @@ SNAPSHOT_COLUMNS = ["group_id", "entity_id", "entity_uuid", "created_at", "updat
                     "tenant_id", "lookup_type", "lookup_key"]
 REPLAY_FIRST_RUN = dt.datetime(2025, 2, 3, 0, 25, tzinfo=dt.timezone.utc)
 REPLAY_LAST_RUN = dt.datetime(2025, 3, 3, 0, 25, tzinfo=dt.timezone.utc)
+# Hourly loads that failed, and when they are made up for.
+FIRST_FAILED_RUN = dt.datetime(2025, 2, 20, 3, 25, tzinfo=dt.timezone.utc)
+LAST_FAILED_RUN = dt.datetime(2025, 2, 20, 14, 25, tzinfo=dt.timezone.utc)
+BACKFILL_AS_OF = dt.datetime(2025, 3, 3, 1, 0, tzinfo=dt.timezone.utc)
+BACKFILL_REPORT = "backfill_report"
 
 _SAVED = object()
 
@@ -154,6 +159,29 @@ def replay_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.replay_repeat_counts(hourly_refresh_replay(spark, data_dir))
 
 
+def staged_load_backfill(spark: SparkSession, data_dir: str, as_of: dt.datetime = BACKFILL_AS_OF,
+                         runs: DataFrame | None = None, store: TableStore | None = None) -> DataFrame:
+    """Append to stage 3 every event version that no hourly load brought there.
+
+    ``runs`` lists the loads that succeeded (``run_at``); by default the hourly schedule without the
+    failed ones of 20 February. A backfill covers all changes up to its ``as_of``, so a later
+    one starts there. The number of appended rows is kept in ``backfill_report``.
+    """
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/staged_load")
+    if runs is None:
+        runs = wh.replay_runs(spark, REPLAY_FIRST_RUN, REPLAY_LAST_RUN).where(
+            ~F.col("run_at").between(ts_literal(FIRST_FAILED_RUN), ts_literal(LAST_FAILED_RUN)))
+    events, sources, categories = _inputs(spark, data_dir)
+    run = run_key(as_of)
+    earlier = list(store.runs(BACKFILL_REPORT, before=run))
+    if earlier:
+        events = events.where(F.col("updated_at") > ts_literal(run_time(earlier[-1])))
+    missed = wh.enrich_dimensions(wh.missed_by_loads(events, runs, as_of), sources, categories)
+    rows = store.write_run(wh.stamp_load(missed, as_of), STAGE_3, f"{run}-backfill")
+    store.write_run(spark.createDataFrame([(rows.count(),)], "row_count bigint"), BACKFILL_REPORT, run)
+    return rows
+
+
 def entity_snapshot_refresh(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """Rebuild the entity snapshot from its segment views in one replace.
@@ -242,6 +270,13 @@ rows AS (SELECT e.*, g.run_at AS snapshot_loaded_at FROM source_events e JOIN ga
 {_ENRICH.format(extra=", e.snapshot_loaded_at", src="rows")}
 """
 
+STAGED_LOAD_BACKFILL_SQL = _ENRICH.format(extra=", TIMESTAMPTZ '2025-03-03 01:00:00+00' AS snapshot_loaded_at", src="""(
+  SELECT * FROM source_events e WHERE updated_at <= TIMESTAMPTZ '2025-03-03 01:00:00+00' AND NOT EXISTS (
+    SELECT 1 FROM (SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-03 00:25:00+00',
+                                                 TIMESTAMPTZ '2025-03-03 00:25:00+00', INTERVAL 1 HOUR)) AS run_at)
+    WHERE run_at NOT BETWEEN TIMESTAMPTZ '2025-02-20 03:25:00+00' AND TIMESTAMPTZ '2025-02-20 14:25:00+00'
+      AND e.updated_at BETWEEN run_at - INTERVAL 2 HOUR AND run_at))""")
+
 REPLAY_REPEAT_COUNTS_SQL = f"""
 SELECT event_id, updated_at, count(DISTINCT snapshot_loaded_at) AS n_runs, count(*) AS n_rows,
        min(snapshot_loaded_at) AS first_loaded_at, max(snapshot_loaded_at) AS last_loaded_at

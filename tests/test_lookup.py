@@ -279,3 +279,53 @@ def test_paged_collection_matches_single_pass(spark, small_dir, page):
         assert collections.Counter(got) <= collections.Counter(want)
         uuids = [r[2] for r in got]
         assert got
+
+
+def _hour_after(t):
+    hour = t.floor("h")
+    return hour if hour == t else hour + pd.Timedelta(hours=1)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_hourly_replay_equals_a_loop(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    rep = pd.read_parquet(f"{data_dir}/lookup_replies.parquet")
+    ok = rep[rep.attempt.between(1, 3) & (rep.status_code == 200)].sort_values("attempt")
+    answered = ok.groupby("request_id").received_at.first().map(_hour_after).to_dict()
+    by_key = collections.defaultdict(list)
+    for rid, _, text, el, tenant, kind in _records_py(data_dir):
+        by_key[text, tenant, kind].append((answered[rid], el))
+    pending, stored, want = list(_pending_py(data_dir).itertuples()), set(), []
+    for run in sorted(set(answered.values())):
+        own = []
+        for row in pending:
+            tenant = None if pd.isna(row.tenant_id) else int(row.tenant_id)
+            if row.entity_uuid not in stored and row.lookup_key is not None:
+                own += [(row.entity_id, row.entity_uuid, run.tz_localize(None).to_pydatetime(), json.dumps(el, sort_keys=True))
+                        for at, el in by_key[row.lookup_key, tenant, row.lookup_type] if at == run]
+        stored |= {r[1] for r in own}
+        want += own
+    store = TableStore(spark, f"{scratch}/hourly-{folder}")
+    for _ in range(2):
+        rows = plans.hourly_collection_replay(spark, data_dir, store=store)
+        plain = rows.withColumn("raw_payload", aes_cbc_decrypt_hex(F.col("raw_payload"), KEY, IV)).collect()
+        got = [(r.entity_id, r.entity_uuid, r.ingested_at, json.dumps(json.loads(r.raw_payload), sort_keys=True)) for r in plain]
+        assert collections.Counter(got) == collections.Counter(want) and want
+        assert store.read_runs(plans.DETAILS).count() == len(want)
+        # Half the requests of one day were lost.
+        alerts = store.read("outbox").collect()
+        assert {a.created_at.date() for a in alerts} >= {dt.date(2025, 2, 20)}
+    assert len(alerts) == lk.run_health(lk.chunk_outcomes(plans._replies(spark, data_dir))).where(
+        "successful <= 0.85 * total").count()
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_outages_match_sql(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    store = TableStore(spark, f"{scratch}/outages-{folder}")
+    rows = plans.outage_window_alerts(spark, data_dir, store)
+    assert_matches_sql(rows.drop("message"), duck_for(data_dir), plans.OUTAGE_WINDOW_ALERTS_SQL)
+    assert rows.agg(F.sum("lost_requests")).first()[0] == plans.lookup_request_health(spark, data_dir).first().lost
+    for _ in range(2):
+        assert sorted(m.body for m in store.read("outbox").collect()) == sorted(r.message for r in rows.collect())
+        plans.outage_window_alerts(spark, data_dir, store)

@@ -129,3 +129,11 @@ def test_all_hours_alerts_are_stamped_with_their_hour_end(spark, small_dir, scra
     assert outbox.count() == n
     ends = {r[0] for r in alerts.select(F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).collect()}
     assert {r.created_at for r in outbox.select("created_at").collect()} <= ends
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_revised_hours_match_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = plans.revised_hour_alerts(spark, data_dir)
+    assert_matches_sql(rows, duck_for(data_dir), plans.REVISED_HOUR_ALERTS_SQL)
+    assert rows.count() > 0

@@ -22,6 +22,7 @@ UTC = dt.timezone.utc
     (plans.stage_row_counts, plans.STAGE_ROW_COUNTS_SQL),
     (plans.hourly_refresh_replay, plans.HOURLY_REFRESH_REPLAY_SQL),
     (plans.replay_repeat_counts, plans.REPLAY_REPEAT_COUNTS_SQL),
+    (plans.staged_load_backfill, plans.STAGED_LOAD_BACKFILL_SQL),
     (plans.entity_snapshot_refresh, plans.ENTITY_SNAPSHOT_REFRESH_SQL),
 ])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -119,3 +120,22 @@ def test_union_segments_by_position(spark):
 def test_segment_counts_match_sql(spark, odd_dir):
     assert_matches_sql(plans.segment_row_counts(spark, odd_dir), duck_for(odd_dir),
                        plans.SEGMENT_ROW_COUNTS_SQL)
+
+
+def test_backfill_closes_the_gap_once(spark, small_dir, scratch):
+    """Loads, then a backfill: stage 3 has every version, and the next backfill finds nothing."""
+    store = TableStore(spark, f"{scratch}/backfill")
+    n = plans.staged_load_backfill(spark, small_dir, store=store).count()
+    assert n > 0 and plans.staged_load_backfill(spark, small_dir, store=store).count() == n
+    later = plans.BACKFILL_AS_OF + dt.timedelta(microseconds=1)
+    assert plans.staged_load_backfill(spark, small_dir, later, store=store).count() == 0
+    assert store.read_runs("stage_3").count() == n
+    assert [r.row_count for r in store.read_runs("backfill_report").orderBy("run_at").collect()] == [n, 0]
+
+
+def test_covered_hours_merge_loads(spark):
+    t = lambda h, m=0: dt.datetime(2025, 2, 3, h, m)
+    runs = spark.createDataFrame([(t(5),), (t(6, 30),), (t(10),), (t(12),)], "run_at timestamp")
+    got = sorted(tuple(r) for r in wh.covered_hours(runs).collect())
+    assert got == [(t(3), t(3), t(4)), (t(4), t(4), t(5)), (t(5), t(5), t(6)), (t(6), t(6), t(6, 30)),
+                   *[(t(h), t(h), t(h + 1)) for h in (8, 9, 10, 11)], (t(12), t(12), t(12))]
