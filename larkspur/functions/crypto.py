@@ -33,6 +33,13 @@ def aes_cbc_decrypt_hex(cipher_hex: Column, key_hex: str, iv_hex: str) -> Column
                     "UTF-8")
 
 
+def try_aes_cbc_decrypt_hex(cipher_hex: Column, key_hex: str, iv_hex: str) -> Column:
+    """As ``aes_cbc_decrypt_hex``, but NULL for text that is not hex, doesn't decrypt or gives no UTF-8."""
+    sealed = F.concat(F.unhex(F.lit(iv_hex)), F.unhex(F.when(cipher_hex.rlike("^([0-9A-Fa-f]{2})+$"), cipher_hex)))
+    text = F.try_aes_decrypt(sealed, F.unhex(F.lit(key_hex)), F.lit("CBC"), F.lit("PKCS")).cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def hmac_sha512_hex(message: Column, secret: str) -> Column:
     """Lower-case hex HMAC-SHA-512 of the UTF-8 text with the given secret.
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex
+from larkspur.functions.crypto import aes_cbc_hex, hmac_sha512_hex, try_aes_cbc_decrypt_hex
 from larkspur.functions.dates import hour_start, ts_literal
 from larkspur.functions.json import STRICT, ascii_json, is_json, mark_literals, object_elements, value_text
 from larkspur.operators.sequence import number_rows
@@ -237,6 +237,13 @@ def collect_details(pending: DataFrame, records: DataFrame, key_hex: str,
                            column="raw_payload", into="raw_payload").select(*DETAIL_COLUMNS)
 
 
+def opened_details(details: DataFrame, key_hex: str, iv_hex: str) -> DataFrame:
+    """Stored details with their ``plain`` JSON object, NULL where the payload can't be read as one."""
+    text = details.withColumn("plain", try_aes_cbc_decrypt_hex(F.col("raw_payload"), key_hex, iv_hex))
+    readable = is_json(F.col("plain")) & F.json_object_keys("plain").isNotNull()
+    return text.withColumn("plain", F.when(readable, F.col("plain")))
+
+
 def unanswered(pending: DataFrame, records: DataFrame, replies: DataFrame,
                outcomes: DataFrame) -> DataFrame:
     """Pending rows no record answered, with the reason: ``not_requested``

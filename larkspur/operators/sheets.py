@@ -111,13 +111,14 @@ def _sorted_distinct(arr: Column) -> Column:
     return F.array_sort(F.array_distinct(arr))
 
 
-def with_verdicts(headers: DataFrame) -> DataFrame:
+def with_verdicts(headers: DataFrame, expected_columns: list[str] = EXPECTED) -> DataFrame:
     """Add each file's verdict (bad, warning or good; first matching check
-    wins), its reason and the names behind it. A verdict depends only on the
-    file's own header row, so this is a projection, not a join."""
+    wins), its reason and the names behind it. ``expected_columns`` are those of the table
+    to load. A verdict depends only on the file's own header row, so this is a projection,
+    not a join."""
     names = F.concat(F.coalesce(F.col("column_names"), F.array().cast("array<string>")),
                      F.array(*[F.lit(c) for c in PROVENANCE]))
-    expected = F.array(*[F.lit(c) for c in EXPECTED])
+    expected = F.array(*[F.lit(c) for c in expected_columns])
     dups = _sorted_distinct(F.filter(names, lambda x: F.size(F.filter(names, lambda y: y == x)) > 1))
     unexpected = _sorted_distinct(F.array_except(names, expected))
     missing = _sorted_distinct(F.array_except(expected, names))
@@ -153,8 +154,9 @@ def snapshot_time(as_of: dt.datetime) -> dt.datetime:
     return to_utc(as_of).replace(microsecond=0)
 
 
-def conform_rows(verdicted: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Rows of good and warned files in the target columns, with provenance.
+def conform_rows(verdicted: DataFrame, as_of: dt.datetime,
+                 columns: list[str] = TARGET_COLUMNS) -> DataFrame:
+    """Rows of good and warned files in the target ``columns``, with provenance.
 
     ``verdicted`` is the output of ``with_verdicts``. Each grid row becomes a
     map from standardized name to cell; the map is built only for admitted
@@ -167,7 +169,7 @@ def conform_rows(verdicted: DataFrame, as_of: dt.datetime) -> DataFrame:
     values = F.transform("positions", lambda p: blank_to_null(F.get(F.col("row"), p)))
     record = F.when(F.col("admitted"), F.map_from_arrays(F.col("column_names"), values))
     wide = rows.select("file_name", "file_seq", "row_seq", record.alias("record"))
-    out = wide.select(*[F.try_element_at("record", F.lit(c)).alias(c) for c in TARGET_COLUMNS],
+    out = wide.select(*[F.try_element_at("record", F.lit(c)).alias(c) for c in columns],
                       F.col("file_name").alias("source_file"),
                       ts_literal(snapshot_time(as_of)).alias("snapshot_dt"),
                       "file_seq", "row_seq")
@@ -219,11 +221,11 @@ def py_list(arr: Column) -> Column:
         F.lit("'"), x, F.lit("'"))), ", "), F.lit("]"))
 
 
-def issue_report(verdicts: DataFrame, duplicates: DataFrame) -> DataFrame:
-    """Bad files, warned files and duplicate rows, only when a file is bad.
+def issue_report(verdicts: DataFrame, duplicates: DataFrame,
+                 triggers: tuple[str, ...] = ("bad_file",)) -> DataFrame:
+    """Bad files, warned files and duplicate rows, once any of the kinds in ``triggers`` occurs.
 
-    Whether some file is bad is decided first with one small job over the
-    per-file verdicts; without a bad file the report is empty.
+    Whether one does is decided first with a small job; otherwise the report is empty.
     """
     detail = (F.when(F.col("reason") == UNEXPECTED,
                      F.concat(F.col("reason"), F.lit(": duplicates="), py_list(F.col("duplicates")),
@@ -239,5 +241,5 @@ def issue_report(verdicts: DataFrame, duplicates: DataFrame) -> DataFrame:
                              .alias("file_name"), "file_seq", KEY, "row_seq",
                              F.lit(None).cast("string").alias("detail"))
     report = files.unionByName(dups)
-    has_bad = verdicts.where(F.col("verdict") == "bad").limit(1).count() > 0
-    return report if has_bad else report.limit(0)
+    triggered = bool(triggers) and not report.where(F.col("kind").isin(*triggers)).isEmpty()
+    return report if triggered else report.limit(0)

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.functions.crypto import aes_cbc_hex
 from larkspur.operators import lookup as lk
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
@@ -29,6 +30,11 @@ IV_CONF = "larkspur.lookup.aesIvHex"
 TEST_KEY_HEX = "603deb1015ca71be2b73aef0857d77811f352c073b6108d72d9810a30914dff4"
 TEST_IV_HEX = "000102030405060708090a0b0c0d0e0f"
 
+# Published test key and IV that a rotation changes to when none are given.
+NEXT_KEY_HEX = "000102030405060708090a0b0c0d0e0f101112131415161718191a1b1c1d1e1f"
+NEXT_IV_HEX = "0f0e0d0c0b0a09080706050403020100"
+ROTATED_DETAILS, UNREADABLE_DETAILS, ROTATION_REPORT = "rotated_details", "unreadable_details", "rotation_report"
+
 PAGE_SIZE = 100_000
 DETAILS = "entity_details"
 EXCHANGES = "lookup_exchanges"
@@ -196,6 +202,35 @@ def outage_window_alerts(spark: SparkSession, data_dir: str, store: TableStore |
     return rows
 
 
+def rotate_detail_key(details: DataFrame, store: TableStore, old: tuple[str, str],
+                      new: tuple[str, str]) -> DataFrame:
+    """Encrypt stored details anew, from the ``old`` key and IV to the ``new`` ones.
+
+    The result replaces ``rotated_details`` in one step. Payloads that the old key can't read are set
+    aside unchanged in ``unreadable_details``; ``rotation_report`` counts both.
+    """
+    if not all((*old, *new)):
+        raise ValueError("rotating the key of stored details needs both keys and IVs")
+    opened = computed_once(lk.opened_details(details.select(*lk.DETAIL_COLUMNS), *old).withColumn(
+        "sealed", aes_cbc_hex(F.col("plain"), *new)).drop("plain"), "rotated-details")
+    readable = F.col("sealed").isNotNull()
+    store.publish(opened.where(~readable).drop("sealed"), UNREADABLE_DETAILS)
+    counts = opened.groupBy(readable.alias("readable")).agg(F.count(F.lit(1)).alias("row_count"))
+    store.publish(counts, ROTATION_REPORT)
+    store.publish(opened.where(readable).withColumn("raw_payload", F.col("sealed")).drop("sealed"), ROTATED_DETAILS)
+    return store.read_current(ROTATED_DETAILS)
+
+
+def detail_key_rotation(spark: SparkSession, data_dir: str, new_key_hex: str = NEXT_KEY_HEX,
+                        new_iv_hex: str = NEXT_IV_HEX, key_hex: str | None = None, iv_hex: str | None = None,
+                        store: TableStore | None = None) -> DataFrame:
+    """Rotate the key of all stored details: the landed ones and those of the current collection."""
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/key_rotation")
+    collected = entity_detail_collection(spark, data_dir, key_hex=key_hex, iv_hex=iv_hex, store=store)
+    details = read_table(spark, data_dir, DETAILS).select(*lk.DETAIL_COLUMNS).unionByName(collected)
+    return rotate_detail_key(details, store, _key_iv(spark, key_hex, iv_hex), (new_key_hex, new_iv_hex))
+
+
 def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFrame,
                      records: DataFrame, key_hex: str, iv_hex: str, n: int,
                      store: TableStore) -> None:

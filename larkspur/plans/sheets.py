@@ -11,12 +11,16 @@ from larkspur.operators import sheets as sh
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.exports import export_csv, read_csv_export
-from larkspur.sinks.tables import TableStore, run_key
+from larkspur.sinks.scratch import computed_once
+from larkspur.sinks.tables import RUN_COLUMN, TableStore, run_key
+from larkspur.sources.sheets import scan_sheet_folder
 from larkspur.sources.tables import read_table
 
 SNAPSHOT = "reference_snapshot"
 ISSUES = "reference_load_issues"
 SNAPSHOT_COLUMNS = sh.TARGET_COLUMNS + sh.PROVENANCE
+FOLDER_SNAPSHOT = "folder_snapshot"
+EXTRA_COLUMNS = ["Notes", "Budget"]
 
 
 class NoLoadableFiles(RuntimeError):
@@ -83,11 +87,19 @@ def repaired_key_collisions(spark: SparkSession, data_dir: str,
     return sh.key_collisions(sh.repair_keys(sh.keep_last(_conformed(spark, data_dir, as_of))))
 
 
-def sheet_issue_report(spark: SparkSession, data_dir: str,
-                       as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def _publish_report(store: TableStore, report: DataFrame) -> None:
+    store.publish(report, ISSUES,
+                  write=lambda df, folder: df.write.partitionBy("kind").parquet(folder))
+
+
+def sheet_issue_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                       store: TableStore | None = None) -> DataFrame:
+    """The load's issue report, written with one part per kind."""
     verdicted = _verdicted(spark, data_dir)
-    return sh.issue_report(verdicted.select(*sh.VERDICT_COLUMNS),
-                           sh.duplicate_rows(sh.conform_rows(verdicted, as_of)))
+    report = computed_once(sh.issue_report(verdicted.select(*sh.VERDICT_COLUMNS),
+                                           sh.duplicate_rows(sh.conform_rows(verdicted, as_of))), "sheet-issues")
+    _publish_report(store or TableStore(spark, warehouse_root(spark)), report)
+    return report
 
 
 def snapshot_rows(conformed: DataFrame, repair_first: bool = False) -> DataFrame:
@@ -100,25 +112,60 @@ def snapshot_rows(conformed: DataFrame, repair_first: bool = False) -> DataFrame
     return deduped.withColumn(sh.KEY, F.col("new_record_id")).select(*SNAPSHOT_COLUMNS)
 
 
+def load_sheets(grids: DataFrame, store: TableStore, target: str, as_of: dt.datetime,
+                triggers: tuple[str, ...] = ("bad_file",)) -> DataFrame:
+    """Validate, admit, deduplicate, repair and append one stamped snapshot to ``target``.
+
+    The target table's own columns and types decide which files fit; values that a type
+    can't hold become NULL. The issue report is written first, if a kind named in
+    ``triggers`` occurs. The snapshot is kept under its ``snapshot_dt``, so a retry of the
+    run replaces it. When no file can be loaded the job fails after writing the report.
+    """
+    schema = store.read_runs(target).drop(RUN_COLUMN).schema
+    names = [c for c in schema.names if c not in sh.PROVENANCE]
+    verdicted = sh.with_verdicts(sh.detect_headers(sh.choose_worksheets(grids)), names + sh.PROVENANCE)
+    verdicts = computed_once(verdicted.select(*sh.VERDICT_COLUMNS), "sheet-verdicts")
+    # Keys are built from the standard columns, also if the target leaves some out.
+    read = names + [c for c in sh.TARGET_COLUMNS if c not in names]
+    conformed = computed_once(sh.conform_rows(verdicted, as_of, read), "sheet-rows")
+    _publish_report(store, sh.issue_report(verdicts, sh.duplicate_rows(conformed), triggers))
+    if verdicts.where(F.col("verdict").isin("good", "warning")).isEmpty():
+        raise NoLoadableFiles("no spreadsheet passed validation; see the issue report")
+    rows = sh.repair_keys(sh.keep_last(conformed)).withColumn(sh.KEY, F.col("new_record_id"))
+    typed = rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
+    return store.write_run(typed, target, run_key(sh.snapshot_time(as_of)))
+
+
+def create_target(store: TableStore, target: str, columns: list[str]) -> None:
+    """An empty reference table of text columns, unless the table exists."""
+    if not store.runs(target):
+        schema = ", ".join(f"`{c}` {'timestamp' if c == 'snapshot_dt' else 'string'}" for c in columns)
+        store.write_run(store.spark.createDataFrame([], schema), target, "created")
+
+
 def sheet_snapshot_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                         store: TableStore | None = None) -> DataFrame:
-    """Validate, admit, deduplicate, repair and append one stamped snapshot.
+    """Load every landed spreadsheet into the reference table with the standard columns."""
+    store = store or TableStore(spark, warehouse_root(spark))
+    create_target(store, SNAPSHOT, SNAPSHOT_COLUMNS)
+    return load_sheets(read_table(spark, data_dir, "sheet_grids"), store, SNAPSHOT, as_of)
+
 
-    The issue report is written first (one part per kind, published as the
-    report's new version); the snapshot is appended under its ``snapshot_dt``, so
-    a retry of the same run replaces it. When no file can be loaded the job
-    fails after writing the report.
+def sheet_folder_load(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                      store: TableStore | None = None, target: str = FOLDER_SNAPSHOT,
+                      report_bad_files: bool = True, report_warning_files: bool = False,
+                      report_duplicates: bool = False) -> DataFrame:
+    """Load a folder of exported spreadsheets into the ``target`` table.
+
+    The three ``report_`` flags choose what triggers the issue report; it then holds every
+    kind. A missing target is created with the standard columns, Notes and Budget.
     """
-    store = store or TableStore(spark, warehouse_root(spark))
-    verdicted = _verdicted(spark, data_dir)
-    verdicts = verdicted.select(*sh.VERDICT_COLUMNS)
-    conformed = sh.conform_rows(verdicted, as_of)
-    report = sh.issue_report(verdicts, sh.duplicate_rows(conformed))
-    store.publish(report, ISSUES,
-                  write=lambda df, folder: df.write.partitionBy("kind").parquet(folder))
-    if verdicts.where(F.col("verdict").isin("good", "warning")).limit(1).count() == 0:
-        raise NoLoadableFiles("no spreadsheet passed validation; see the issue report")
-    return store.write_run(snapshot_rows(conformed), SNAPSHOT, run_key(sh.snapshot_time(as_of)))
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/sheet_folder")
+    create_target(store, target, SNAPSHOT_COLUMNS + EXTRA_COLUMNS)
+    chosen = {"bad_file": report_bad_files, "warning_file": report_warning_files,
+              "duplicate": report_duplicates}
+    return load_sheets(scan_sheet_folder(spark, folder), store, target, as_of,
+                       tuple(kind for kind, wanted in chosen.items() if wanted))
 
 
 def snapshot_csv_export(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -6,10 +6,9 @@ history row (joined to each observation, so the first observation of an
 item brings its seed along). Within a micro-batch an item's observations are
 applied in order of ``updated_at``, then arrival; one older than the state is
 ignored; a status different from the state's, an item without state, or two
-NULL statuses count as a change. State expires when no page has carried the
-item for ``state_ttl`` of fetch time (an event-time timeout on the pages'
-``captured_at``, which arrives in order; pages more than ``arrival_lateness``
-behind the newest page are dropped).
+NULL statuses count as a change. An item that no page has carried for
+``FORGET_AFTER`` loses its state, and a page that arrives later than that behind the
+newest one is ignored (an event-time timeout on the pages' ``captured_at``).
 """
 
 from __future__ import annotations
@@ -29,8 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "item_id bigint, updated_at timestamp, status string, previous_status string"
 STATE_SCHEMA = "status string, updated_at timestamp"
-STATE_TTL_MS = 30 * 24 * 3600 * 1000
-ARRIVAL_LATENESS = "1 hour"
+FORGET_AFTER = "365 days"
 
 
 def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -57,13 +55,14 @@ def _apply(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
         status, since, has = new, row.updated_at, True
     state.update((status, since))
     seen_ms = int(pd.Timestamp(pdf["captured_at"].max()).timestamp() * 1000)
-    state.setTimeoutTimestamp(max(seen_ms, state.getCurrentWatermarkMs()) + STATE_TTL_MS)
+    # The watermark passes this time once the newest page is FORGET_AFTER ahead.
+    state.setTimeoutTimestamp(max(seen_ms, state.getCurrentWatermarkMs()) + 1)
     if out:
         yield pd.DataFrame(out, columns=["item_id", "updated_at", "status", "previous_status"])
 
 
 def status_change_stream(observations: DataFrame, latest: DataFrame,
-                         arrival_lateness: str = ARRIVAL_LATENESS) -> DataFrame:
+                         forget_after: str = FORGET_AFTER) -> DataFrame:
     """Changes per item from a stream of normalized rows.
 
     ``latest`` is the latest history row per item (a static table).
@@ -72,7 +71,7 @@ def status_change_stream(observations: DataFrame, latest: DataFrame,
                          F.col("status").alias("seed_status"),
                          F.col("updated_at").alias("seed_updated_at"),
                          F.lit(True).alias("seed_present"))
-    timed = observations.withWatermark("captured_at", arrival_lateness)
+    timed = observations.withWatermark("captured_at", forget_after)
     joined = timed.join(seed, timed["item_id"] == seed["seed_item_id"], "left")
     rows = joined.select("item_id", "updated_at", "status", "captured_at", "page_no", "item_pos",
                          "seed_status", "seed_updated_at",

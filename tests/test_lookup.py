@@ -329,3 +329,35 @@ def test_outages_match_sql(spark, request, folder, scratch):
     for _ in range(2):
         assert sorted(m.body for m in store.read("outbox").collect()) == sorted(r.message for r in rows.collect())
         plans.outage_window_alerts(spark, data_dir, store)
+
+
+def test_key_rotation(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/rotation")
+    key, iv = plans.NEXT_KEY_HEX, plans.NEXT_IV_HEX
+    # Made-up payloads; the last ones can't be read as JSON objects.
+    plain = spark.createDataFrame([(i, p) for i, p in enumerate(
+        ['{"a": "é"}', ' {"a":  1} ', '{"a": "é"}', "[1]", '{"a":1} x', "text", ""])], "entity_id long, p string")
+    columns = [F.lit(1).alias("group_id"), "entity_id", F.lit("u").alias("entity_uuid"),
+               aes_cbc_hex(F.col("p"), KEY, IV).alias("raw_payload"), F.lit(dt.datetime(2025, 1, 1)).alias("ingested_at")]
+    sealed = plain.select(*columns)
+    latin = spark.createDataFrame([(bytes.fromhex("7b22e9227d"),)], "b binary").select(F.lower(F.hex(F.substring(F.aes_encrypt(
+        "b", F.unhex(F.lit(KEY)), F.lit("CBC"), F.lit("PKCS"), F.unhex(F.lit(IV))), 17, 99)))).first()[0]
+    for n, broken in enumerate([None, "", "zz", "abc", "00" * 16, latin]):
+        sealed = sealed.union(sealed.limit(1).withColumns({"raw_payload": F.lit(broken), "entity_id": F.lit(100 + n)}))
+    got = plans.rotate_detail_key(sealed, store, (KEY, IV), (key, iv))
+    back = got.select("entity_id", "raw_payload", aes_cbc_decrypt_hex(F.col("raw_payload"), key, iv).alias("p")).collect()
+    assert {r.entity_id: r.p for r in back} == {0: '{"a": "é"}', 1: ' {"a":  1} ', 2: '{"a": "é"}'}
+    assert len({r.raw_payload for r in back}) == 2
+    aside = store.read_current(plans.UNREADABLE_DETAILS)
+    assert sorted(r.entity_id for r in aside.collect()) == [3, 4, 5, 6, *range(100, 106)]
+    assert aside.where("entity_id = 102").first().raw_payload == "zz"
+    assert {r.readable: r.row_count for r in store.read_current(plans.ROTATION_REPORT).collect()} == {True: 3, False: 10}
+    with pytest.raises(ValueError):
+        plans.rotate_detail_key(sealed, store, (KEY, IV), ("", iv))
+
+
+def test_rotation_covers_all_stored_details(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/rotation-all")
+    n = plans.detail_key_rotation(spark, small_dir, store=store).count()
+    stored = spark.read.parquet(f"{small_dir}/entity_details.parquet").count() + store.read_runs(plans.DETAILS).count()
+    assert n + store.read_current(plans.UNREADABLE_DETAILS).count() == stored and n > 0

@@ -153,3 +153,54 @@ def test_no_loadable_file_fails_after_report(spark, scratch):
     with pytest.raises(plans.NoLoadableFiles):
         plans.sheet_snapshot_load(spark, folder, AS_OF, store=store)
     assert store.read_current(plans.ISSUES).count() == 1
+
+
+def _folder(scratch, name, *grids):
+    """A folder with one made-up export per grid."""
+    import json
+    import os
+    folder = f"{scratch}/{name}"
+    os.makedirs(folder)
+    for n, cells in enumerate(grids):
+        with open(f"{folder}/f{n}.json", "w") as out:
+            out.write(json.dumps({"file_seq": n, "sheet_title": "Data", "sheet_index": 0, "cells": cells}))
+    return folder
+
+
+def test_target_table_decides_what_fits(spark, scratch):
+    store = TableStore(spark, f"{scratch}/own-target")
+    store.write_run(spark.createDataFrame([], "Budget int, record_name string, record_id string, Notes string"),
+                    "own", "created")
+    folder = _folder(scratch, "own-folder",
+                     [["ID", "Name", " Budget "], ["a_1", "one", "12"], ["", "two", "x"]],
+                     [["ID", "Name", "Region"], ["a_2", "bad: the target has no region", ""]],
+                     [["ID", "Name", "notes"], ["a_3", "bad: case counts", ""]],
+                     [["Notes", "Name"], [" n ", "three"]])
+    got = plans.sheet_folder_load(spark, folder, AS_OF, store, "own")
+    assert got.schema.simpleString() == "struct<Budget:int,record_name:string,record_id:string,Notes:string>"
+    assert sorted(map(tuple, got.collect()), key=str) == [(12, "one", "a_1", None), (None, "three", "three", " n ")]
+    assert store.read_runs("own").count() == 2
+    assert {r.file_name for r in store.read_current(plans.ISSUES).where("kind = 'bad_file'").collect()} == {"f1", "f2"}
+
+
+def test_chosen_kinds_trigger_the_report(spark, scratch):
+    header = ["ID", "Name"]
+    folder = _folder(scratch, "warned-folder", [header, ["a_1", "x"], ["a_1", "y"]])
+    for n, (choice, rows) in enumerate([({}, 0), ({"report_warning_files": True}, 3), ({"report_duplicates": True}, 3),
+                                        ({"report_bad_files": False}, 0)]):
+        store = TableStore(spark, f"{scratch}/triggers-{n}")
+        assert plans.sheet_folder_load(spark, folder, AS_OF, store, **choice).count() == 1
+        report = store.path(plans.ISSUES) + "/version=" + store.current_version(plans.ISSUES)
+        kinds = "kind string, file_name string, row_seq int"
+        assert spark.read.schema(kinds).parquet(report).count() == rows
+
+
+def test_load_without_any_named_row_is_empty(spark, scratch):
+    folder = _folder(scratch, "nameless-folder", [["ID", "Name"], ["a_1", ""]])
+    assert plans.sheet_folder_load(spark, folder, AS_OF, TableStore(spark, f"{scratch}/nameless")).count() == 0
+
+
+def test_issue_report_is_written_by_kind(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/issues")
+    rows = plans.sheet_issue_report(spark, small_dir, store=store)
+    assert store.read_current(plans.ISSUES).groupBy("kind").count().count() == rows.select("kind").distinct().count() > 0

@@ -223,3 +223,24 @@ def test_status_state_survives_restart(spark, small_dir):
     assert got == [(1, t + h, "In Progress", "Ready"),
                    (2, t, "Blocked", None),
                    (2, t + 2 * h, None, "Blocked")]
+
+
+def test_late_pages_count_and_states_last(spark):
+    import datetime as dt
+
+    from larkspur.streaming import status
+
+    schema = ("item_id bigint, updated_at timestamp, status string, captured_at timestamp, "
+              "page_no int, item_pos int")
+    t, h = dt.datetime(2025, 2, 20, 9), dt.timedelta(hours=1)
+    seed = spark.createDataFrame([(1, "Ready", t - 5 * h)], "item_id bigint, status string, updated_at timestamp")
+    batches = [[(1, t, "Blocked", t, 1, 0)],
+               # Two hours behind the newest page, of another item.
+               [(2, t - 3 * h, "Ready", t - 2 * h, 1, 0)],
+               [(3, t, "Ready", t + 31 * 24 * h, 1, 0)],
+               # Seen again after 31 days: the state counts, not the seed.
+               [(1, t + 24 * h, "Blocked", t + 31 * 24 * h, 1, 0)]]
+    target = _feed(spark, schema, tempfile.mkdtemp(prefix="larkspur-late-"), batches,
+                   lambda s: status.status_change_stream(s, seed))
+    got = sorted((r.item_id, r.status, r.previous_status) for r in read_sink(spark, target, status.OUTPUT_SCHEMA).collect())
+    assert got == [(1, "Blocked", "Ready"), (2, "Ready", None), (3, "Ready", None)]
