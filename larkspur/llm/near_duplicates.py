@@ -32,6 +32,7 @@ WORDS = 5
 PERCENT = 75
 BLOCK_DOCUMENTS = 1_000
 SLICE_CHARACTERS = 4_000_000
+SLICE_DOCUMENTS = 2 ** 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,7 +76,8 @@ def _fragments(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFr
     task, serial = TaskContext.get().partitionId(), 0
     for batch in batches:
         ends = np.cumsum([len(t or "") for t in batch["text"]]) // SLICE_CHARACTERS
-        for _, own in batch.groupby(ends, sort=True):
+        # A slice numbers its documents in 16 bits.
+        for _, own in batch.groupby([ends, np.arange(len(batch)) // SLICE_DOCUMENTS], sort=True):
             sets = [shingles(text) for text in own["text"]]
             sizes = np.array([len(s) for s in sets])
             head = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], "uint64")

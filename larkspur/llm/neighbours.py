@@ -24,9 +24,10 @@ from larkspur.sources import read_table
 
 SAMPLE_ROWS = 8_000
 PARTS = 16
-PROBES = 12
+PROBES = 13
 NEIGHBOURS = 10
 BLOCK_ROWS = 20_000
+BLOCK_QUERIES = 20_000
 
 
 def neighbour_graph(x: np.ndarray, degree: int = NEIGHBOURS) -> np.ndarray:
@@ -123,7 +124,7 @@ def nearest(df: DataFrame, queries: Column, *, key: str = "vec_id", vector: str
     Rows for which ``queries`` holds are searched against all rows but those with
     their own key. ``score`` is the Euclidean distance in double precision; ties go to
     the smaller key. Vectors that are missing, zero or not finite take no part, nor do
-    rows without a key; rows that repeat a key and its vector count once. The router is
+    those without the most frequent length and rows without a key; rows that repeat a key and its vector count once. The router is
     fitted on at most ``sample_rows`` distinct vectors; every row is indexed.
     """
     spark = df.sparkSession
@@ -137,6 +138,10 @@ def nearest(df: DataFrame, queries: Column, *, key: str = "vec_id", vector: str
              .groupBy("same", "x").agg(F.expr(
                  f"slice(array_sort(flatten(collect_list(ids))), 1, {least})").alias("ids")))
     distinct = stored(alone, "distinct-vectors")
+    length = distinct.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    if length is None:
+        return spark.createDataFrame([], f"query_id long, rank int, `{key}` long, score double")
+    distinct, rows = (part.where(F.size("x") == length["size"]) for part in (distinct, rows))
     sample = distinct.orderBy(F.xxhash64(F.lit("sample"), "same"), "same").select("x").limit(sample_rows).toPandas()
     router = Router(np.array(sample["x"].tolist(), "float64").reshape(len(sample), -1), parts)
 
@@ -150,12 +155,16 @@ def nearest(df: DataFrame, queries: Column, *, key: str = "vec_id", vector: str
         lambda b: place(b, 1), "same long, x array<double>, ids array<long>, part array<int>")
         .withColumn("part", F.col("part")[0]), "placed-vectors")
     blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    asked = stored(rows.where("asks").select("id", "x").distinct()
+                   .mapInPandas(lambda b: place(b, probes), "id long, x array<double>, part array<int>"), "queries")
+    # Blocks of vectors meet blocks of queries, so that no task holds a whole part of either.
+    asking = F.lit(-(-asked.count() // BLOCK_QUERIES) or 1)
     index = (placed.join(F.broadcast(blocks), "part")
-             .withColumn("block", F.pmod("same", F.col("blocks")).cast("int")))
-    asked = (rows.where("asks").select("id", "x").distinct()
-             .mapInPandas(lambda b: place(b, probes), "id long, x array<double>, part array<int>")
-             .select("id", "x", F.explode("part").alias("part")).join(F.broadcast(blocks), "part")
-             .select("part", "id", "x", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+             .withColumn("block", F.pmod("same", F.col("blocks")).cast("int"))
+             .withColumn("asking", F.explode(F.sequence(F.lit(0), asking - 1))))
+    asked = (asked.select("id", "x", F.explode("part").alias("part")).join(F.broadcast(blocks), "part")
+             .select("part", "id", "x", F.pmod(F.xxhash64("id"), asking).cast("int").alias("asking"),
+                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
 
     def search(ask: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -168,7 +177,7 @@ def nearest(df: DataFrame, queries: Column, *, key: str = "vec_id", vector: str
                 found += [(query, i, d) for d, i in near[:neighbours]]
         return pd.DataFrame(found, columns=["query_id", key, "score"])
 
-    candidates = (asked.groupBy("part", "block").cogroup(index.groupBy("part", "block"))
+    candidates = (asked.groupBy("part", "block", "asking").cogroup(index.groupBy("part", "block", "asking"))
                   .applyInPandas(search, f"query_id long, `{key}` long, score double"))
     return (candidates.groupBy("query_id", key).agg(F.min("score").alias("score"))
             .withColumn("rank", F.expr(f"row_number() OVER (PARTITION BY query_id ORDER BY score, `{key}`)"))

@@ -14,11 +14,13 @@ import os
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Unicode characters with the White_Space property, and the letters of Latin scripts.
+# Unicode characters with the White_Space property, and the letters of Latin scripts
+# but for U+0130, whose lower case ends in a combining dot that joins marks after it.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 # Words end before white space, and a run of letters before ASCII marks and digits;
 # not before "|", so that added tokens like <|endoftext|> stay whole.
 cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}{LATIN}]*[{LATIN}]+(?=[!-@\\[-`{{}}~{WHITE_SPACE}]|\\Z)"
@@ -47,6 +49,7 @@ class PieceMemory:
         for token in self.tokenizer.get_added_tokens_decoder().values():
             if cut(token.content) != [token.content]:
                 raise ValueError(f"texts can't be cut safely around the added token {token.content!r}")
+        self.drops_white_space = not self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.of_ids = of_ids
         self.newer: dict[str, object] = {}
         self.older: dict[str, object] = {}
@@ -64,10 +67,20 @@ class PieceMemory:
                 missing.append(piece)
         for start in range(0, len(missing), 2_000):
             some = missing[start:start + 2_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.newer.update(zip(some, (self.of_ids(e.ids) for e in encoded)))
+            self.newer.update(zip(some, map(self.of_ids, self._encoded(some))))
         return self.newer
 
+    def _encoded(self, pieces: list[str]) -> Iterable[list[int]]:
+        """The ids of each piece. If line breaks leave no token, one text of many lines is
+        encoded faster than many short texts, and the offsets tell its tokens apart."""
+        if not self.drops_white_space:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        whole = self.tokenizer.encode("\n".join(pieces), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in whole.offsets), "int64", len(whole.ids))
+        ends = np.searchsorted(starts, np.cumsum([len(piece) + 1 for piece in pieces])).tolist()
+        ids = whole.ids
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
 
 def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[list[str]]:
     """Consecutive texts in lists of about so many characters, at least one text each."""

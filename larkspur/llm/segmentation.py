@@ -18,6 +18,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from larkspur.sources import read_table
 SAMPLES = 2
 SPACE = "▁"
 BASE, STEP, MIX = (np.uint64(n) for n in (0x100000001B3, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
+SLOT_BITS = 18
+PORTION = 2_000_000
 NO_OTHER = 1e-9
 SHARPNESS = 0.3
 words_of = re.compile(f"\n|{SPACE}?[^{SPACE}\n]+|{SPACE}").findall
@@ -74,10 +77,33 @@ class Vocabulary:
                 if n < len(piece):
                     found.setdefault(h, (-1, 0.0))
             found[h] = (i, p)
-        self.hashes = np.array(sorted(found), "uint64")
+        self.hashes = np.array(list(found), "uint64")
+        self.hashes = self.hashes[np.argsort(self._slot(self.hashes), kind="stable")]
         self.ids = np.array([found[h][0] for h in self.hashes.tolist()])
         self.scores = np.array([found[h][1] for h in self.hashes.tolist()])
         self.byte_score = float(self.scores.min())
+        in_slot = np.bincount(self._slot(self.hashes), minlength=2 ** SLOT_BITS)
+        self.slots, self.fullest = np.r_[0, np.cumsum(in_slot)].astype("int32"), int(in_slot.max())
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes * MIX) >> np.uint64(64 - SLOT_BITS)).astype("int64")
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash is in the vocabulary, and whether it is there at all."""
+        slot = self._slot(hashes)
+        at, end = self.slots[slot], self.slots[slot + 1]
+        found = np.zeros(len(hashes), "int64")
+        there = np.zeros(len(hashes), bool)
+        open_ = np.flatnonzero(at < end)
+        for step in range(self.fullest):
+            place = at[open_] + step
+            hit = self.hashes[place] == hashes[open_]
+            found[open_[hit]], there[open_[hit]] = place[hit], True
+            open_ = open_[~hit & (place + 1 < end[open_])]
+            if not len(open_):
+                break
+        return found, there
 
 
 class Lattices:
@@ -97,8 +123,7 @@ class Lattices:
         h, size, edges = np.zeros(len(chars), "uint64"), 0, []
         while len(start):
             h, size = h * BASE + chars[start + size], size + 1
-            at = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
-            on = vocabulary.hashes[at] == h
+            at, on = vocabulary.find(h)
             piece = on & (vocabulary.ids[at] >= 0)
             edges.append((start[piece], start[piece] + size, vocabulary.ids[at[piece]], vocabulary.scores[at[piece]]))
             if size == 1 and not piece.all():
@@ -108,21 +133,25 @@ class Lattices:
             more = on & (start + size < limit[start])
             start, h = start[more], h[more]
         begin, end, ids, score = (np.concatenate(part) for part in zip(*edges))
+        order = np.argsort(end << 32 | begin)
+        begin, end, ids, score = (part[order] for part in (begin, end, ids, score))
         place = end - np.repeat(self.first, sizes)[begin]
-        order = np.lexsort((begin, end, place))
-        begin, end, ids, score, place = (part[order] for part in (begin, end, ids, score, place))
+        if place.max() < 2 ** 16:  # numpy sorts short integers much faster
+            place = place.astype("uint16")
+        by_place = np.argsort(place, kind="stable")
+        place = place[by_place]
         total = np.zeros(len(chars) + 1)  # of all ways from a word's first character to here
         opens = np.zeros(len(chars) + 1, bool)
         opens[self.first] = True
         for low, high in zip(*(np.searchsorted(place, np.arange(1, place[-1] + 1), side) for side in ("left", "right"))):
-            ways = np.where(opens[begin[low:high]], 0.0, total[begin[low:high]]) + score[low:high]
-            heads = np.flatnonzero(np.r_[True, end[low + 1:high] != end[low:high - 1]])
-            total[end[low:high][heads]] = np.logaddexp.reduceat(ways, heads)
-        share = np.where(opens[begin], 0.0, total[begin]) + score - total[end]
-        order = np.lexsort((begin, end))
-        self.begin, self.ids, self.share = begin[order], ids[order], share[order]
+            own = by_place[low:high]
+            ways, to = np.where(opens[begin[own]], 0.0, total[begin[own]]) + score[own], end[own]
+            heads = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
+            total[to[heads]] = np.logaddexp.reduceat(ways, heads)
+        self.begin, self.ids = begin, ids
+        self.share = np.where(opens[begin], 0.0, total[begin]) + score - total[end]
         self.upto = np.cumsum(np.exp(self.share))
-        self.ends = np.searchsorted(end[order], np.arange(1, len(chars) + 1), "right")
+        self.ends = np.cumsum(np.bincount(end, minlength=len(chars) + 1))[1:]
 
     def sample(self, word: np.ndarray, *seed) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A segmentation for each entry of ``word``: its log probability, then all pieces
@@ -134,7 +163,7 @@ class Lattices:
             low = np.where(node[open_] > 1, self.ends[node[open_] - 2], 0)
             below = np.where(low > 0, self.upto[low - 1], 0.0)
             high = self.ends[node[open_] - 1] - 1
-            edge = np.clip(np.searchsorted(self.upto, below + u * (self.upto[high] - below)), low, high)
+            edge = _first_reaching(self.upto, below + u * (self.upto[high] - below), low, high)
             steps.append((open_, np.full(len(open_), step), edge))
             log_p[open_] += self.share[edge]
             node[open_] = self.begin[edge]
@@ -164,6 +193,20 @@ class Lattices:
         return np.array(edges[::-1]), log_p
 
 
+def _first_reaching(upto: np.ndarray, value: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each value the first place from ``low`` to ``high`` where ``upto`` is not below it.
+
+    The ranges are short, so halving all of them at once beats a search in the whole array.
+    """
+    low, high = low.copy(), high.copy()
+    for _ in range(int((high - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        under = upto[middle] < value
+        low = np.where(under, np.minimum(middle + 1, high), low)
+        high = np.where(under, high, middle)
+    return low
+
+
 def _later(log_p: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each word, the summed log probabilities of the words after it in its text."""
     upto = np.cumsum(log_p)
@@ -184,8 +227,9 @@ def sample_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], sam
     found = [(n, 1, np.zeros(0, "int32"), 0.0, 0.0) for n in range(len(texts)) if not split[n]]
     if not len(filled):
         return found
-    numbers: dict[str, int] = {}
-    word = np.array([numbers.setdefault(w, len(numbers)) for n in filled for w in split[n]])
+    every = list(chain.from_iterable(split))
+    numbers = {w: n for n, w in enumerate(dict.fromkeys(every))}
+    word = np.fromiter(map(numbers.__getitem__, every), "int64", len(every))
     lattices = Lattices(vocabulary, list(numbers))
     bounds = np.cumsum([0, *(len(split[n]) for n in filled)])
     text = np.repeat(np.arange(len(filled)), np.diff(bounds))
@@ -281,20 +325,25 @@ def sample_encodings(df: DataFrame, model: bytes, *, key: str = "doc_id", text:
     samples at all, given how good the first one left out was; weights by its inverse
     make sums over samples unbiased. A text with fewer segmentations gives fewer rows, a
     missing or empty text a single one without ids. Keys must be integers; rows with
-    equal keys and texts get equal samples, and a missing key counts as 0.
+    equal keys and texts get equal samples. A missing key stays missing and draws as 0 does.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             start = 0
-            for texts in in_portions(batch["text"]):
-                keys = batch["key"].iloc[start:start + len(texts)]
+            for texts in in_portions(batch["text"], PORTION):
+                keys = batch["key"].iloc[start:start + len(texts)].to_numpy("int64")
+                nameless = batch["nameless"].iloc[start:start + len(texts)].to_numpy(bool)
                 start += len(texts)
-                rows = sample_texts(_vocabulary(model), keys.fillna(0).to_numpy("int64"), texts, samples)
+                rows = sample_texts(_vocabulary(model), keys, texts, samples)
                 own = pd.DataFrame(rows, columns=["n", "sample", "ids", "log_probability", "log_inclusion"])
-                own.insert(0, "key", keys.astype("Int64").to_numpy()[own.pop("n").to_numpy("int64")])
+                n = own.pop("n").to_numpy("int64")
+                own.insert(0, "key", pd.arrays.IntegerArray(keys[n], nameless[n]))
                 yield own
 
-    rows = df.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    # Keys stay whole numbers on their way to Python only if none is missing.
+    number = F.col(key).cast("long")
+    rows = df.select(F.coalesce(number, F.lit(0)).alias("key"), number.isNull().alias("nameless"),
+                     F.coalesce(text, F.lit("")).alias("text"))
     return rows.mapInPandas(encode, "key long, sample int, ids array<int>, log_probability double, "
                                     "log_inclusion double").withColumnRenamed("key", key)
 
@@ -305,7 +354,7 @@ def decoded(ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield batch.map(lambda one: own.decode([int(i) for i in one]))
+            yield pd.Series(own.decode([ids.tolist() for ids in batch]) if len(batch) else [], dtype="object")
 
     return decode(ids)
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from larkspur.session import checkpoint_root, new_run_folder
 from larkspur.sources import read_table
 
 END_ID = 2
+# Stands for a missing key inside the files.
+NO_KEY = -2 ** 63
+ROWS_AT_ONCE = 500
 IDS = "<u4"
 DICTIONARY_BYTES = 32 * 1024
 TRAINING_DOCUMENTS = 500
@@ -61,24 +65,28 @@ def write_tokens(df: DataFrame, model: str, folder: str, *, key: str = "doc_id",
     """Encode every whole text, append ``end_id`` and write the table to ``folder``.
 
     A missing text counts as empty. Keys must be integers; rows with equal keys lie
-    next to each other, ordered by their bytes. Rows without a key are refused.
+    next to each other, ordered by their bytes. Rows without a key come first.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dictionary = train_dictionary(df, model, text)
     name = hashlib.sha256(dictionary).hexdigest()
-    rows = df.select(F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    rows = df.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     steps = F.array(*[F.lit(i / parts) for i in range(1, parts)]) if parts > 1 else F.array(F.lit(0.5))
     bounds = rows.select(F.percentile_approx("key", steps)).first()[0] or []
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = _codec(dictionary)[0].compress
         end = np.array([end_id], IDS).tobytes()
         for batch in batches:
-            packed = [(len(ids) // 4 + 1, compress(ids + end)) for ids in encode_texts(model, batch["text"])]
-            yield pd.DataFrame({
-                "part": np.searchsorted(bounds, batch["key"].to_numpy("int64")).astype("int32"),
-                "key": batch["key"], "tokens": [n for n, _ in packed], "data": [data for _, data in packed]})
+            # Few texts at a time become Python strings.
+            for some in (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                packed = [(len(ids) // 4 + 1, compress(ids + end))
+                          for ids in encode_texts(model, some["text"].to_pylist())]
+                part = np.searchsorted(bounds, some["key"].to_numpy()).astype("int32")
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(part), "key": some["key"], "tokens": pa.array([n for n, _ in packed], "int64"),
+                    "data": pa.array([data for _, data in packed], "binary")})
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, block, rows, size = None, 0, [], 0
@@ -96,9 +104,7 @@ def write_tokens(df: DataFrame, model: str, folder: str, *, key: str = "doc_id",
 
     spark.createDataFrame([(name, bytearray(dictionary))], "dictionary string, content binary") \
         .write.parquet(f"{folder}/dictionaries")
-    (rows.where(F.when(F.col("key").isNull(), F.raise_error(F.lit("a document has no key")))
-                .otherwise(F.lit(True)))
-     .mapInPandas(encode, "part int, key long, tokens long, data binary")
+    (rows.mapInArrow(encode, "part int, key long, tokens long, data binary")
      .repartition(parts, "part").sortWithinPartitions("part", "key", "data")
      .mapInPandas(pack, BLOCK).write.parquet(f"{folder}/blocks"))
 
@@ -142,8 +148,9 @@ def read_tokens(spark: SparkSession, folder: str, keys: list[int] | None = None)
                     "before": np.cumsum(sizes) - sizes if wanted is None else None,
                     "ids": [ids for _, ids in found]})
 
-    return blocks.select("part", "block", "keys", "offsets", "dictionary", "payload").mapInPandas(
-        read, "part int, block int, key long, before long, ids binary")
+    return (blocks.select("part", "block", "keys", "offsets", "dictionary", "payload")
+            .mapInPandas(read, "part int, block int, key long, before long, ids binary")
+            .withColumn("key", F.nullif("key", F.lit(NO_KEY))))
 
 
 def token_index(spark: SparkSession, folder: str, *, key: str = "doc_id") -> DataFrame:

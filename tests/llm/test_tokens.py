@@ -11,7 +11,7 @@ from larkspur.llm.token_files import document_token_files, read_tokens, token_in
 from tokenizers import Tokenizer
 
 ODD = ["", " ", "a  b", "a \n b  ", "   b", "x\x1c\x1d y", "<|endoftext|>", "a<|endoftext|> b<|endof text|>",
-       "it's 've  'll", "é" * 10, " " * 50 + "x", "中文 字", "a" * 5000, "ΣΣ İ",
+       "it's 've  'll", "é" * 10, " " * 50 + "x", "中文 字", "a" * 5000, "ΣΣ İ", "KAYSERİ, ANKARA",
        "a  b", "a\xa0  b", "e ́x"]
 
 
@@ -22,7 +22,7 @@ def model(request, tokenizer_dir):
 
 def test_counts_and_ids_equal_the_library_for_any_chunk_size(model):
     rng = random.Random(4)
-    parts = [" ", "\n", "a", "b", "'s", "1", "!", "é", " ", "<|endoftext|>", "\x1f"]
+    parts = [" ", "\n", "İ", "a", "b", "'s", "1", "!", "é", " ", "<|endoftext|>", "\x1f"]
     texts = ODD + ["".join(rng.choices(parts, k=50)) for _ in range(400)]
     want = [e.ids for e in Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)]
     for chunk in (1, 7, 64, 16_384):
@@ -56,10 +56,10 @@ def test_files_give_back_every_id_in_key_order(spark, docs_of, model, tmp_path):
 
 
 def test_repeated_keys_and_empty_table(spark, model, tmp_path):
-    rows = spark.createDataFrame([(5, "b"), (5, "a"), (5, "a"), (-1, None)], "doc_id long, text string")
+    rows = spark.createDataFrame([(5, "b"), (5, "a"), (5, "a"), (-1, None), (None, "")], "doc_id long, text string")
     write_tokens(rows, model, f"{tmp_path}/r")
     got = token_index(spark, f"{tmp_path}/r").orderBy("start").collect()
-    assert [r.doc_id for r in got] == [-1, 5, 5, 5] and [r.start for r in got] == [0, 1, 3, 5]
+    assert [r.doc_id for r in got] == [None, -1, 5, 5, 5] and [r.start for r in got] == [0, 1, 2, 4, 6]
     write_tokens(rows.limit(0), model, f"{tmp_path}/e")
     assert token_index(spark, f"{tmp_path}/e").count() == 0
 
