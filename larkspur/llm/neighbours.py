@@ -34,8 +34,8 @@ def neighbour_graph(x: np.ndarray, degree: int = NEIGHBOURS) -> np.ndarray:
     """For each row of ``x`` the rows of its nearest other vectors."""
     norms = np.square(x).sum(1)
     graph = []
-    for start in range(0, len(x), 1_000):
-        far = norms - 2 * x[start:start + 1_000] @ x.T
+    for start in range(0, len(x), 200):
+        far = norms - 2 * x[start:start + 200] @ x.T
         far[np.arange(len(far)), np.arange(start, start + len(far))] = np.inf
         graph.append(np.argpartition(far, min(degree, len(x) - 1) - 1, 1)[:, :degree])
     return np.concatenate(graph)

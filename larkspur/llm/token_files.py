@@ -137,39 +137,49 @@ def read_tokens(spark: SparkSession, folder: str, keys: list[int] | None = None)
         blocks = blocks.where(F.arrays_overlap("keys", F.array(*map(F.lit, keys)).cast("array<long>")))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                decompress = _codec(dictionaries[row.dictionary])[1].decompress
-                found = [(key, decompress(row.payload[start:end])) for key, start, end in
-                         zip(row.keys, row.offsets, row.offsets[1:]) if wanted is None or key in wanted]
-                sizes = np.array([len(ids) // 4 for _, ids in found], "int64")
-                yield pd.DataFrame({
-                    "part": row.part, "block": row.block, "key": [key for key, _ in found],
-                    "before": np.cumsum(sizes) - sizes if wanted is None else None,
-                    "ids": [ids for _, ids in found]})
+        for row, found in _documents(batches, dictionaries, wanted):
+            sizes = np.array([len(ids) // 4 for _, ids in found], "int64")
+            yield pd.DataFrame({
+                "part": row.part, "block": row.block, "key": [key for key, _ in found],
+                "before": np.cumsum(sizes) - sizes if wanted is None else None,
+                "ids": [ids for _, ids in found]})
 
     return (blocks.select("part", "block", "keys", "offsets", "dictionary", "payload")
             .mapInPandas(read, "part int, block int, key long, before long, ids binary")
             .withColumn("key", F.nullif("key", F.lit(NO_KEY))))
 
 
+def _documents(batches: Iterator[pd.DataFrame], dictionaries: dict[str, bytes],
+               wanted: set[int] | None = None) -> Iterator[tuple]:
+    """Each block with the keys and ids of its documents, or of the wanted ones."""
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            decompress = _codec(dictionaries[row.dictionary])[1].decompress
+            yield row, [(key, decompress(row.payload[start:end])) for key, start, end in
+                        zip(row.keys, row.offsets, row.offsets[1:]) if wanted is None or key in wanted]
+
+
 def token_index(spark: SparkSession, folder: str, *, key: str = "doc_id") -> DataFrame:
     """Where each document's ids start in the whole table, how many, and their checksum."""
-    @F.pandas_udf("long")
-    def crc32(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield ids.map(zlib.crc32).astype("int64")
+    dictionaries = _dictionaries(spark, folder)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row, found in _documents(batches, dictionaries):
+            sizes = np.array([len(ids) // 4 for _, ids in found], "int64")
+            yield pd.DataFrame({
+                "part": row.part, "block": row.block, "key": [k for k, _ in found], "before": np.cumsum(sizes) - sizes,
+                "n_tokens": sizes, "ids_crc32": [zlib.crc32(ids) for _, ids in found]})
 
-    blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks").select("part", "block", "tokens")
+    blocks = spark.read.schema(BLOCK).parquet(f"{folder}/blocks")
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens")).select(
         "part", F.expr("sum(tokens) OVER (ORDER BY part) - tokens").alias("before_part"))
-    starts = blocks.join(parts, "part").select("part", "block", (F.col("before_part") + F.expr(
-        "sum(tokens) OVER (PARTITION BY part ORDER BY block) - tokens")).alias("before_block"))
-    documents = read_tokens(spark, folder).select(
-        "part", "block", F.col("key").alias(key), "before",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32"))
+    starts = blocks.select("part", "block", "tokens").join(parts, "part").select("part", "block", (
+        F.col("before_part") + F.expr("sum(tokens) OVER (PARTITION BY part ORDER BY block) - tokens")).alias("before_block"))
+    documents = blocks.select("part", "block", "keys", "offsets", "dictionary", "payload").mapInPandas(
+        measure, "part int, block int, key long, before long, n_tokens long, ids_crc32 long")
     return documents.join(starts, ["part", "block"]).select(
-        key, (F.col("before_block") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+        F.nullif("key", F.lit(NO_KEY)).alias(key), (F.col("before_block") + F.col("before")).alias("start"),
+        "n_tokens", "ids_crc32")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
