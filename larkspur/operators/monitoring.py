@@ -144,6 +144,12 @@ def active_hours(metrics: DataFrame) -> DataFrame:
     return metrics.select("source_id", "hour_start")
 
 
+def hours_with_events(events: DataFrame) -> DataFrame:
+    """The same pairs as ``active_hours``, without counting events."""
+    return (events.where(F.col("created_at").isNotNull())
+            .select("source_id", hour_start(F.col("created_at")).alias("hour_start")).distinct())
+
+
 def silent_hours(active: DataFrame, start: dt.datetime | None = None,
                  end: dt.datetime | None = None) -> DataFrame:
     """Hours without rows between each source's first and last active hour.

@@ -41,8 +41,7 @@ def source_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_source_hours(spark: SparkSession, data_dir: str, start: dt.datetime | None = None,
                         end: dt.datetime | None = None) -> DataFrame:
     """Hours without events inside each source's active span."""
-    active = mon.active_hours(mon.hourly_metrics(_events(spark, data_dir)))
-    return mon.silent_hours(active, start, end)
+    return mon.silent_hours(mon.hours_with_events(_events(spark, data_dir)), start, end)
 
 
 def previous_hour_metrics(spark: SparkSession, data_dir: str,
