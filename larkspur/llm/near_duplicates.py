@@ -7,10 +7,10 @@ them. A document needs three quarters of its shingles shared to have any partner
 end here, and the others' overlaps depend on the returned shingles alone.
 
 Two linked documents share one of their rarest shingles (each has only a quarter to
-spare), so documents tied by rare shingles form cells that hold every link. Inside a
-cell, blocks of documents meet in pairs; each pair's overlap is counted in one pass over
-all their shared shingles, and only a forest of the links found leaves the task, since its trees already
-say what is connected. Documents with equal sets are compared once.
+spare), so only documents that do are paired. A pair's overlap is counted in each
+fragment by itself and summed. Large groups of near copies need few pairs: every
+document is first compared with one that many around it share shingles with, and what
+this connects needs no further comparison. Documents with equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from larkspur.sources import read_table
 
 WORDS = 5
 PERCENT = 75
-BLOCK_DOCUMENTS = 1_000
+SEGMENTS = 4
 SLICE_CHARACTERS = 4_000_000
 SLICE_DOCUMENTS = 2 ** 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -129,26 +129,84 @@ def _gather_slice(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         "reach": np.maximum(reach, 0), "shared": [s if r > 0 else None for s, r in zip(own, reach)]})
 
 
-def _links_in_block(rows: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
-    """A forest of the links between the documents of one block pair."""
-    ids, sizes = rows["id"].to_numpy(), rows["size"].to_numpy()
-    lengths = np.array([len(s) for s in rows["shared"]])
-    names, tokens = np.unique(np.concatenate(rows["shared"].tolist()), return_inverse=True)
-    starts = np.cumsum(lengths) - lengths
-    root = np.arange(len(ids))
-    forest = []
-    held = np.zeros(len(names), "int32")
-    for n in range(len(ids) - 1):
-        own = tokens[starts[n]:starts[n] + lengths[n]]
-        held[own] = 1
-        overlap = np.add.reduceat(held[tokens[starts[n + 1]:]], starts[n + 1:] - starts[n + 1])
-        held[own] = 0
-        union = sizes[n] + sizes[n + 1:] - overlap
-        for m in np.flatnonzero(100 * overlap >= percent * union) + n + 1:
-            if root[m] != root[n]:
-                forest.append((ids[n], ids[m]))
-                root[root == root[m]] = root[n]
-    return forest
+def _could_link(one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(one, two) >= percent * F.greatest(one, two)
+
+
+def _judge(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` and whether they are ``linked``: overlaps are counted per segment and summed."""
+    one, two = (segments.select(F.col("id").alias(c), "part", F.col("size").alias(f"size_{c}"),
+                                F.col("segment").alias(f"segment_{c}")) for c in "ab")
+    overlap = F.sum(F.size(F.array_intersect("segment_a", "segment_b")))
+    union = F.max("size_a") + F.max("size_b") - overlap
+    return pairs.join(one, "a").join(two, ["b", "part"]).groupBy("a", "b").agg(
+        (100 * overlap >= percent * union).alias("linked"))
+
+
+def _open_shingles(rare: DataFrame, linked: DataFrame | None) -> DataFrame:
+    """The rare shingles that documents of several groups have, with each document's group."""
+    own = rare.withColumn("group", F.col("id")) if linked is None else rare.join(
+        linked.select(F.col("node").alias("id"), "component"), "id", "left").withColumn(
+        "group", F.coalesce("component", "id")).drop("component")
+    several = own.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return stored(own.join(several.select("shingle"), "shingle"), "open-shingles")
+
+
+def _hub_pairs(shingles: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with one of another group: of those that stand for its shingles, the most frequent."""
+    hubs = shingles.groupBy("shingle").agg(
+        F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "group", "size")).alias("hub"))
+    met = shingles.join(hubs, "shingle").where(
+        (F.col("group") != F.col("hub.group")) & _could_link(F.col("size"), F.col("hub.size"), percent))
+    best = met.groupBy("id", F.col("hub.id").alias("hub")).count().groupBy("id").agg(
+        F.max(F.struct("count", "hub")).alias("best"))
+    return best.select(F.least("id", "best.hub").alias("a"), F.greatest("id", "best.hub").alias("b")).distinct()
+
+
+def _remaining_pairs(shingles: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different groups that may be linked.
+
+    Documents of a shingle's largest group meet only those outside it. The first shingle
+    that a pair has in common bounds its overlap by what follows in both documents.
+    """
+    largest = shingles.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "group")).getField("group").alias("largest"))
+    every = shingles.join(largest, "shingle")
+    one, two = every.where("group <> largest").alias("one"), every.alias("two")
+    least = F.col("one.size") + F.col("two.size")
+    return one.join(two, "shingle").where(
+        (F.col("one.group") != F.col("two.group"))
+        & ((F.col("two.group") == F.col("two.largest")) | (F.col("one.id") < F.col("two.id")))
+        & _could_link(F.col("one.size"), F.col("two.size"), percent)
+        & ((100 + percent) * F.least("one.rest", "two.rest") >= percent * least)
+    ).select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+
+
+def _connected(sets: DataFrame, bits: int, percent: int) -> DataFrame:
+    """``node, component`` of all linked documents among ``id, size, reach, shared``."""
+    part = f"shiftright(s, {48 + bits} - {SEGMENTS.bit_length() - 1})"
+    segments = stored(sets.select("id", "size", "shared", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("part"))
+                      .select("id", "size", "part", F.expr(f"filter(shared, s -> {part} = part)").alias("segment")),
+                      "segments")
+    rare = stored(sets.select("id", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", 1, F.col("reach"))))
+                  .select("id", "size", (F.col("n") - F.col("pos")).alias("rest"), F.col("col").alias("shingle")),
+                  "rare-shingles")
+    linked, links, turn = None, None, 0
+    while True:
+        shingles = _open_shingles(rare, linked)
+        judged = stored(_judge(_hub_pairs(shingles, turn, percent), segments, percent), "judged-pairs")
+        tried, found = judged.agg(F.count("*"), F.count_if("linked")).first()
+        # Once hubs connect little, the documents left are mostly unlike each other.
+        if 10 * found <= tried:
+            judged = judged.union(_judge(_remaining_pairs(shingles, percent), segments, percent))
+        new = judged.where("linked").select("a", "b")
+        links = new if links is None else links.union(new)
+        linked = components(links)
+        if 10 * found <= tried:
+            return linked
+        # The forest says all that the links do.
+        links, turn = linked.select(F.col("node").alias("a"), F.col("component").alias("b")), turn + 1
 
 
 def _identified(key: str, text: str) -> list[Column]:
@@ -175,30 +233,9 @@ def _groups(df: DataFrame, key: str, text: str, percent: int) -> tuple[DataFrame
     classes = sets.where("size > 0").groupBy("same", "size").agg(
         F.min("id").alias("first"), F.max("reach").alias("reach"),
         F.min(F.struct("nameless", "key", "digest")).alias("best"))
-    compared = classes.where("reach > 0").select(F.col("first").alias("id"), "same", "size")
-    rare = sets.select("id", "same", "size", F.slice("shared", 1, F.col("reach")).alias("rarest")).where(
-        "reach > 0").join(compared, ["id", "same", "size"], "left_semi").select(
-        "id", F.explode("rarest").alias("shingle"))
-    hubs = rare.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    cells = stored(components(rare.join(hubs, "shingle").select(F.col("id").alias("a"), F.col("hub").alias("b"))),
-                   "cells")
-    sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    places = (compared.join(cells.withColumnRenamed("node", "id"), "id").join(sizes, "component")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .select("id", "same", "size", "component", "block", "blocks"))
-    met = (sets.where("reach > 0").drop("reach").join(places, ["id", "same", "size"])
-           .dropDuplicates(["id", "same"])
-           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("id", "size", "shared", "component", F.least("block", "other").alias("one"),
-                   F.greatest("block", "other").alias("two"))
-           .withColumn("bin", F.pmod(F.xxhash64("component", "one", "two"), F.lit(8 * parts))))
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        forest = [pair for _, own in rows.groupby(["component", "one", "two"]) if len(own) > 1
-                  for pair in _links_in_block(own, percent)]
-        return pd.DataFrame(forest, columns=["a", "b"], dtype="int64")
-
-    linked = components(met.groupBy("bin").applyInPandas(link, "a long, b long"))
+    compared = sets.where("reach > 0").select("id", "size", "reach", "shared").join(
+        classes.where("reach > 0").select(F.col("first").alias("id")), "id", "left_semi")
+    linked = _connected(compared, bits, percent)
     classes = stored(classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         "same", "size", "best", F.coalesce("component", "first").alias("group")), "equal-sets")
     best = classes.groupBy("group").agg(F.min("best").alias("best"))
