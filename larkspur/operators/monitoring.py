@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import hour_range, hour_start, readable_date, ts_literal, to_utc
@@ -214,9 +214,16 @@ def monitor_alerts(events: DataFrame, dictionary: DataFrame, as_of: dt.datetime
             sources = events.select("source_id").distinct()
         silent = (sources.join(metrics.select("source_id"), "source_id", "left_anti")
                   .withColumn("hour_start", ts_literal(previous)))
-    else:
-        metrics = hourly_metrics(events)
-        silent = silent_hours(active_hours(metrics))
+        return _alerts(metrics, silent, dictionary, threshold)
+    return alerts_of_metrics(hourly_metrics(events), dictionary, threshold)
+
+
+def alerts_of_metrics(metrics: DataFrame, dictionary: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """The alerts of all hours, from the rows of ``hourly_metrics``, which are read three times."""
+    return _alerts(metrics, silent_hours(active_hours(metrics)), dictionary, threshold)
+
+
+def _alerts(metrics: DataFrame, silent: DataFrame, dictionary: DataFrame, threshold: float) -> DataFrame:
     classified = (metrics
                   .withColumn("kind", classify_rate(F.col("cnt_success"), F.col("cnt_total"),
                                                     threshold))
@@ -310,3 +317,55 @@ def revised_hours(events: DataFrame, dictionary: DataFrame, delay: dt.timedelta
     return label_sources(revised, dictionary).select(
         "source_id", "source_name", "hour_start", "class_then", "class_now", "total_then",
         "success_then", "total_now", "success_now")
+
+
+def incidents(alerts: DataFrame, active: DataFrame) -> DataFrame:
+    """Unbroken runs of bad hours per source, whatever their kinds.
+
+    ``alerts`` holds one row per bad hour and ``active`` the hours with events. A run that
+    reaches its source's last active hour has no ``ended_at``: no good hour has followed yet.
+    """
+    number = F.row_number().over(Window.partitionBy("source_id").orderBy("hour_start"))
+    last = active.groupBy("source_id").agg(F.max("hour_start").alias("last_hour"))
+    # Consecutive hours rise as fast as their numbers do.
+    runs = (alerts.withColumn("run", F.unix_timestamp("hour_start") - 3600 * number)
+            .groupBy("source_id", "source_name", "run")
+            .agg(F.min("hour_start").alias("started_at"), F.max("hour_start").alias("last_bad_hour"),
+                 *[F.count_if(F.col("kind") == kind).alias(f"{kind}_hours")
+                   for kind in ("critical", "alert", "silent")],
+                 F.sum("cnt_success").alias("cnt_success"), F.sum("cnt_total").alias("cnt_total")))
+    ended = F.when(F.col("last_bad_hour") < F.col("last_hour"),
+                   F.col("last_bad_hour") + F.expr("INTERVAL 1 HOUR"))
+    return runs.join(last, "source_id").select(
+        "source_id", "source_name", "started_at", ended.alias("ended_at"), "critical_hours",
+        "alert_hours", "silent_hours", "cnt_success", "cnt_total")
+
+
+def volume_drops(metrics: DataFrame, dictionary: DataFrame, drop_share: float = 0.5) -> DataFrame:
+    """Source-hours with less than ``drop_share`` of the usual number of events.
+
+    Usual is the median of the same hour on the seven days before, zeros included. Each hour
+    is handed on to the seven days that look back at it, so that one grouping brings
+    together what an hour is compared with. Of seven numbers the median is the fourth
+    largest; hours without events are zeros, so with fewer than four others it is zero.
+    A source is judged from a week after its first hour up to its last.
+    """
+    spans = metrics.groupBy("source_id").agg(F.min("hour_start").alias("first_hour"),
+                                             F.max("hour_start").alias("last_hour"))
+    after = F.col("hour_start") + F.make_dt_interval(hours=24 * F.col("days"))
+    fourth = F.try_element_at(F.sort_array(F.collect_list(F.when(F.col("days") > 0, F.col("cnt_total"))), False),
+                              F.lit(4))
+    compared = (metrics.select("source_id", "hour_start", "cnt_total",
+                               F.explode(F.sequence(F.lit(0), F.lit(7))).alias("days"))
+                .groupBy("source_id", after.alias("hour_start"))
+                .agg(F.coalesce(F.max(F.when(F.col("days") == 0, F.col("cnt_total"))), F.lit(0)).alias("volume"),
+                     fourth.alias("usual_volume")))
+    drops = (compared.where(F.col("volume") < drop_share * F.col("usual_volume")).join(spans, "source_id")
+             .where((F.col("hour_start") >= F.col("first_hour") + F.expr("INTERVAL 168 HOURS"))
+                    & (F.col("hour_start") <= F.col("last_hour"))))
+    message = F.concat(F.lit("**Fewer events than usual from "), F.col("source_name"), F.lit("**\n\nDate: `"),
+                       readable_date(F.col("hour_start")), F.lit("`\nHour: `"), hour_range(F.col("hour_start")),
+                       F.lit(" (UTC)`\n\n- Events: **"), F.col("volume").cast("string"),
+                       F.lit("**\n- Usual at this hour: **"), F.col("usual_volume").cast("string"), F.lit("**\n"))
+    return label_sources(drops, dictionary).select("source_id", "source_name", "hour_start", "volume",
+                                                   "usual_volume", message.alias("message"))

@@ -11,6 +11,7 @@ from larkspur.operators import monitoring as mon
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
+from larkspur.sinks.scratch import computed_once
 from larkspur.sinks.tables import TableStore, run_key
 from larkspur.sources.tables import read_table
 
@@ -91,8 +92,12 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     ``sources`` (a ``source_id`` column) is the list of sources a scheduled run
     checks for silence; by default it is every source of the log.
     """
-    alerts = mon.monitor_alerts(_events(spark, data_dir), _dictionary(spark, data_dir), as_of,
-                                sources=sources)
+    events, dictionary = _events(spark, data_dir), _dictionary(spark, data_dir)
+    if as_of is None:
+        metrics = computed_once(mon.hourly_metrics(events), "hourly-metrics")
+        alerts = mon.alerts_of_metrics(metrics, dictionary)
+    else:
+        alerts = mon.monitor_alerts(events, dictionary, as_of, sources=sources)
     store = store or TableStore(spark, warehouse_root(spark))
     written = store.write_run(alerts, ALERTS, run_key(as_of) if as_of else "all_hours")
     hour_end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
@@ -105,6 +110,44 @@ def hourly_source_monitor(spark: SparkSession, data_dir: str,
     return written
 
 
+def source_incidents(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Incidents of the whole log: one message when a source turns bad and one when it has recovered.
+
+    The incidents are stored, and the messages name nothing that a longer log would
+    change, so that later runs send only what is new.
+    """
+    metrics = computed_once(mon.hourly_metrics(_events(spark, data_dir)), "hourly-metrics")
+    alerts = mon.alerts_of_metrics(metrics, _dictionary(spark, data_dir))
+    store = store or TableStore(spark, warehouse_root(spark))
+    found = store.write_run(mon.incidents(alerts, metrics), "source_incidents", "all_hours")
+    about = F.concat_ws(" ", "source_id", "started_at")
+    opened = found.select("*", F.concat(F.lit("Incident opened: "), "source_name").alias("subject"),
+                          F.concat(F.col("source_name"), F.lit(" has had bad hours since "),
+                                   F.col("started_at").cast("string"), F.lit(" UTC.")).alias("body"))
+    closed = found.where("ended_at IS NOT NULL").select(
+        "*", F.concat(F.lit("All clear: "), "source_name").alias("subject"),
+        F.concat(F.col("source_name"), F.lit(" has been well again since "),
+                 F.col("ended_at").cast("string"), F.lit(" UTC.")).alias("body"))
+    write_outbox(store, to_outbox(opened, "incident_opened", "monitoring", None, subject="subject",
+                                  created_at=F.col("started_at") + F.expr("INTERVAL 1 HOUR"), about=about)
+                 .union(to_outbox(closed, "incident_closed", "monitoring", None, subject="subject",
+                                  created_at=F.col("ended_at"), about=about)))
+    return found
+
+
+def volume_drop_alerts(spark: SparkSession, data_dir: str, drop_share: float = 0.5,
+                       store: TableStore | None = None) -> DataFrame:
+    """Hours in which a source sent far fewer events than usual at that time of day, with a message each."""
+    metrics = computed_once(mon.hourly_metrics(_events(spark, data_dir)), "hourly-metrics")
+    store = store or TableStore(spark, warehouse_root(spark))
+    drops = store.write_run(mon.volume_drops(metrics, _dictionary(spark, data_dir), drop_share),
+                            "volume_drops", "all_hours")
+    write_outbox(store, to_outbox(drops, "volume_drop", "monitoring", None, body="message", subject="source_name",
+                                  created_at=F.col("hour_start") + F.expr("INTERVAL 1 HOUR"),
+                                  about=F.concat_ws(" ", "source_id", "hour_start")))
+    return drops
+
+
 # Reference SQL (DuckDB) stating what the jobs above return, over the tables
 # registered as views under their own names.
 

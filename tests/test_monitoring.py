@@ -1,6 +1,7 @@
 """Hourly monitoring jobs against the DuckDB statements of what they return."""
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.rates import classify_rate
 from larkspur.operators import monitoring as mon
 from larkspur.plans import monitoring as plans
+from larkspur.sinks.tables import TableStore
 from tests.conftest import assert_matches_sql, duck_for
 
 
@@ -137,3 +139,47 @@ def test_revised_hours_match_sql(spark, request, folder):
     rows = plans.revised_hour_alerts(spark, data_dir)
     assert_matches_sql(rows, duck_for(data_dir), plans.REVISED_HOUR_ALERTS_SQL)
     assert rows.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_incidents_equal_a_walk_over_bad_hours(spark, request, scratch, folder):
+    data_dir, hour = request.getfixturevalue(folder), dt.timedelta(hours=1)
+    last = {r.source_id: r.hour for r in plans.hourly_source_metrics(spark, data_dir).groupBy("source_id").agg(
+        F.max("hour_start").alias("hour")).collect()}
+    want = []
+    bad = mon.monitor_alerts(plans._events(spark, data_dir), plans._dictionary(spark, data_dir)).collect()
+    for r in sorted(bad, key=lambda r: (r.source_id, r.hour_start)):
+        if not want or want[-1][0] != r.source_id or want[-1][3] != r.hour_start:
+            want.append([r.source_id, r.source_name, r.hour_start, None, 0, 0, 0, 0, 0])
+        own = want[-1]
+        own[3] = r.hour_start + hour
+        own[4 + ["critical", "alert", "silent"].index(r.kind)] += 1
+        own[7] += r.cnt_success
+        own[8] += r.cnt_total
+    for own in want:
+        own[3] = None if own[3] > last[own[0]] else own[3]
+    store = TableStore(spark, f"{scratch}/incidents-{folder}")
+    for _ in range(2):
+        got = plans.source_incidents(spark, data_dir, store).collect()
+        assert sorted(map(list, got), key=lambda r: r[:3:2]) == want
+        assert store.read("outbox").count() == len(want) + sum(own[3] is not None for own in want)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_volume_drops_equal_medians_of_the_week_before(spark, request, scratch, folder):
+    data_dir, hour = request.getfixturevalue(folder), dt.timedelta(hours=1)
+    volume = {(r.source_id, r.hour_start): r.cnt_total for r in plans.hourly_source_metrics(spark, data_dir).collect()}
+    want = []
+    for source in {s for s, _ in volume}:
+        hours = [h for s, h in volume if s == source]
+        at = min(hours) + 168 * hour
+        while at <= max(hours):
+            usual = statistics.median(volume.get((source, at - 24 * k * hour), 0) for k in range(1, 8))
+            if volume.get((source, at), 0) < 0.5 * usual:
+                want.append((source, at, volume.get((source, at), 0), usual))
+            at += hour
+    store = TableStore(spark, f"{scratch}/drops-{folder}")
+    for _ in range(2):
+        got = plans.volume_drop_alerts(spark, data_dir, store=store)
+        assert sorted((r.source_id, r.hour_start, r.volume, r.usual_volume) for r in got.collect()) == sorted(want)
+        assert store.read("outbox").count() == len(want) > 0
