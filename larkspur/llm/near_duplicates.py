@@ -9,8 +9,9 @@ end here, and the others' overlaps depend on the returned shingles alone.
 Two linked documents share one of their rarest shingles (each has only a quarter to
 spare), so only documents that do are paired. A pair's overlap is counted in each
 fragment by itself and summed. Large groups of near copies need few pairs: every
-document is first compared with one that many around it share shingles with, and what
-this connects needs no further comparison. Documents with equal sets are compared once.
+document is first compared with one that many around it share shingles with, then with a
+few others, and what this connects needs no further comparison. All pairs that may still
+join two groups follow once they are few. Documents with equal sets are compared once.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from larkspur.sources import read_table
 WORDS = 5
 PERCENT = 75
 SEGMENTS = 4
+PARTNERS = 16
 SLICE_CHARACTERS = 4_000_000
 SLICE_DOCUMENTS = 2 ** 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -164,23 +166,45 @@ def _hub_pairs(shingles: DataFrame, turn: int, percent: int) -> DataFrame:
     return best.select(F.least("id", "best.hub").alias("a"), F.greatest("id", "best.hub").alias("b")).distinct()
 
 
-def _remaining_pairs(shingles: DataFrame, percent: int) -> DataFrame:
+def _partner_pairs(shingles: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with up to ``PARTNERS`` of other groups, drawn anew for every turn."""
+    drawn = shingles.groupBy("shingle").agg(
+        F.min(F.struct(F.xxhash64("id", "shingle", F.lit(turn)), "id", "group", "size")).alias("partner"))
+    met = shingles.join(drawn, "shingle").where(
+        (F.col("group") != F.col("partner.group")) & _could_link(F.col("size"), F.col("partner.size"), percent))
+    chosen = met.groupBy("id", F.pmod(F.xxhash64("shingle", F.lit(turn)), F.lit(PARTNERS)).alias("place")).agg(
+        F.min("partner").alias("partner"))
+    return chosen.select(F.least("id", "partner.id").alias("a"), F.greatest("id", "partner.id").alias("b")).distinct()
+
+
+def _few_meet(shingles: DataFrame) -> bool:
+    """Whether comparing all groups costs no more than a few meetings for each entry of ``shingles``."""
+    sizes = shingles.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("all"), F.max("n").alias("largest"))
+    meetings, entries = sizes.agg(F.sum(F.expr("CAST(all AS DOUBLE) * (all - largest)")), F.sum("all")).first()
+    return (meetings or 0) <= PARTNERS * (entries or 0)
+
+
+def _remaining_pairs(shingles: DataFrame, turn: int, percent: int) -> DataFrame:
     """All pairs of different groups that may be linked.
 
-    Documents of a shingle's largest group meet only those outside it. The first shingle
-    that a pair has in common bounds its overlap by what follows in both documents.
+    Documents of a shingle's largest group meet only those outside it. Rarer shingles come
+    first in every document, so what two of them have in common lies among their rare
+    shingles, which are counted here, or in what follows these in one of the two.
     """
     largest = shingles.groupBy("shingle", "group").count().groupBy("shingle").agg(
         F.max(F.struct("count", "group")).getField("group").alias("largest"))
     every = shingles.join(largest, "shingle")
     one, two = every.where("group <> largest").alias("one"), every.alias("two")
-    least = F.col("one.size") + F.col("two.size")
-    return one.join(two, "shingle").where(
+    met = one.join(two, "shingle").where(
         (F.col("one.group") != F.col("two.group"))
         & ((F.col("two.group") == F.col("two.largest")) | (F.col("one.id") < F.col("two.id")))
-        & _could_link(F.col("one.size"), F.col("two.size"), percent)
-        & ((100 + percent) * F.least("one.rest", "two.rest") >= percent * least)
-    ).select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
+        & _could_link(F.col("one.size"), F.col("two.size"), percent))
+    common = met.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).agg(
+        F.count("*").alias("rare"), F.first(F.col("one.size") + F.col("two.size")).alias("sizes"),
+        F.first(F.greatest("one.size", "two.size")).alias("larger"))
+    following = F.ceil(F.col("larger") * percent / 100) - 1
+    return common.where((100 + percent) * (F.col("rare") + following) >= percent * F.col("sizes")).select("a", "b")
 
 
 def _connected(sets: DataFrame, bits: int, percent: int) -> DataFrame:
@@ -189,22 +213,22 @@ def _connected(sets: DataFrame, bits: int, percent: int) -> DataFrame:
     segments = stored(sets.select("id", "size", "shared", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("part"))
                       .select("id", "size", "part", F.expr(f"filter(shared, s -> {part} = part)").alias("segment")),
                       "segments")
-    rare = stored(sets.select("id", "size", F.size("shared").alias("n"), F.posexplode(F.slice("shared", 1, F.col("reach"))))
-                  .select("id", "size", (F.col("n") - F.col("pos")).alias("rest"), F.col("col").alias("shingle")),
+    rare = stored(sets.select("id", "size", F.explode(F.slice("shared", 1, F.col("reach"))).alias("shingle")),
                   "rare-shingles")
-    linked, links, turn = None, None, 0
+    linked, links, turn, fruitful = None, None, 0, True
     while True:
         shingles = _open_shingles(rare, linked)
-        judged = stored(_judge(_hub_pairs(shingles, turn, percent), segments, percent), "judged-pairs")
-        tried, found = judged.agg(F.count("*"), F.count_if("linked")).first()
-        # Once hubs connect little, the documents left are mostly unlike each other.
-        if 10 * found <= tried:
-            judged = judged.union(_judge(_remaining_pairs(shingles, percent), segments, percent))
+        last = not fruitful or _few_meet(shingles)
+        draw = _remaining_pairs if last else _partner_pairs if turn else _hub_pairs
+        judged = stored(_judge(draw(shingles, turn, percent), segments, percent), "judged-pairs")
         new = judged.where("linked").select("a", "b")
         links = new if links is None else links.union(new)
         linked = components(links)
-        if 10 * found <= tried:
+        if last:
             return linked
+        tried, found = judged.agg(F.count("*"), F.count_if("linked")).first()
+        # Once drawn pairs connect little, the documents left are mostly unlike each other.
+        fruitful = 20 * found > tried
         # The forest says all that the links do.
         links, turn = linked.select(F.col("node").alias("a"), F.col("component").alias("b")), turn + 1
 
