@@ -244,6 +244,30 @@ def opened_details(details: DataFrame, key_hex: str, iv_hex: str) -> DataFrame:
     return text.withColumn("plain", F.when(readable, F.col("plain")))
 
 
+def current_details(opened: DataFrame) -> DataFrame:
+    """Each entity's latest details as typed columns, from the readable rows of ``opened_details``.
+
+    A field of another type than its column is NULL. Different details stored at the same
+    time are all returned, equal ones once.
+    """
+    record = F.try_parse_json("plain")
+    is_text = lambda v: F.schema_of_variant(v) == "STRING"
+
+    def text(name: str) -> Column:
+        return F.when(is_text(F.try_variant_get(record, f"$.{name}", "variant")),
+                      F.try_variant_get(record, f"$.{name}", "string")).alias(name)
+
+    score = F.try_variant_get(record, "$.score", "variant")
+    number = F.schema_of_variant(score).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    tags = F.filter(F.try_variant_get(record, "$.tags", "array<variant>"), is_text)
+    typed = opened.where(F.col("plain").isNotNull()).select(
+        "group_id", "entity_id", "entity_uuid", text("match_status"), text("entity_ref"),
+        F.when(number, F.try_variant_get(record, "$.score", "double")).alias("score"), text("display_name"),
+        F.transform(tags, lambda t: F.try_variant_get(t, "$", "string")).alias("tags"), "ingested_at").distinct()
+    newest = F.max("ingested_at").over(Window.partitionBy("entity_uuid"))
+    return typed.withColumn("newest", newest).where(F.col("ingested_at").eqNullSafe(F.col("newest"))).drop("newest")
+
+
 def unanswered(pending: DataFrame, records: DataFrame, replies: DataFrame,
                outcomes: DataFrame) -> DataFrame:
     """Pending rows no record answered, with the reason: ``not_requested``

@@ -199,6 +199,21 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     return rows.join(repeated, rows[KEY].eqNullSafe(repeated["dup_key"]), "left_semi")
 
 
+def record_conflicts(rows: DataFrame) -> DataFrame:
+    """Columns in which rows of one record differ, with the value that ``keep_last`` keeps.
+
+    Rows without a ``record_id`` belong to no record. One aggregation; its sets hold only
+    the different values and files of a record.
+    """
+    cells = rows.where(F.col(KEY).isNotNull()).unpivot(
+        [KEY, "file_seq", "row_seq"], [c for c in TARGET_COLUMNS if c != KEY], "column_name", "value")
+    return (cells.groupBy(KEY, "column_name")
+            .agg(F.array_sort(F.collect_set("value")).alias("given_values"),
+                 F.max_by(F.struct("value"), F.struct("file_seq", "row_seq")).getField("value").alias("kept_value"),
+                 F.array_sort(F.collect_set(F.when(F.col("value").isNotNull(), F.col("file_seq")))).alias("file_seqs"))
+            .where(F.size("given_values") > 1))
+
+
 def repair_keys(rows: DataFrame) -> DataFrame:
     """Add ``new_record_id`` (broken keys rebuilt) and ``repaired``."""
     return rows.withColumns({

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.dates import to_utc, ts_literal
+from larkspur.functions.text import empty_to_null, strip_ws
 from larkspur.operators.joins import broadcast_if_small
 
 EVENT_COLUMNS = ["event_id", "source_id", "category_id", "actor_id", "metric_value",
@@ -113,6 +114,27 @@ def latest_event_versions(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["event_id"], ["updated_at"])
 
 
+def daily_totals(latest: DataFrame) -> DataFrame:
+    """Events and metric totals per UTC day of creation, source, category and unit.
+
+    ``latest`` has one row per event. Units are compared without outer white space and in
+    lower case; values that are missing or NaN don't count.
+    """
+    value = F.when(~F.isnan("metric_value"), F.col("metric_value"))
+    return (latest.where(F.col("created_at").isNotNull())
+            .groupBy(F.to_date("created_at").alias("event_day"), "source_id", "category_id",
+                     empty_to_null(F.lower(strip_ws(F.col("metric_unit")))).alias("unit"))
+            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("status_code") == 1).alias("successes"),
+                 F.count_if(F.col("status_code") == 2).alias("errors"), F.count(value).alias("metric_count"),
+                 F.sum(value).alias("metric_sum")))
+
+
+def days_of_events(events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Days on which any version of the ``chosen`` events was created."""
+    return (events.join(chosen.select("event_id").distinct(), "event_id", "left_semi")
+            .where(F.col("created_at").isNotNull()).select(F.to_date("created_at").alias("event_day")).distinct())
+
+
 def union_segments(frames: list[DataFrame], columns: list[str]) -> DataFrame:
     """Union frames by column position into ``columns``, keeping repeats."""
     out = None

@@ -9,28 +9,41 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.dates import week_subject
 from larkspur.operators import digest as dg
+from larkspur.plans.tracking import item_observations
 from larkspur.session import warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
 from larkspur.sinks.tables import TableStore
 from larkspur.sources.tables import read_table
 
 DEFAULT_DIGEST_DATE = dt.date(2025, 2, 24)
+ITEMS = "weekly_work_item_digest"
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weekly_work_item_digest")
+    return read_table(spark, data_dir, ITEMS)
 
 
 def _ranked(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     return dg.rank_digest(dg.digest_items(_items(spark, data_dir), as_of))
 
 
+def digest_table_refresh(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the digest's work items from the status history and the landed tracker pages.
+
+    The new table replaces the warehouse's ``weekly_work_item_digest`` in one step;
+    ``weekly_digest_message`` runs on it when given as ``items``.
+    """
+    store = store or TableStore(spark, warehouse_root(spark))
+    store.publish(dg.items_from_observations(item_observations(spark, data_dir, "item_url", "item_name")), ITEMS)
+    return store.read_current(ITEMS)
+
+
 def weekly_digest_message(spark: SparkSession, data_dir: str,
                           as_of: dt.date = DEFAULT_DIGEST_DATE,
-                          store: TableStore | None = None) -> DataFrame:
+                          store: TableStore | None = None, items: DataFrame | None = None) -> DataFrame:
     """Ranked digest rows with colour and subject; the HTML message goes to
-    the outbox (none when no item qualifies)."""
-    ranked = _ranked(spark, data_dir, as_of)
+    the outbox (none when no item qualifies). ``items`` replaces the landed table."""
+    ranked = _ranked(spark, data_dir, as_of) if items is None else dg.rank_digest(dg.digest_items(items, as_of))
     start, _ = dg.digest_week(as_of)
     store = store or TableStore(spark, warehouse_root(spark))
     run_at = dt.datetime.combine(dg.digest_week(as_of)[1], dt.time(), dt.timezone.utc)

@@ -35,6 +35,8 @@ NEXT_KEY_HEX = "000102030405060708090a0b0c0d0e0f101112131415161718191a1b1c1d1e1f
 NEXT_IV_HEX = "0f0e0d0c0b0a09080706050403020100"
 ROTATED_DETAILS, UNREADABLE_DETAILS, ROTATION_REPORT = "rotated_details", "unreadable_details", "rotation_report"
 
+DATASET, DATASET_REPORT = "entity_detail_dataset", "entity_detail_report"
+
 PAGE_SIZE = 100_000
 DETAILS = "entity_details"
 EXCHANGES = "lookup_exchanges"
@@ -231,6 +233,24 @@ def detail_key_rotation(spark: SparkSession, data_dir: str, new_key_hex: str = N
     return rotate_detail_key(details, store, _key_iv(spark, key_hex, iv_hex), (new_key_hex, new_iv_hex))
 
 
+def entity_detail_dataset(spark: SparkSession, data_dir: str, key_hex: str | None = None,
+                          iv_hex: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """A typed table of each entity's current details: the landed ones and those of the current collection.
+
+    Rows that the key can't read are set aside in ``unreadable_details``;
+    ``entity_detail_report`` counts both kinds.
+    """
+    store = store or TableStore(spark, f"{warehouse_root(spark)}/detail_dataset")
+    collected = entity_detail_collection(spark, data_dir, key_hex=key_hex, iv_hex=iv_hex, store=store)
+    details = read_table(spark, data_dir, DETAILS).select(*lk.DETAIL_COLUMNS).unionByName(collected)
+    opened = computed_once(lk.opened_details(details, *_key_iv(spark, key_hex, iv_hex)), "opened-details")
+    store.publish(opened.where("plain IS NULL").drop("plain"), UNREADABLE_DETAILS)
+    store.publish(opened.groupBy(F.col("plain").isNotNull().alias("readable"))
+                  .agg(F.count(F.lit(1)).alias("row_count")), DATASET_REPORT)
+    store.publish(lk.current_details(opened), DATASET)
+    return store.read_current(DATASET)
+
+
 def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFrame,
                      records: DataFrame, key_hex: str, iv_hex: str, n: int,
                      store: TableStore) -> None:

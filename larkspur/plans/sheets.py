@@ -18,6 +18,7 @@ from larkspur.sources.tables import read_table
 
 SNAPSHOT = "reference_snapshot"
 ISSUES = "reference_load_issues"
+CONFLICTS = "reference_record_conflicts"
 SNAPSHOT_COLUMNS = sh.TARGET_COLUMNS + sh.PROVENANCE
 FOLDER_SNAPSHOT = "folder_snapshot"
 EXTRA_COLUMNS = ["Notes", "Budget"]
@@ -76,6 +77,15 @@ def deduplicated_sheet_records(spark: SparkSession, data_dir: str,
     return sh.keep_last(_conformed(spark, data_dir, as_of))
 
 
+def sheet_record_conflicts(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                           store: TableStore | None = None) -> DataFrame:
+    """Which values of a record contradict each other, and which one the load keeps; replaces the
+    report for the owners of the spreadsheets."""
+    store = store or TableStore(spark, warehouse_root(spark))
+    store.publish(sh.record_conflicts(_conformed(spark, data_dir, as_of)), CONFLICTS)
+    return store.read_current(CONFLICTS)
+
+
 def repaired_record_keys(spark: SparkSession, data_dir: str,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     repaired = sh.repair_keys(sh.keep_last(_conformed(spark, data_dir, as_of)))

@@ -202,19 +202,24 @@ def tracker_poll_replay(spark: SparkSession, data_dir: str,
                         "rollout_flag", "item_url", "updated_at", "old_status")
 
 
-def work_item_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each item stayed in each status, over the history and all landed pages.
+def item_observations(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Item, time, status and ``more`` columns of the history and all landed pages.
 
-    Of rows with one item and time, the one captured last counts, and a landed page
-    before the history.
+    Of rows with one item and time, the one greatest in ``rank`` counts: the one captured
+    last, and a landed page before the history.
     """
-    columns = ["item_id", "updated_at", "status", "captured_at"]
+    columns = ["item_id", "updated_at", "status", "captured_at", *more]
     landed = _normalized(spark, data_dir).select(*columns, F.lit(True).alias("landed"), "response_id", "item_pos")
     known = _history(spark, data_dir).select(*columns, F.lit(False).alias("landed"),
                                              F.lit(None).cast("long").alias("response_id"),
                                              F.lit(None).cast("int").alias("item_pos"))
     rank = F.struct("captured_at", "landed", "response_id", "item_pos")
-    return tr.status_periods(landed.unionByName(known).withColumn("rank", rank))
+    return landed.unionByName(known).withColumn("rank", rank)
+
+
+def work_item_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each item stayed in each status, over the history and all landed pages."""
+    return tr.status_periods(item_observations(spark, data_dir))
 
 
 def stale_work_items(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -18,7 +18,8 @@ from larkspur.functions.dates import from_collected, to_utc, ts_literal
 from larkspur.operators import warehouse as wh
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
-from larkspur.sinks.tables import TableStore, run_key, run_time
+from larkspur.sinks.scratch import computed_once
+from larkspur.sinks.tables import RUN_COLUMN, TableStore, run_key, run_time
 from larkspur.sources.tables import read_table
 
 STAGE_1, STAGE_2, STAGE_3, WATERMARK = "stage_1", "stage_2", "stage_3", "watermark"
@@ -39,6 +40,10 @@ BACKFILL_REPORT = "backfill_report"
 _SAVED = object()
 
 
+TOTALS, TOTAL_DAYS = "daily_metric_totals", "daily_metric_days"
+TOTALS_AS_OF = dt.datetime(2025, 3, 10, tzinfo=dt.timezone.utc)
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "source_events"),
             read_table(spark, data_dir, "dim_source"),
@@ -182,6 +187,40 @@ def staged_load_backfill(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return rows
 
 
+def refresh_daily_totals(events: DataFrame, store: TableStore, as_of: dt.datetime) -> None:
+    """Bring the stored daily totals to ``as_of``, writing only days whose events changed.
+
+    A run stores the totals of its days, then records these days. A day's totals are
+    those of the last run that recorded it, so a run that fails halfway changes nothing.
+    """
+    run, seen = run_key(as_of), wh.seen_at(events, as_of)
+    earlier = list(store.runs(TOTAL_DAYS, before=run))
+    changed = seen.where(F.col("updated_at") > ts_literal(run_time(earlier[-1]))) if earlier else seen
+    days = computed_once(wh.days_of_events(seen, changed), "changed-days")
+    # An event may have versions on several days; all are needed to find the one that counts.
+    touched = seen.withColumn("event_day", F.to_date("created_at")).join(days, "event_day", "left_semi")
+    versions = seen.join(touched.select("event_id").distinct(), "event_id", "left_semi")
+    totals = wh.daily_totals(wh.latest_event_versions(versions)).join(days, "event_day", "left_semi")
+    store.write_run(totals, TOTALS, run)
+    store.write_run(days, TOTAL_DAYS, run)
+
+
+def current_daily_totals(store: TableStore) -> DataFrame:
+    """The stored daily totals, each day as last refreshed."""
+    newest = store.read_runs(TOTAL_DAYS).groupBy("event_day").agg(F.max(RUN_COLUMN).alias(RUN_COLUMN))
+    return store.read_runs(TOTALS).join(newest, ["event_day", RUN_COLUMN], "left_semi").drop(RUN_COLUMN)
+
+
+def daily_metric_totals(spark: SparkSession, data_dir: str, built_at: dt.datetime = DEFAULT_AS_OF,
+                        as_of: dt.datetime = TOTALS_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Daily event and metric totals, built at ``built_at`` and refreshed with what landed until ``as_of``."""
+    store = store or TableStore(spark, new_run_folder(warehouse_root(spark), "daily_totals"))
+    events = read_table(spark, data_dir, "source_events")
+    refresh_daily_totals(events, store, built_at)
+    refresh_daily_totals(events, store, as_of)
+    return current_daily_totals(store)
+
+
 def entity_snapshot_refresh(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """Rebuild the entity snapshot from its segment views in one replace.
@@ -298,3 +337,15 @@ SEGMENT_ROW_COUNTS_SQL = """
 SELECT segment, count(*) AS row_count FROM entity_segments WHERE segment IN ('a', 'b', 'c')
 GROUP BY segment
 """
+
+DAILY_METRIC_TOTALS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM source_events WHERE updated_at <= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated_at DESC) = 1),
+clean AS (SELECT *, nullif(lower(regexp_replace(metric_unit, '^\s+|\s+$', '', 'g')), '') AS unit,
+                 CASE WHEN NOT isnan(metric_value) THEN metric_value END AS v FROM latest)
+SELECT CAST(created_at AS DATE) AS event_day, source_id, category_id, unit, count(*) AS events,
+       count(*) FILTER (WHERE status_code = 1) AS successes, count(*) FILTER (WHERE status_code = 2) AS errors,
+       count(v) AS metric_count, sum(v) AS metric_sum
+FROM clean WHERE created_at IS NOT NULL GROUP BY ALL
+"""

@@ -88,3 +88,40 @@ def test_message_only_with_rows(spark, small_dir, scratch):
     empty = spark.createDataFrame([], "item_url string, item_name string, created_at timestamp, "
                                       "completed_at timestamp, status string")
     assert dg.digest_message(dg.rank_digest(empty), dt.date(2025, 2, 24)).count() == 0
+
+
+def python_items(observations):
+    """The same table from a loop over each item's observations in time."""
+    once = {}
+    for o in observations:
+        key = o.item_id, o.updated_at
+        if key not in once or [(x is not None, x) for x in o["rank"]] > [(x is not None, x) for x in once[key]["rank"]]:
+            once[key] = o
+    items = {}
+    for (item, at), o in sorted(once.items()):
+        status = o.status and "_".join(o.status.lower().split())
+        _, _, created, completed, _ = items.get(item, (None, None, at, None, None))
+        items[item] = (o.item_url, o.item_name, created, (completed or at) if status == "completed" else None, status)
+    return items
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_table_is_rebuilt_from_observations(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    store = TableStore(spark, f"{scratch}/digest-table-{folder}")
+    table = plans.digest_table_refresh(spark, data_dir, store)
+    observations = plans.item_observations(spark, data_dir, "item_url", "item_name").collect()
+    assert {r.item_id: tuple(r)[1:] for r in table.collect()} == python_items(observations)
+    ranked = plans.weekly_digest_message(spark, data_dir, store=store, items=table)
+    assert ranked.count() == dg.digest_items(table, plans.DEFAULT_DIGEST_DATE).count()
+
+
+def test_reopened_item_counts_from_its_last_completion(spark):
+    seen = [(1, "Completed"), (2, "In  Progress"), (3, " completed "), (4, "COMPLETED")]
+    rows = spark.createDataFrame([(5, dt.datetime(2025, 2, d), "u", "n", s, 1) for d, s in seen],
+                                 "item_id long, updated_at timestamp, item_url string, item_name string, "
+                                 "status string, rank int")
+    item = dg.items_from_observations(rows).first()
+    assert (item.created_at.day, item.completed_at.day, item.status) == (1, 3, "completed")
+    item = dg.items_from_observations(rows.where("day(updated_at) < 3")).first()
+    assert (item.completed_at, item.status) == (None, "in_progress")

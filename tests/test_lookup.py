@@ -361,3 +361,30 @@ def test_rotation_covers_all_stored_details(spark, small_dir, scratch):
     n = plans.detail_key_rotation(spark, small_dir, store=store).count()
     stored = spark.read.parquet(f"{small_dir}/entity_details.parquet").count() + store.read_runs(plans.DETAILS).count()
     assert n + store.read_current(plans.UNREADABLE_DETAILS).count() == stored and n > 0
+
+
+def test_current_details_are_typed(spark):
+    """Made-up stored details: other types, older and repeated rows, and payloads that can't be read."""
+    t = lambda day: dt.datetime(2025, 2, day)
+    plain = [("a", '{"match_status":"old"}', t(1)), ("a", '{"match_status":" x","score":2,"tags":["q",1,"p"]}', t(2)),
+             ("a", '{"score":2.0,"match_status":" x","tags":["q","p"]}', t(2)), ("a", "[1]", t(3)),
+             ("b", '{"match_status":5,"score":"2","tags":"q","display_name":"\\u00e9"}', t(1)),
+             ("b", '{"tags":[],"score":0.5,"entity_ref":null}', t(1)), ("c", "{oops", t(1))]
+    key, iv = plans.TEST_KEY_HEX, plans.TEST_IV_HEX
+    rows = spark.createDataFrame([(1, 2, *r) for r in plain], "group_id long, entity_id long, entity_uuid string, "
+                                 "raw_payload string, ingested_at timestamp")
+    sealed = rows.withColumn("raw_payload", aes_cbc_hex(F.col("raw_payload"), key, iv))
+    broken = rows.limit(1).withColumn("raw_payload", F.lit("not hex"))
+    got = lk.current_details(lk.opened_details(sealed.union(broken), key, iv)).collect()
+    assert sorted((tuple(r)[2:8] for r in got), key=repr) == sorted([
+        ("a", " x", None, 2.0, None, ["q", "p"]), ("b", None, None, None, "é", None),
+        ("b", None, None, 0.5, None, [])], key=repr)
+
+
+def test_detail_dataset_covers_all_stored_rows(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/detail-dataset")
+    table = plans.entity_detail_dataset(spark, small_dir, store=store)
+    collected = store.read_runs(plans.DETAILS)
+    assert {r[0] for r in collected.select("entity_uuid").collect()} <= {r.entity_uuid for r in table.collect()}
+    stored = spark.read.parquet(f"{small_dir}/entity_details.parquet").count() + collected.count()
+    assert store.read_current(plans.DATASET_REPORT).groupBy().sum("row_count").first()[0] == stored

@@ -204,3 +204,23 @@ def test_issue_report_is_written_by_kind(spark, small_dir, scratch):
     store = TableStore(spark, f"{scratch}/issues")
     rows = plans.sheet_issue_report(spark, small_dir, store=store)
     assert store.read_current(plans.ISSUES).groupBy("kind").count().count() == rows.select("kind").distinct().count() > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_record_conflicts_equal_python(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    _, _, rows = model.load(_grids(data_dir))
+    records = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["file_seq"], r["row_seq"])):
+        if r["record_id"] is not None:
+            records[r["record_id"]].append(r)
+    want = {}
+    for key, own in records.items():
+        for c in model.TARGETS:
+            given = [r for r in own if r[c] is not None]
+            if len({r[c] for r in given}) > 1:
+                want[key, c] = (sorted({r[c] for r in given}), own[-1][c], sorted({r["file_seq"] for r in given}))
+    store = TableStore(spark, f"{scratch}/conflicts-{folder}")
+    got = plans.sheet_record_conflicts(spark, data_dir, store=store).collect()
+    assert {(r.record_id, r.column_name): (r.given_values, r.kept_value, r.file_seqs) for r in got} == want
+    assert len(got) == len(want) == store.read_current(plans.CONFLICTS).count()

@@ -139,3 +139,33 @@ def test_covered_hours_merge_loads(spark):
     got = sorted(tuple(r) for r in wh.covered_hours(runs).collect())
     assert got == [(t(3), t(3), t(4)), (t(4), t(4), t(5)), (t(5), t(5), t(6)), (t(6), t(6), t(6, 30)),
                    *[(t(h), t(h), t(h + 1)) for h in (8, 9, 10, 11)], (t(12), t(12), t(12))]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_daily_totals_follow_late_versions(spark, request, folder, scratch):
+    data_dir = request.getfixturevalue(folder)
+    store = TableStore(spark, f"{scratch}/daily-totals-{folder}")
+    totals = plans.daily_metric_totals(spark, data_dir, store=store)
+    counts = [c for c in totals.columns if c != "metric_sum"]
+    con = duck_for(data_dir)
+    assert_matches_sql(totals, con, plans.DAILY_METRIC_TOTALS_SQL, counts)
+    want = con.execute(f"SELECT sum(metric_sum) FROM ({plans.DAILY_METRIC_TOTALS_SQL})").fetchone()[0]
+    assert totals.groupBy().sum("metric_sum").first()[0] == pytest.approx(want)
+    written = store.read_runs(plans.TOTALS).count()
+    plans.refresh_daily_totals(spark.read.parquet(f"{data_dir}/source_events.parquet"), store,
+                               plans.TOTALS_AS_OF + dt.timedelta(hours=1))
+    assert store.read_runs(plans.TOTALS).count() == written
+
+
+def test_event_that_moves_to_another_day_leaves_the_first(spark, scratch):
+    t = lambda day, hour=0: dt.datetime(2025, 2, day, hour, tzinfo=dt.timezone.utc)
+    rows = [(1, t(3), t(3)), (1, t(4), t(6)), (2, t(3), t(3)), (2, None, t(6)), (3, t(5), t(5))]
+    events = spark.createDataFrame([(e, 7, None, 1.0, " MS ", 1, c, u) for e, c, u in rows],
+                                   "event_id long, source_id long, category_id long, metric_value double, "
+                                   "metric_unit string, status_code int, created_at timestamp, updated_at timestamp")
+    store = TableStore(spark, f"{scratch}/moved-events")
+    found = lambda: sorted((r.event_day.day, r.unit, r.events) for r in plans.current_daily_totals(store).collect())
+    plans.refresh_daily_totals(events, store, t(5, 1))
+    assert found() == [(3, "ms", 2), (5, "ms", 1)]
+    plans.refresh_daily_totals(events, store, t(7))
+    assert found() == [(4, "ms", 1), (5, "ms", 1)]
