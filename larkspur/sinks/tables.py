@@ -9,6 +9,9 @@ Parquet has no transactions, so writes are shaped to be safe under retries:
   then recorded in the table's version log; readers take the newest recorded
   version, so they never see an empty or half-written table.
 - ``append_new``: appends only rows whose key the table does not hold yet.
+- Every write has a folder of its own, also an append and an entry of the version log.
+  A finished write clears the temporary files of its folder, so jobs that wrote to a
+  common one at the same time would lose each other's.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,9 @@ from larkspur.functions.dates import to_utc
 VERSION_LOG = "_versions"
 VERSION_COLUMN = "version"
 RUN_COLUMN = "run_at"
+APPEND_COLUMN = "appended"
+# Tables may also hold files that were appended beside these folders, without one of their own.
+BESIDE_APPENDS = "[!a_.]*"
 RUN_FORMAT = "%Y%m%dT%H%M%S%fZ"
 
 
@@ -54,8 +61,13 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         """The table's rows, or None when it was never written."""
+        parts = [self._scan(name, folders) for folders in (f"{APPEND_COLUMN}=*", BESIDE_APPENDS)]
+        found = [df.drop(APPEND_COLUMN) for df in parts if df is not None]
+        return reduce(DataFrame.unionByName, found) if found else None
+
+    def _scan(self, name: str, folders: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.option("basePath", self.path(name)).parquet(f"{self.path(name)}/{folders}")
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
@@ -63,12 +75,12 @@ class TableStore:
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                max_records_per_file: int | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = df.write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(f"{self.path(name)}/{APPEND_COLUMN}={_new_version()}")
 
     def write_run(self, df: DataFrame, name: str, run: str) -> DataFrame:
         """Store the rows of one run and return them as stored."""
@@ -127,7 +139,7 @@ class TableStore:
 
     def _record(self, name: str, **entry: str) -> None:
         log = self.spark.createDataFrame([tuple(entry.values())], ", ".join(f"{c} string" for c in entry))
-        log.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/{VERSION_LOG}")
+        self.append(log.coalesce(1), f"{name}/{VERSION_LOG}")
 
     def _log(self, name: str) -> DataFrame | None:
         return self.read(f"{name}/{VERSION_LOG}")
