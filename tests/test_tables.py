@@ -2,6 +2,7 @@
 
 import os
 
+from larkspur.plans import sheets
 from larkspur.sinks.tables import TableStore
 
 
@@ -34,3 +35,11 @@ def test_rows_appended_without_a_folder_of_their_own_are_still_read(spark, scrat
         store.append_new(spark.createDataFrame([(2, "b"), (3, "c")], "x int, part string").select(
             store.read(name).columns), name, ["x"], by)
         assert sorted(r.x for r in store.read(name).collect()) == [1, 2, 3]
+
+
+def test_a_report_is_replaced_while_another_job_writes_it(spark, small_dir, scratch):
+    store = TableStore(spark, f"{scratch}/shared-report")
+    unfinished = _unfinished_file(store, f"{sheets.ISSUES}/_versions")
+    report = sheets.sheet_issue_report(spark, small_dir, store=store)
+    assert os.path.exists(unfinished)
+    assert store.read_current(sheets.ISSUES).count() == report.count() > 0
