@@ -14,6 +14,7 @@ request's ``request_id``, ``tenant_id``, ``lookup_type`` and body.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,22 +189,27 @@ def run_of_hour(received_at: Column) -> Column:
     return F.when(hour == received_at, hour).otherwise(hour + F.expr("INTERVAL 1 HOUR"))
 
 
-def attach_records(pending: DataFrame, records: DataFrame, on_key_only: bool = False) -> DataFrame:
+def attach_records(pending: DataFrame, records: DataFrame, on_key_only: bool = False,
+                   within: Sequence[str] = ()) -> DataFrame:
     """Join records to the pending rows they answer: equal key and, unless
     ``on_key_only``, the request's tenant and lookup type equal to the row's
-    (NULL equal to NULL). Repeats on either side multiply."""
+    (NULL equal to NULL). Repeats on either side multiply. Both sides may be
+    filed by the columns ``within``, which must be equal too."""
     r = records.select(F.col("requested_id"), F.col("payload").alias("raw_payload"),
                        "ingested_at", F.col("tenant_id").alias("r_tenant_id"),
-                       F.col("lookup_type").alias("r_lookup_type"), "request_id")
+                       F.col("lookup_type").alias("r_lookup_type"), "request_id",
+                       *[F.col(c).alias(f"r_{c}") for c in within])
     cond = pending["lookup_key"] == r["requested_id"]
+    for c in within:
+        cond = cond & (pending[c] == r[f"r_{c}"])
     if not on_key_only:
         cond = (cond & pending["tenant_id"].eqNullSafe(r["r_tenant_id"])
                 & pending["lookup_type"].eqNullSafe(r["r_lookup_type"]))
     return pending.join(r, cond)
 
 
-def attached_results(pending: DataFrame, records: DataFrame) -> DataFrame:
-    return attach_records(pending, records).select(*DETAIL_COLUMNS)
+def attached_results(pending: DataFrame, records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return attach_records(pending, records, within=within).select(*DETAIL_COLUMNS)
 
 
 def first_answers(attached: DataFrame) -> DataFrame:
@@ -231,9 +237,9 @@ def encrypt_records(records: DataFrame, key_hex: str, iv_hex: str,
 
 
 def collect_details(pending: DataFrame, records: DataFrame, key_hex: str,
-                    iv_hex: str) -> DataFrame:
+                    iv_hex: str, within: Sequence[str] = ()) -> DataFrame:
     """Detail rows to store: attached records with encrypted payloads."""
-    return encrypt_records(attached_results(pending, records), key_hex, iv_hex,
+    return encrypt_records(attached_results(pending, records, within), key_hex, iv_hex,
                            column="raw_payload", into="raw_payload").select(*DETAIL_COLUMNS)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.crypto import aes_cbc_hex
 from larkspur.operators import lookup as lk
+from larkspur.operators.sequence import number_rows
 from larkspur.plans.defaults import DEFAULT_AS_OF
 from larkspur.session import new_run_folder, warehouse_root
 from larkspur.sinks.outbox import to_outbox, write_outbox
@@ -38,6 +39,7 @@ ROTATED_DETAILS, UNREADABLE_DETAILS, ROTATION_REPORT = "rotated_details", "unrea
 DATASET, DATASET_REPORT = "entity_detail_dataset", "entity_detail_report"
 
 PAGE_SIZE = 100_000
+MIN_BLOCK = 10_000
 DETAILS = "entity_details"
 EXCHANGES = "lookup_exchanges"
 
@@ -251,6 +253,28 @@ def entity_detail_dataset(spark: SparkSession, data_dir: str, key_hex: str | Non
     return store.read_current(DATASET)
 
 
+def _file_pending(pending: DataFrame, size: int, store: TableStore) -> DataFrame | None:
+    """Pending rows in page order, numbered by ``place`` and filed in blocks of ``size`` places.
+
+    ``first`` is what the row's entity is ordered by where it comes up first.
+    """
+    order = ["entity_id", "segment", "entity_uuid"]
+    first = F.min(F.struct(*order)).over(Window.partitionBy("entity_uuid"))
+    numbered = number_rows(pending.withColumn("first", first), order, "place")
+    store.append(numbered.withColumn("block", F.floor((F.col("place") - 1) / size)), "pending", ["block"])
+    return store.read("pending")
+
+
+def _file_records(records: DataFrame, pending: DataFrame, store: TableStore) -> DataFrame | None:
+    """Each record under every block with pending rows that it answers."""
+    keys = pending.select("block", *lk.GROUP, "lookup_key").distinct()
+    answering = records.join(keys, lk.null_safe_on(records, keys, lk.GROUP)
+                             & (records["requested_id"] == keys["lookup_key"]))
+    store.append(answering.select("block", *[records[c] for c in records.columns]).repartition("block"),
+                 "records", ["block"])
+    return store.read("records")
+
+
 def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFrame,
                      records: DataFrame, key_hex: str, iv_hex: str, n: int,
                      store: TableStore) -> None:
@@ -259,29 +283,41 @@ def collect_in_pages(spark: SparkSession, segments: DataFrame, details: DataFram
     Each pass takes the first ``n`` pending rows not attempted in this run,
     appends their detail rows, then records the page's entities as attempted.
     It stops after a short or empty page, or a pass that stored nothing.
-    Pages and the attempted set are written to the store, so every pass
-    starts from stored data rather than a growing lineage.
+
+    Pending rows are put in order once, and records are filed with the rows they
+    answer, so a pass reads only its own part of both. Pages follow that order: an entity was
+    attempted if it came up first no later than the last row of the page before.
     """
-    pending = lk.pending_rows(segments, details)
-    page_no = 0
+    size = max(n // 8, MIN_BLOCK)
+    pending = _file_pending(lk.pending_rows(segments, details), size, store)
+    if pending is None:
+        return
+    filed = _file_records(records, pending, store)
+    blocks = pending.agg(F.max("block")).first()[0] + 1
+    page_no, block, remaining = 0, 0, pending
     while True:
-        attempted = store.read("attempted")
-        remaining = pending if attempted is None else pending.join(attempted, "entity_uuid",
-                                                                   "left_anti")
-        page_name = f"page={page_no:06d}"
-        store.append(lk.take_page(remaining, ["entity_id", "segment"], n), f"pages/{page_name}")
-        page = store.read(f"pages/{page_name}")
-        size = 0 if page is None else page.count()
-        if size == 0:
+        end = block + n // size + 2
+        while end < blocks and remaining.where(F.col("block").between(block, end - 1)).count() < n:
+            end += end - block
+        near = F.col("block").between(block, end - 1)
+        page_name = f"pages/page={page_no:06d}"
+        store.append(lk.take_page(remaining.where(near), ["place"], n), page_name)
+        page = store.read(page_name)
+        size_of_page, last = (0, None) if page is None else page.agg(
+            F.count(F.lit(1)), F.max(F.struct("place", "block", "entity_id", "segment", "entity_uuid"))).first()
+        if size_of_page == 0:
             break
-        rows = lk.collect_details(page.select(*lk.SNAPSHOT_COLUMNS), records, key_hex, iv_hex)
-        store.append(rows.withColumn("page_no", F.lit(page_no)), "collected")
-        stored = store.read("collected")
-        found = 0 if stored is None else stored.where(F.col("page_no") == page_no).count()
+        found = 0
+        if filed is not None:
+            rows = lk.collect_details(page, filed.where(near), key_hex, iv_hex, within=["block"])
+            store.append(rows.withColumn("page_no", F.lit(page_no)), "collected")
+            stored = store.read("collected")
+            found = 0 if stored is None else stored.where(F.col("page_no") == page_no).count()
         store.append(page.select("entity_uuid").distinct(), "attempted")
-        if found == 0 or size < n:
+        if found == 0 or size_of_page < n:
             break
-        page_no += 1
+        reached = F.struct(*[F.lit(last[c]).alias(c) for c in ("entity_id", "segment", "entity_uuid")])
+        page_no, block, remaining = page_no + 1, last["block"], pending.where(F.col("first") > reached)
 
 
 def paged_detail_collection(spark: SparkSession, data_dir: str,

@@ -281,6 +281,26 @@ def test_paged_collection_matches_single_pass(spark, small_dir, page):
         assert got
 
 
+def test_each_page_sorts_only_its_own_part_of_the_pending_rows(spark, scratch, monkeypatch):
+    rows = [(1, i, f"u{i}", None, None, 1, "t", f"k{i}", s) for i in range(40) for s in ("a", "b")[:1 + (i == 9)]]
+    segments = spark.createDataFrame(rows, "group_id long, entity_id long, entity_uuid string, created_at timestamp, "
+                                     "updated_at timestamp, tenant_id long, lookup_type string, lookup_key string, "
+                                     "segment string")
+    records = spark.createDataFrame([("r", 1, "t", i, f"k{i}", "{}", None) for i in range(40)],
+                                    "request_id string, tenant_id long, lookup_type string, elem_pos int, "
+                                    "requested_id string, payload string, ingested_at timestamp")
+    sizes, take_page = [], plans.lk.take_page
+    monkeypatch.setattr(plans, "MIN_BLOCK", 5)
+    monkeypatch.setattr(plans.lk, "take_page", lambda df, *a: sizes.append(df.count()) or take_page(df, *a))
+    store = TableStore(spark, f"{scratch}/pages")
+    plans.collect_in_pages(spark, segments, segments.select("entity_uuid").limit(0), records,
+                           plans.TEST_KEY_HEX, plans.TEST_IV_HEX, 10, store)
+    # Entity 9 has a row on either side of the first page's end; only the first is looked up.
+    got = sorted((r.page_no, r.entity_id) for r in store.read("collected").collect())
+    assert got == [(i // 10, i) for i in range(40)]
+    assert len(sizes) == 5 and max(sizes) <= 20
+
+
 def _hour_after(t):
     hour = t.floor("h")
     return hour if hour == t else hour + pd.Timedelta(hours=1)
