@@ -112,7 +112,8 @@ def close_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     two = told_apart(asked, lambda quarter: F.concat(F.array(quarter), F.transform(
         _bits(16), lambda bit: quarter.bitwiseXOR(bit)))).withColumnRenamed("print", "b")
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (one.join(two, ["segment", "quarter"]).where(apart.between(1, MAX_BITS))
+    # What is asked is many times larger than the files it comes from, by whose size Spark would broadcast it.
+    return (one.join(two.hint("merge"), ["segment", "quarter"]).where(apart.between(1, MAX_BITS))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 

@@ -74,3 +74,8 @@ def test_groups_of_all_documents(spark, small_dir):
     rows = document_near_copies(spark, small_dir).collect()
     assert sorted(map(tuple, rows)) == sorted((k, f"{p:016x}", least[k]) for k, p in prints.items())
     assert len({r.component_id for r in rows}) < len(rows)
+
+
+def test_asked_segments_are_not_broadcast(spark):
+    pairs = close_pairs(spark.range(1000).withColumnRenamed("id", "print"))
+    assert re.search(r"SortMergeJoin \[segment#\d+L?, quarter#\d+L?\]", pairs._jdf.queryExecution().sparkPlan().toString())
