@@ -9,9 +9,9 @@ end here, and the others' overlaps depend on the returned shingles alone.
 Two linked documents share one of their rarest shingles (each has only a quarter to
 spare), so only documents that do are compared. Most gather in clusters around a document
 that stands for many of their shingles, and a task compares all documents of a cluster.
-All pairs that may be linked and are neither connected nor compared by then follow one by
-one. Overlaps are counted for parts of the shingles and summed. Documents with equal sets
-are compared once.
+Where a shingle still has documents that are neither connected nor compared by then, all its
+documents gather once more, in blocks that a task can hold. Documents with equal sets are
+compared once.
 """
 
 from __future__ import annotations
@@ -31,11 +31,9 @@ from larkspur.sources import read_table
 
 WORDS = 5
 PERCENT = 75
-SEGMENTS = 4
 TURNS = 3
 CLUSTER = 2048
 COLUMNS = 4096
-MEETINGS = 16
 SLICE_CHARACTERS = 4_000_000
 SLICE_DOCUMENTS = 2 ** 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -139,19 +137,8 @@ def _could_link(one: Column, two: Column, percent: int) -> Column:
     return 100 * F.least(one, two) >= percent * F.greatest(one, two)
 
 
-def _judge(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are linked: overlaps are counted per segment and summed."""
-    one, two = (sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("shared").alias(f"shared_{c}"))
-                for c in "ab")
-    overlap = sum(F.size(F.array_intersect(*(F.expr(f"filter(shared_{c}, s -> s % {SEGMENTS} = {n})") for c in "ab")))
-                  for n in range(SEGMENTS))
-    return (pairs.join(one, "a").join(two, "b").withColumn("overlap", overlap)
-            .where(100 * F.col("overlap") >= percent * (F.col("size_a") + F.col("size_b") - F.col("overlap")))
-            .select("a", "b"))
-
-
-def _compare_cluster(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that connect what is linked in a cluster, after comparing all its documents.
+def _compare_all(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links that connect what is linked among some documents, after comparing all of them.
 
     Overlaps are counted for one range of the shingles' order after another, and summed.
     """
@@ -160,22 +147,33 @@ def _compare_cluster(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     owner = np.repeat(np.arange(n), rows["shared"].map(len))
     order = np.argsort(every, kind="stable")
     every, owner = every[order], owner[order]
-    column = np.cumsum(np.r_[False, every[1:] != every[:-1]])
+    new = np.r_[True, every[1:] != every[:-1]]
+    several = ~(new & np.r_[new[1:], True])
+    column, owner = np.cumsum(new[several]) - 1, owner[several]
     overlap = np.zeros((n, n), "float32")
-    for low in range(0, int(column[-1]) + 1, COLUMNS):
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         start, end = np.searchsorted(column, [low, low + COLUMNS])
         has = np.zeros((n, int(column[end - 1]) - low + 1), "float32")
         has[owner[start:end], column[start:end] - low] = 1
         overlap += has @ has.T
-    linked = (100 + percent) * overlap.astype("int64") >= percent * (sizes[:, None] + sizes)
+    # A few rows at a time, since whole numbers take more memory than the overlaps.
+    few = [slice(i, i + 128) for i in range(0, n, 128)]
+    linked = [(100 + percent) * overlap[i].astype("int64") >= percent * (sizes[i, None] + sizes) for i in few]
+    del overlap
     first, before = np.arange(n), None
     while before is None or (first != before).any():
-        before, first = first, np.minimum(first, np.where(linked, first, n).min(1))
+        before, first = first, np.minimum(first, np.concatenate([np.where(own, first, n).min(1) for own in linked]))
         first = first[first]
     ids = rows["id"].to_numpy("int64")
     return pd.DataFrame({"a": ids, "b": ids[first]})[first != np.arange(n)]
 
 
+def _judge(together: DataFrame, by: list[str], sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` among the documents ``id`` of ``together`` that have equal values in ``by``."""
+    return together.join(sets.select("id", "size", "shared"), "id").groupBy(by).applyInPandas(
+        lambda rows: _compare_all(rows, percent), "a long, b long")
+
+
 def _open_shingles(rare: DataFrame, known: DataFrame | None) -> DataFrame:
     """The rare shingles of documents that were not all connected or compared with each other.
 
@@ -209,37 +207,27 @@ def _clusters(shingles: DataFrame, turn: int, percent: int) -> DataFrame:
             .where("members > 1").drop("members"))
 
 
-def _largest_teams(shingles: DataFrame) -> DataFrame:
-    """Each shingle's number of documents, and its largest team with its size."""
-    return shingles.select("shingle", F.explode("teams").alias("team")).groupBy("shingle", "team").count().groupBy(
-        "shingle").agg(F.max(F.struct("count", "team")).alias("largest"))
-
-
-def _few_meet(shingles: DataFrame) -> bool:
-    """Whether comparing all that is left costs no more than a few meetings for each entry of ``shingles``."""
-    sizes = shingles.groupBy("shingle").agg(F.count("*").alias("all")).join(_largest_teams(shingles), "shingle")
-    meetings, entries = sizes.agg(F.sum(F.expr("CAST(all AS DOUBLE) * (all - largest.count)")), F.sum("all")).first()
-    return (meetings or 0) <= MEETINGS * (entries or 0)
-
-
-def _remaining_pairs(shingles: DataFrame, percent: int) -> DataFrame:
-    """All pairs that may be linked and were neither connected nor compared.
+def _gatherings(shingles: DataFrame) -> DataFrame:
+    """``id, hub, one, two``: documents with equal ``hub, one, two`` are to be compared.
 
-    Documents of a shingle's largest team meet only those outside it. Rarer shingles come
-    first in every document, so what two of them have in common lies among their rare
-    shingles, which are counted here, or in what follows these in one of the two.
+    All documents of a shingle gather around the same one of them, the hub, and those with
+    several hubs take part in several gatherings. The members of a gathering's largest team
+    need no comparison with each other. They and the others are dealt into blocks, and each
+    block of the others meets every block, so a comparison has about ``CLUSTER`` documents at most.
     """
-    every = shingles.join(_largest_teams(shingles), "shingle").withColumn(
-        "inside", F.array_contains("teams", F.col("largest.team"))).drop("largest")
-    one, two = every.where("NOT inside").alias("one"), every.alias("two")
-    met = one.join(two, "shingle").where(
-        (F.col("two.inside") | (F.col("one.id") < F.col("two.id")))
-        & ~F.arrays_overlap("one.teams", "two.teams") & _could_link(F.col("one.size"), F.col("two.size"), percent))
-    common = met.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).agg(
-        F.count("*").alias("rare"), F.first(F.col("one.size") + F.col("two.size")).alias("sizes"),
-        F.first(F.greatest("one.size", "two.size")).alias("larger"))
-    following = F.ceil(F.col("larger") * percent / 100) - 1
-    return common.where((100 + percent) * (F.col("rare") + following) >= percent * F.col("sizes")).select("a", "b")
+    hubs = shingles.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("id"), "id")).getField("id").alias("hub"))
+    own = stored(shingles.join(hubs, "shingle").groupBy("hub", "id").agg(F.first("teams").alias("teams")), "gatherings")
+    teams = own.select("hub", F.explode("teams").alias("team")).groupBy("hub", "team").count()
+    sizes = teams.groupBy("hub").agg(F.max(F.struct("count", "team")).alias("largest")).join(
+        own.groupBy("hub").agg(F.count("*").alias("all")), "hub").where("largest.count < all")
+    blocks = (F.ceil(n * 2 / CLUSTER) for n in (F.col("all") - F.col("largest.count"), F.col("largest.count")))
+    others, inside = (n.cast("int") for n in blocks)
+    dealt = own.join(sizes.select("hub", "largest.team", others.alias("others"), inside.alias("inside")), "hub").withColumn(
+        "block", F.when(F.array_contains("teams", F.col("team")), F.col("others") + F.pmod(F.xxhash64("id"), "inside"))
+        .otherwise(F.pmod(F.xxhash64("id"), "others")))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("inside")).otherwise(F.col("others")) - 1
+    return dealt.withColumn("met", F.explode(F.sequence(F.lit(0), last.cast("int")))).where("met <> block").select(
+        "id", "hub", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("two"))
 
 
 def _connected(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -251,19 +239,17 @@ def _connected(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     clusters, links = None, None
     for turn in range(TURNS):
         own = stored(_clusters(shingles, turn, percent), "clusters")
-        found = own.join(sets.select("id", "size", "shared"), "id").groupBy("cluster").applyInPandas(
-            lambda rows: _compare_cluster(rows, percent), "a long, b long")
+        found = _judge(own, ["cluster"], sets, percent)
         clusters, links = (own, found) if turn == 0 else (clusters.union(own), links.union(found))
         teams = clusters.groupBy("id").agg(F.collect_list("cluster").alias("teams"))
         if turn + 1 < TURNS:
             shingles = _open_shingles(rare, teams)
-            if _few_meet(shingles):
+            if shingles.groupBy("shingle").count().where(F.col("count") > CLUSTER).isEmpty():
                 break
     linked = components(links)
     shingles = _open_shingles(rare, teams.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "id", F.concat(F.array(F.coalesce("component", "id")), "teams").alias("teams")))
-    pairs = stored(_remaining_pairs(shingles, percent), "remaining-pairs")
-    found = stored(_judge(pairs, sets, percent), "remaining-links")
+    found = stored(_judge(_gatherings(shingles), ["hub", "one", "two"], sets, percent), "remaining-links")
     return linked if found.isEmpty() else components(found.union(linked.toDF("a", "b")))
 
 
