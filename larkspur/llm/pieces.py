@@ -13,6 +13,7 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,6 +27,8 @@ LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}{LATIN}]*[{LATIN}]+(?=[!-@\\[-`{{}}~{WHITE_SPACE}]|\\Z)"
                  f"|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
+latin_word = re.compile(f"[{WHITE_SPACE}]*([{LATIN}]+)").fullmatch
+
 REMEMBERED_PIECES = 300_000
 LONGEST_REMEMBERED = 100
 
@@ -50,10 +53,24 @@ class PieceMemory:
             if cut(token.content) != [token.content]:
                 raise ValueError(f"texts can't be cut safely around the added token {token.content!r}")
         self.drops_white_space = not self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.letters = self._letters() if self.drops_white_space else None
         self.of_ids = of_ids
         self.newer: dict[str, object] = {}
         self.older: dict[str, object] = {}
 
+    def _letters(self) -> dict[int, str] | None:
+        """How the model's vocabulary writes each Latin letter, if words are written letter by letter."""
+        own = self.tokenizer
+        if not own.normalizer or not own.pre_tokenizer or any(
+                latin_word(token.content) for token in own.get_added_tokens_decoder().values()):
+            return None
+
+        def words(text: str) -> list[str]:
+            return [word for word, _ in own.pre_tokenizer.pre_tokenize_str(own.normalizer.normalize_str(text))]
+
+        letters = {n: "".join(words(chr(n))) for n in range(0x250) if latin_word(chr(n))}
+        return letters if words("".join(map(chr, letters))) == ["".join(letters.values())] else None
+
     def learn(self, pieces: Iterable[str]) -> dict[str, object]:
         """A mapping that holds all ``pieces``; valid until the next call."""
         if len(self.newer) > REMEMBERED_PIECES // 2:
@@ -65,11 +82,23 @@ class PieceMemory:
                 self.newer[piece] = self.older[piece]
             else:
                 missing.append(piece)
+        if self.letters:
+            missing = self._learn_words(missing)
         for start in range(0, len(missing), 2_000):
             some = missing[start:start + 2_000]
             self.newer.update(zip(some, map(self.of_ids, self._encoded(some))))
         return self.newer
 
+    def _learn_words(self, pieces: list[str]) -> list[str]:
+        """Give plain words to the model without normalizing and splitting them; returns the other pieces."""
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for piece in pieces:
+            if word := latin_word(piece):
+                self.newer[piece] = self.of_ids([token.id for token in tokenize(word[1].translate(self.letters))])
+            else:
+                others.append(piece)
+        return others
+
     def _encoded(self, pieces: list[str]) -> Iterable[list[int]]:
         """The ids of each piece. If line breaks leave no token, one text of many lines is
         encoded faster than many short texts, and the offsets tell its tokens apart."""
@@ -105,6 +134,6 @@ def encode_texts(model: str, texts: Iterable[str]) -> Iterable[bytes]:
     memory = id_memory(model)
     for portion in in_portions(texts):
         pieces = [cut(text) for text in portion]
-        known = memory.learn({piece for own in pieces for piece in own})
+        known = memory.learn(chain.from_iterable(pieces))
         for own in pieces:
-            yield b"".join([known[piece] for piece in own])
+            yield b"".join(map(known.__getitem__, own))

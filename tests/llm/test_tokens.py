@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
-from larkspur.llm.pieces import encode_texts, read_tokenizer
+from larkspur.llm.pieces import LATIN, PieceMemory, encode_texts, read_tokenizer
 from larkspur.llm.token_counts import Transducer, count_tokens, document_token_counts
 from larkspur.llm.token_files import document_token_files, read_tokens, token_index, write_tokens
 from tokenizers import Tokenizer
@@ -68,3 +69,18 @@ def test_jobs_cover_all_documents(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/documents.parquet").count()
     assert document_token_counts(spark, small_dir).count() == n
     assert document_token_files(spark, small_dir).count() == n
+
+
+def test_plain_words_skip_normalizing_and_keep_their_ids(tokenizer_dir, monkeypatch):
+    model = read_tokenizer("word_bpe_49k.json", tokenizer_dir)
+    rng = random.Random(6)
+    letters = [chr(n) for n in range(0x250) if re.fullmatch(f"[{LATIN}]", chr(n))]
+    words = [rng.choice(["", " ", "\n\n", "\xa0"]) + "".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(3_000)]
+    words += [" " + letter for letter in letters] + ["The", " tion", "\nÉcole"]
+    memory, encoded = PieceMemory(model, list), []
+    whole = memory._encoded
+    monkeypatch.setattr(memory, "_encoded", lambda pieces: encoded.extend(pieces) or whole(pieces))
+    known = memory.learn([*words, " 12", "'s"])
+    want = Tokenizer.from_str(model).encode_batch(words, add_special_tokens=False)
+    assert [known[word] for word in words] == [e.ids for e in want]
+    assert sorted(encoded) == [" 12", "'s"]
