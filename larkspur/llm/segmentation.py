@@ -33,7 +33,7 @@ SAMPLES = 2
 SPACE = "▁"
 BASE, STEP, MIX = (np.uint64(n) for n in (0x100000001B3, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
 SLOT_BITS = 18
-PORTION = 2_000_000
+PORTION = 1_000_000
 NO_OTHER = 1e-9
 SHARPNESS = 0.3
 words_of = re.compile(f"\n|{SPACE}?[^{SPACE}\n]+|{SPACE}").findall
