@@ -13,9 +13,10 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Unicode characters with the White_Space property, and the letters of Latin scripts
@@ -29,8 +30,25 @@ cut = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}{LATIN}]*[{LATIN}]+(?=[!-@\\[-
 
 latin_word = re.compile(f"[{WHITE_SPACE}]*([{LATIN}]+)").fullmatch
 
+
+def _bytes_like(pattern: str) -> np.ndarray:
+    """For each byte, whether it is an ASCII character that matches."""
+    return np.array([n < 0x80 and re.fullmatch(pattern, chr(n)) is not None for n in range(256)])
+
+
+WHITE, LETTER, MARK = map(_bytes_like, (f"[{WHITE_SPACE}]", "[A-Za-z]", "[!-@\\[-`{}~]"))
+
+
+def _codes(pattern: str) -> np.ndarray:
+    """The UTF-8 bytes, as one number, of each matching character outside ASCII."""
+    return np.array([int.from_bytes(chr(n).encode()) for n in range(0x80, 0x3001) if re.fullmatch(pattern, chr(n))])
+
+
+WIDE_WHITE, WIDE_LETTERS = _codes(f"[{WHITE_SPACE}]"), _codes(f"[{LATIN}]")
+
 REMEMBERED_PIECES = 300_000
 LONGEST_REMEMBERED = 100
+ENCODED_AT_ONCE = 4_000_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -54,6 +72,10 @@ class PieceMemory:
                 raise ValueError(f"texts can't be cut safely around the added token {token.content!r}")
         self.drops_white_space = not self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.letters = self._letters() if self.drops_white_space else None
+        self.lower = np.arange(256, dtype="uint8")
+        for n in np.flatnonzero(LETTER) if self.letters else ():
+            if self.letters[n] == self.letters[n | 32]:
+                self.lower[n] = n | 32
         self.of_ids = of_ids
         self.newer: dict[str, object] = {}
         self.older: dict[str, object] = {}
@@ -71,6 +93,14 @@ class PieceMemory:
         letters = {n: "".join(words(chr(n))) for n in range(0x250) if latin_word(chr(n))}
         return letters if words("".join(map(chr, letters))) == ["".join(letters.values())] else None
 
+    def alike(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces without ASCII white space, and plain words in lower case where the
+        model writes both cases alike, so that fewer pieces differ. Needs ``letters``."""
+        other = np.append(0, np.cumsum(~(LETTER | WHITE)[data]))[bounds]
+        plain = np.repeat(np.diff(other) == 0, np.diff(bounds))
+        kept = ~WHITE[data]
+        return np.where(plain, self.lower[data], data)[kept], np.append(0, np.cumsum(kept))[bounds]
+
     def learn(self, pieces: Iterable[str]) -> dict[str, object]:
         """A mapping that holds all ``pieces``; valid until the next call."""
         if len(self.newer) > REMEMBERED_PIECES // 2:
@@ -124,6 +154,19 @@ def in_portions(texts: Iterable[str], characters: int = 1_000_000) -> Iterable[l
         yield portion
 
 
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Where words start in UTF-8 bytes: at white space after anything else, and at ASCII marks
+    and digits after a Latin letter. The first byte is not marked."""
+    white, mark = WHITE[data], MARK[data]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = white[1:] & ~white[:-1] | mark[1:] & LETTER[data[:-1]]
+    wide = np.flatnonzero((white | mark)[1:] & (data[:-1] >= 0x80)) + 1
+    pair = data[wide - 2].astype("int64") << 8 | data[wide - 1]
+    after_white = np.isin(pair, WIDE_WHITE) | np.isin(data[wide - 3].astype("int64") << 16 | pair, WIDE_WHITE)
+    starts[wide] = np.where(white[wide], ~after_white, np.isin(pair, WIDE_LETTERS))
+    return starts
+
+
 @functools.cache
 def id_memory(model: str) -> PieceMemory:
     return PieceMemory(model, lambda ids: array.array("I", ids).tobytes())
@@ -132,8 +175,23 @@ def id_memory(model: str) -> PieceMemory:
 def encode_texts(model: str, texts: Iterable[str]) -> Iterable[bytes]:
     """The token ids of each text as unsigned 32-bit integers."""
     memory = id_memory(model)
-    for portion in in_portions(texts):
-        pieces = [cut(text) for text in portion]
-        known = memory.learn(chain.from_iterable(pieces))
-        for own in pieces:
-            yield b"".join(map(known.__getitem__, own))
+    for portion in in_portions(texts, ENCODED_AT_ONCE):
+        encoded = [text.encode() for text in portion]
+        ends = np.cumsum([0, *map(len, encoded)])
+        data = np.frombuffer(b"".join(encoded), "uint8")
+        starts = np.append(piece_starts(data), True)
+        starts[ends] = True
+        bounds = np.flatnonzero(starts)
+        text_ends = np.searchsorted(bounds, ends)
+        if memory.letters:
+            data, bounds = memory.alike(data, bounds)
+        # Neighbouring pieces share their bounds, so the texts themselves are the column's buffer.
+        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+        distinct, piece = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        own = list(map(memory.learn(distinct).__getitem__, distinct))
+        sizes = np.fromiter(map(len, own), "int64", len(own)) // 4
+        upto = np.cumsum(np.append(0, sizes[piece]))
+        place = np.repeat((np.cumsum(sizes) - sizes)[piece] - upto[:-1], sizes[piece]) + np.arange(upto[-1])
+        ids = np.frombuffer(b"".join(own), "uint32")[place]
+        for start, end in pairwise(upto[text_ends].tolist()):
+            yield ids[start:end].tobytes()

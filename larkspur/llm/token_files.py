@@ -29,7 +29,7 @@ from larkspur.sources import read_table
 END_ID = 2
 # Stands for a missing key inside the files.
 NO_KEY = -2 ** 63
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 1_000
 IDS = "<u4"
 DICTIONARY_BYTES = 32 * 1024
 TRAINING_DOCUMENTS = 500

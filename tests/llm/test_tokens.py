@@ -6,7 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
-from larkspur.llm.pieces import LATIN, PieceMemory, encode_texts, read_tokenizer
+from larkspur.llm.pieces import LATIN, PieceMemory, encode_texts, id_memory, read_tokenizer
 from larkspur.llm.token_counts import Transducer, count_tokens, document_token_counts
 from larkspur.llm.token_files import document_token_files, read_tokens, token_index, write_tokens
 from tokenizers import Tokenizer
@@ -84,3 +84,19 @@ def test_plain_words_skip_normalizing_and_keep_their_ids(tokenizer_dir, monkeypa
     want = Tokenizer.from_str(model).encode_batch(words, add_special_tokens=False)
     assert [known[word] for word in words] == [e.ids for e in want]
     assert sorted(encoded) == [" 12", "'s"]
+
+
+def test_ids_of_random_characters_equal_the_library(model):
+    rng = random.Random(8)
+    parts = [*" \n\t\r\x85\xa0\u3000\u2003\u200b|<>'.,-_9aAbKsStJ×÷éÉßİıŁȿΣσ中ンй", " ", " ", "\u030c", "\u0301", "\u212a", "😀", "'ll", "'S",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "the", "The"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(4_000)]
+    want = Tokenizer.from_str(model).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode_texts(model, texts)] == [e.ids for e in want]
+
+
+def test_words_that_differ_in_case_or_white_space_are_encoded_once(tokenizer_dir):
+    model = read_tokenizer("word_bpe_49k.json", tokenizer_dir)
+    id_memory.cache_clear()
+    assert len(set(encode_texts(model, ["The cat", "the\n CAT", "\tTHE Cat "]))) == 1
+    assert set(id_memory(model).newer) <= {"the", "cat", ""}
