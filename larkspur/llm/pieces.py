@@ -167,6 +167,14 @@ def piece_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct pieces of UTF-8 bytes, as they first appear, and each piece's place among them."""
+    # Neighbouring pieces share their bounds, so the bytes themselves are the column's buffer.
+    pieces = pa.LargeStringArray.from_buffers(
+        len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
+    return pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+
+
 @functools.cache
 def id_memory(model: str) -> PieceMemory:
     return PieceMemory(model, lambda ids: array.array("I", ids).tobytes())
@@ -185,9 +193,7 @@ def encode_texts(model: str, texts: Iterable[str]) -> Iterable[bytes]:
         text_ends = np.searchsorted(bounds, ends)
         if memory.letters:
             data, bounds = memory.alike(data, bounds)
-        # Neighbouring pieces share their bounds, so the texts themselves are the column's buffer.
-        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
-        distinct, piece = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        distinct, piece = distinct_pieces(data, bounds)
         own = list(map(memory.learn(distinct).__getitem__, distinct))
         sizes = np.fromiter(map(len, own), "int64", len(own)) // 4
         upto = np.cumsum(np.append(0, sizes[piece]))

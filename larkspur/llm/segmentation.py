@@ -16,27 +16,25 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.pieces import in_portions
+from larkspur.llm.pieces import distinct_pieces, in_portions
 from larkspur.sources import read_table
 
 SAMPLES = 2
 SPACE = "▁"
 BASE, STEP, MIX = (np.uint64(n) for n in (0x100000001B3, 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
 SLOT_BITS = 18
-PORTION = 1_000_000
+PORTION = 400_000
 NO_OTHER = 1e-9
 SHARPNESS = 0.3
-words_of = re.compile(f"\n|{SPACE}?[^{SPACE}\n]+|{SPACE}").findall
 
 
 def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
@@ -45,13 +43,21 @@ def read_model(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
         return file.read()
 
 
-def uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) that depend on all parts and nothing else."""
-    h = np.zeros(1, "uint64")
+def mixed(*parts: np.ndarray | int, h: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of all parts; ``h`` continues from the hashes of parts before them."""
+    h = np.zeros(1, "uint64") if h is None else h
     for part in parts:
-        h = (h ^ np.asarray(part).astype("uint64")) * MIX + STEP
-        h = (h ^ (h >> np.uint64(29))) * STEP
+        h = (h ^ np.asarray(part).astype("uint64")) * MIX
+        h += STEP
+        h ^= h >> np.uint64(29)
+        h *= STEP
         h ^= h >> np.uint64(32)
+    return h
+
+
+def uniform(*parts: np.ndarray | int, h: np.ndarray | None = None) -> np.ndarray:
+    """Numbers in (0, 1) that depend on all parts and nothing else."""
+    h = mixed(*parts, h=h)
     return ((h >> np.uint64(11)).astype("float64") + 0.5) / 2 ** 53
 
 
@@ -110,13 +116,13 @@ class Lattices:
     """The lattices of distinct words, one after the other.
 
     Each character is a node's last one; ``begin`` and ``ids`` list the pieces that end
-    there, and ``upto`` sums their probabilities over all nodes, so that one search in
-    it draws a piece for many nodes at once.
+    there, from ``ends`` of the node before it, and ``upto`` sums their probabilities over
+    all nodes, so that one search in it draws a piece for many nodes at once.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: list[str]):
-        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "uint32").astype("uint64")
-        sizes = np.array([len(w) for w in words])
+        chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "uint32").astype("uint64")
+        sizes = np.fromiter(map(len, words), "int64", len(words))
         self.last = np.cumsum(sizes)
         self.first = self.last - sizes
         limit, start = np.repeat(self.last, sizes), np.arange(len(chars))
@@ -132,10 +138,19 @@ class Lattices:
                 edges.append((unknown, unknown + 1, -1 - chars[unknown].astype("int64"), n_bytes * vocabulary.byte_score))
             more = on & (start + size < limit[start])
             start, h = start[more], h[more]
-        begin, end, ids, score = (np.concatenate(part) for part in zip(*edges))
-        order = np.argsort(end << 32 | begin)
-        begin, end, ids, score = (part[order] for part in (begin, end, ids, score))
-        place = end - np.repeat(self.first, sizes)[begin]
+        # No two pieces of one size end at the same node, so each finds its place without sorting.
+        count = np.zeros(len(chars) + 1, "int64")
+        for _, end, *_ in edges:
+            count[end] += 1
+        self.ends = np.cumsum(count)
+        free = self.ends - count
+        begin, ids, score = np.empty(self.ends[-1], "int64"), np.empty(self.ends[-1], "int64"), np.empty(self.ends[-1])
+        for starts, end, own_ids, own_scores in reversed(edges):
+            at = free[end]
+            begin[at], ids[at], score[at] = starts, own_ids, own_scores
+            free[end] += 1
+        end = np.repeat(np.arange(len(chars) + 1), count)
+        place = np.repeat(np.append(0, np.arange(1, len(chars) + 1) - np.repeat(self.first, sizes)), count)
         if place.max() < 2 ** 16:  # numpy sorts short integers much faster
             place = place.astype("uint16")
         by_place = np.argsort(place, kind="stable")
@@ -143,31 +158,31 @@ class Lattices:
         total = np.zeros(len(chars) + 1)  # of all ways from a word's first character to here
         opens = np.zeros(len(chars) + 1, bool)
         opens[self.first] = True
+        starts, scores, ends, first = begin[by_place], score[by_place], end[by_place], opens[begin]
+        inner = ~first[by_place]
         for low, high in zip(*(np.searchsorted(place, np.arange(1, place[-1] + 1), side) for side in ("left", "right"))):
-            own = by_place[low:high]
-            ways, to = np.where(opens[begin[own]], 0.0, total[begin[own]]) + score[own], end[own]
+            ways, to = total[starts[low:high]] * inner[low:high] + scores[low:high], ends[low:high]
             heads = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
             total[to[heads]] = np.logaddexp.reduceat(ways, heads)
         self.begin, self.ids = begin, ids
-        self.share = np.where(opens[begin], 0.0, total[begin]) + score - total[end]
-        self.upto = np.cumsum(np.exp(self.share))
-        self.ends = np.cumsum(np.bincount(end, minlength=len(chars) + 1))[1:]
+        self.share = np.where(first, 0.0, total[begin]) + score - np.repeat(total, count)
+        self.before = np.append(0, np.cumsum(np.exp(self.share)))
+        self.upto = self.before[1:]
 
     def sample(self, word: np.ndarray, *seed) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A segmentation for each entry of ``word``: its log probability, then all pieces
         as their entry, step (counted from the end) and edge."""
         node, log_p = self.last[word], np.zeros(len(word))
-        open_, steps, step = np.arange(len(word)), [], 0
+        open_, steps, step, hashes, first = np.arange(len(word)), [], 0, mixed(*seed), self.first[word]
         while len(open_):
-            u = uniform(*(s[open_] if isinstance(s, np.ndarray) else s for s in seed), step)
-            low = np.where(node[open_] > 1, self.ends[node[open_] - 2], 0)
-            below = np.where(low > 0, self.upto[low - 1], 0.0)
-            high = self.ends[node[open_] - 1] - 1
+            u = uniform(step, h=hashes[open_])
+            low, high = self.ends[node[open_] - 1], self.ends[node[open_]] - 1
+            below = self.before[low]
             edge = _first_reaching(self.upto, below + u * (self.upto[high] - below), low, high)
             steps.append((open_, np.full(len(open_), step), edge))
             log_p[open_] += self.share[edge]
             node[open_] = self.begin[edge]
-            open_, step = open_[self.begin[edge] > self.first[word[open_]]], step + 1
+            open_, step = open_[self.begin[edge] > first[open_]], step + 1
         return log_p, *(np.concatenate(part) for part in zip(*steps))
 
     def sample_other(self, word: int, banned: list[np.ndarray], draws: np.ndarray) -> tuple[np.ndarray, float]:
@@ -179,7 +194,7 @@ class Lattices:
         node, edges, log_p = self.last[word], [], 0.0
         left = [(path[::-1], float(np.exp(self.share[path].sum()))) for path in banned]
         while node > self.first[word]:
-            low, high = self.ends[node - 2] if node > 1 else 0, self.ends[node - 1]
+            low, high = self.ends[node - 1], self.ends[node]
             share = np.exp(self.share[low:high])
             free = share.copy()
             for path, p in left:
@@ -222,16 +237,20 @@ def _below(score: np.ndarray, top: np.ndarray, u: np.ndarray) -> np.ndarray:
 
 def sample_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], samples: int) -> list[tuple]:
     """(text number, sample number, ids, log probability, log inclusion probability)."""
-    split = [words_of(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-    filled = np.flatnonzero([len(own) > 0 for own in split])
-    found = [(n, 1, np.zeros(0, "int32"), 0.0, 0.0) for n in range(len(texts)) if not split[n]]
+    filled = np.flatnonzero([len(text) > 0 for text in texts])
+    found = [(n, 1, np.zeros(0, "int32"), 0.0, 0.0) for n, text in enumerate(texts) if not text]
     if not len(filled):
         return found
-    every = list(chain.from_iterable(split))
-    numbers = {w: n for n, w in enumerate(dict.fromkeys(every))}
-    word = np.fromiter(map(numbers.__getitem__, every), "int64", len(every))
-    lattices = Lattices(vocabulary, list(numbers))
-    bounds = np.cumsum([0, *(len(split[n]) for n in filled)])
+    # Every text gets a space in front. Words start at spaces, and at line breaks and after them.
+    encoded = [f" {texts[n].replace(SPACE, ' ')}".encode() for n in filled]
+    data = np.frombuffer(b"".join(encoded), "uint8")
+    line = data == ord("\n")
+    starts = np.append(line | (data == ord(" ")), True)
+    starts[1:] |= line
+    starts = np.flatnonzero(starts)
+    words, word = distinct_pieces(data, starts)
+    lattices = Lattices(vocabulary, words)
+    bounds = np.searchsorted(starts, np.cumsum([0, *map(len, encoded)]))
     text = np.repeat(np.arange(len(filled)), np.diff(bounds))
     place = np.arange(len(word)) - bounds[text]
     seed = keys[filled].astype("int64").view("uint64")
@@ -261,6 +280,7 @@ def sample_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], sam
         new_p, *pieces = lattices.sample(word, seed[text], number, place)
         fresh, count = _in_order(lattices, pieces, len(word))
         fresh_ends, old_ends = np.r_[0, np.cumsum(count)], [np.r_[0, np.cumsum(s[3])] for s in sets]
+        draws = mixed(seed, number, 1 << 40)
         at, banned_now, gone_now, parts = bounds[:-1].copy(), [[] for _ in filled], np.zeros(len(filled)), []
         for n in np.flatnonzero(exists):
             scores, p, old, old_count, was, ban, lost = sets[source[n]]
@@ -272,7 +292,7 @@ def sample_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], sam
             gone_now[n] = np.exp(p[differs]) + (lost[n] if same else 0)
             length = lattices.last[word[differs]] - lattices.first[word[differs]]
             other, new_p[differs] = lattices.sample_other(
-                word[differs], banned_now[n], uniform(seed[n], number, 1 << 40, np.arange(length)))
+                word[differs], banned_now[n], uniform(np.arange(length), h=draws[n]))
             parts += [fresh[fresh_ends[bounds[n]]:fresh_ends[differs]], other, old[ends[differs + 1]:ends[last]]]
             new_p[differs + 1:last] = p[differs + 1:last]
             count[differs], count[differs + 1:last] = len(other), old_count[differs + 1:last]
@@ -281,13 +301,13 @@ def sample_texts(vocabulary: Vocabulary, keys: np.ndarray, texts: list[str], sam
         log_p, taken, banned, gone = new_p, at, banned_now, gone_now
         paths.append((exists, log_p, edges, count, top))
     for number, (there, p, edges, count, _) in enumerate(paths, 1):
-        ids, sums = lattices.ids[edges], np.add.reduceat(p, bounds[:-1])
-        ends = np.r_[0, np.cumsum(np.add.reduceat(count, bounds[:-1]))]
+        ids, ends = _with_bytes(lattices.ids[edges], np.cumsum(np.append(0, count))[bounds], vocabulary.first_byte)
+        sums = np.add.reduceat(p, bounds[:-1])
         with np.errstate(over="ignore", divide="ignore"):
             included = np.where(top > -np.inf, np.log(-np.expm1(-np.exp(sums - top))), 0.0)
         # A rare path's chance is its probability over the threshold's scale.
         included = np.where(np.isfinite(included), included, sums - top)
-        found += [(filled[n], number, _with_bytes(ids[ends[n]:ends[n + 1]], vocabulary.first_byte), sums[n], included[n])
+        found += [(filled[n], number, ids[ends[n]:ends[n + 1]], sums[n], included[n])
                   for n in np.flatnonzero(there)]
     return found
 
@@ -301,15 +321,15 @@ def _in_order(lattices: Lattices, pieces: list[np.ndarray], entries: int) -> tup
     return result, count
 
 
-def _with_bytes(ids: np.ndarray, first_byte: int) -> np.ndarray:
-    """Characters outside the vocabulary as one piece for each of their bytes."""
-    unknown = ids < 0
+def _with_bytes(ids: np.ndarray, ends: np.ndarray, first_byte: int) -> tuple[np.ndarray, np.ndarray]:
+    """Characters outside the vocabulary as one piece for each of their bytes, and where texts end then."""
+    unknown = np.flatnonzero(ids < 0)
     data = [chr(-1 - i).encode() for i in ids[unknown].tolist()]
-    size = np.ones(len(ids), int)
+    size = np.ones(len(ids), "int64")
     size[unknown] = [len(own) for own in data]
-    whole = np.repeat(ids, size).astype("int32")
-    whole[np.repeat(unknown, size)] = first_byte + np.frombuffer(b"".join(data), "uint8").astype("int32")
-    return whole
+    whole = np.repeat(ids.astype("int32"), size)
+    whole[whole < 0] = first_byte + np.frombuffer(b"".join(data), "uint8").astype("int32")
+    return whole, np.cumsum(np.append(0, size))[ends]
 
 
 @functools.cache
@@ -327,25 +347,25 @@ def sample_encodings(df: DataFrame, model: bytes, *, key: str = "doc_id", text:
     missing or empty text a single one without ids. Keys must be integers; rows with
     equal keys and texts get equal samples. A missing key stays missing and draws as 0 does.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for texts in in_portions(batch["text"], PORTION):
-                keys = batch["key"].iloc[start:start + len(texts)].to_numpy("int64")
-                nameless = batch["nameless"].iloc[start:start + len(texts)].to_numpy(bool)
+            for texts in in_portions(batch["text"].to_pylist(), PORTION):
+                own = batch.slice(start, len(texts))
                 start += len(texts)
-                rows = sample_texts(_vocabulary(model), keys, texts, samples)
-                own = pd.DataFrame(rows, columns=["n", "sample", "ids", "log_probability", "log_inclusion"])
-                n = own.pop("n").to_numpy("int64")
-                own.insert(0, "key", pd.arrays.IntegerArray(keys[n], nameless[n]))
-                yield own
+                keys, nameless = (own[name].to_numpy(zero_copy_only=False) for name in ("key", "nameless"))
+                n, sample, ids, log_p, included = zip(*sample_texts(_vocabulary(model), keys, texts, samples))
+                n, ends = np.array(n), np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.array(keys[n], mask=nameless[n]), "sample": pa.array(sample, "int32"),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, "int32"), np.concatenate(ids)),
+                    "log_probability": pa.array(log_p, "float64"), "log_inclusion": pa.array(included, "float64")})
 
-    # Keys stay whole numbers on their way to Python only if none is missing.
     number = F.col(key).cast("long")
     rows = df.select(F.coalesce(number, F.lit(0)).alias("key"), number.isNull().alias("nameless"),
                      F.coalesce(text, F.lit("")).alias("text"))
-    return rows.mapInPandas(encode, "key long, sample int, ids array<int>, log_probability double, "
-                                    "log_inclusion double").withColumnRenamed("key", key)
+    return rows.mapInArrow(encode, "key long, sample int, ids array<int>, log_probability double, "
+                                   "log_inclusion double").withColumnRenamed("key", key)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
